@@ -8,12 +8,26 @@ run them over the same Parquet tables and compare with the Spark jobs.
 from __future__ import annotations
 
 from importlib import resources
+from string import Template
 
 from chatkeep.config import SAMPLE_SITE, Site
 from chatkeep.functions.timewin import ago, floor_second
 
+_SQL_DIRS = ("plans/sql", "plans/maintenance/sql")
+
+
+def _discover() -> dict[str, str]:
+    root = resources.files("chatkeep")
+    found = {}
+    for d in _SQL_DIRS:
+        for entry in root.joinpath(d).iterdir():
+            if entry.name.endswith(".sql"):
+                found[entry.name[:-4]] = f"{d}/{entry.name}"
+    return dict(sorted(found.items()))
+
+
 # Query name -> SQL file (relative to the chatkeep package).
-ORACLE_FILES: dict[str, str] = {}
+ORACLE_FILES: dict[str, str] = _discover()
 
 
 def parameters(site: Site) -> dict[str, object]:
@@ -42,12 +56,25 @@ def parameters(site: Site) -> dict[str, object]:
         "club_min": site.club_min,
         "banned": ", ".join(f"'{b}'" for b in site.banned) or "NULL",
         "ignored": ", ".join(f"'{b}'" for b in site.ignored) or "NULL",
+        **_rule_parameters(site),
+    }
+
+
+def _rule_parameters(site: Site) -> dict[str, object]:
+    if not site.membership_rules:
+        return {"rule_badge": "", "rule_include": "", "rule_exclude": "", "rule_users": "NULL"}
+    r = site.membership_rules[0]
+    return {
+        "rule_badge": r.badge,
+        "rule_include": r.include_channel,
+        "rule_exclude": r.exclude_channel or "",
+        "rule_users": ", ".join(f"'{u}'" for u in r.exclude_users) or "NULL",
     }
 
 
 def oracle_sql(name: str, site: Site = SAMPLE_SITE) -> str:
     text = resources.files("chatkeep").joinpath(ORACLE_FILES[name]).read_text()
-    return text.format(**parameters(site))
+    return Template(text).safe_substitute(parameters(site))
 
 
 def oracle_queries(site: Site = SAMPLE_SITE) -> dict[str, str]:
