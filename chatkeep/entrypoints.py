@@ -403,3 +403,35 @@ def dangling_reference_counts(spark: SparkSession, snapshot_dir: str, site: Site
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_channel_window_counts(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """Run the channel-count stream over the posts table until it has caught up."""
+    from chatkeep.streaming import channel_counts
+
+    s = load(spark, snapshot_dir, "channels", "teams")
+    work = new_work_dir(spark, "stream-channel-counts")
+    query = channel_counts.start(
+        spark, snapshot_dir, s["channels"], s["teams"], site.as_of, site.cutoff,
+        checkpoint=f"{work}/checkpoint", output=f"{work}/out", file_glob="posts.parquet",
+    )
+    query.awaitTermination()
+    return channel_counts.current(spark, f"{work}/out")
+
+
+def stream_top_reacted_posts(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """Run the top-reacted stream over the reactions table until it has caught up."""
+    from chatkeep.streaming import top_reacted
+
+    s = load(spark, snapshot_dir, "posts", "channels", "teams")
+    work = new_work_dir(spark, "stream-top-reacted")
+    query = top_reacted.start(
+        spark, snapshot_dir, s["posts"], s["channels"], s["teams"],
+        site.as_of, site.base_url, site.top_k, checkpoint=f"{work}/checkpoint", output=f"{work}/out",
+        file_glob="reactions.parquet",
+    )
+    query.awaitTermination()
+    return top_reacted.current(spark, f"{work}/out")
