@@ -177,20 +177,24 @@ def posting_summary(posts: DataFrame, as_of: int, cutoff: int) -> DataFrame:
     return _summary_rows(totals)
 
 
-def approx_posting_summary(posts: DataFrame, as_of: int, cutoff: int, rsd: float = 0.01) -> DataFrame:
-    """:func:`posting_summary` with distinct authors estimated by HyperLogLog++.
+def approx_posting_summary(posts: DataFrame, as_of: int, cutoff: int, lg_k: int = 14) -> DataFrame:
+    """:func:`posting_summary` with distinct authors estimated (DataSketches HLL).
 
-    One aggregation level with fixed-size sketches per window, so no
+    One aggregation level with compact sketches per window, so no
     per-author shuffle. Estimates are capped at the exact post count and
     are 0 for an empty window.
     """
+    from chatkeep.plans.channels import distinct_estimate
+
     live, starts = _summary_frame(posts, as_of, cutoff)
     aggs = []
     for _p, w in SUMMARY_PERIODS:
         inside = F.col("createat") > F.lit(starts[w])
         n = F.count_if(inside)
-        est = F.approx_count_distinct(F.when(inside, F.col("userid")), rsd)
-        aggs += [F.least(est, n).cast("long").alias(f"u_{w}"), n.cast("long").alias(f"p_{w}")]
+        aggs += [
+            distinct_estimate(F.when(inside, F.col("userid")), n, lg_k).alias(f"u_{w}"),
+            n.cast("long").alias(f"p_{w}"),
+        ]
     return _summary_rows(live.agg(*aggs))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatkeep.functions.timewin import ago
@@ -69,12 +69,14 @@ def approx_channel_window_counts(
     teams: DataFrame,
     as_of: int,
     cutoff: int,
-    rsd: float = 0.01,
+    lg_k: int = 14,
 ) -> DataFrame:
     """:func:`channel_window_counts` with distinct authors estimated.
 
-    One aggregation level: per channel a count and a HyperLogLog++ sketch
-    per window, merged map-side. Post counts stay exact; estimates are
+    One aggregation level: per channel an exact count and a DataSketches HLL
+    sketch per window (compact binary buffers, merged map-side), so there
+    is no per-author shuffle. With ``lg_k = 14`` the relative standard
+    error is under 1%, and small sets are counted exactly. Estimates are
     capped at the post count and are 0 for an empty window.
     """
     starts = window_starts(as_of, cutoff)
@@ -84,11 +86,7 @@ def approx_channel_window_counts(
         inside = F.col("createat") > F.lit(starts[w])
         n = F.count_if(inside)
         aggs.append(n.cast("long").alias(f"{w}_posts"))
-        aggs.append(
-            F.least(F.approx_count_distinct(F.when(inside, F.col("userid")), rsd), n)
-            .cast("long")
-            .alias(f"{w}_users")
-        )
+        aggs.append(distinct_estimate(F.when(inside, F.col("userid")), n, lg_k).alias(f"{w}_users"))
     per_channel = considered.groupBy("channelid").agg(*aggs).where(F.col("cutoff_posts") > 0)
     named = per_channel.join(_public_team_channels(channels, teams), "channelid")
     return named.select("channelid", "team", "channel", *COUNT_COLUMNS).orderBy(
@@ -96,6 +94,13 @@ def approx_channel_window_counts(
     )
 
 
+def distinct_estimate(values: Column, rows: Column, lg_k: int) -> Column:
+    """HLL estimate of distinct non-NULL ``values``, 0 when there are none,
+    never above ``rows``."""
+    est = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_k)), F.lit(0))
+    return F.when(rows == 0, F.lit(0)).otherwise(F.least(est, rows)).cast("long")
+
+
 def channel_activity(counts: DataFrame, team_suffix: str, min_posts: int) -> DataFrame:
     """Rows of :func:`channel_window_counts` with more than ``min_posts`` posts
     since the cutoff, in teams whose name ends with ``team_suffix``."""

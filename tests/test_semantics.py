@@ -231,3 +231,30 @@ def test_file_guard_and_directories(spark):
     dirs = [(r["path"], r["depth"]) for r in files.empty_directories(inv, referenced).collect()]
     assert dirs == [("a/b", 2), ("a", 1), ("e", 1)]
     assert ids(files.orphan_files(inv, referenced), "path") == ["a/b/x", "root.txt"]
+
+
+def test_approx_counts_within_bounds(spark):
+    from .conftest import data_dir
+    from chatkeep.sources.snapshot import read_snapshot
+
+    s = read_snapshot(spark, data_dir("sf0.01"), ["posts", "channels", "teams"])
+    site = SAMPLE_SITE
+    exact = {r["channelid"]: r for r in channels.channel_window_counts(s["posts"], s["channels"], s["teams"], site.as_of, site.cutoff).collect()}
+    approx = channels.approx_channel_window_counts(s["posts"], s["channels"], s["teams"], site.as_of, site.cutoff).collect()
+    assert sorted(exact) == sorted(r["channelid"] for r in approx)
+    errors = []
+    for r in approx:
+        e = exact[r["channelid"]]
+        for w in ("cutoff", "month", "week", "day"):
+            assert r[f"{w}_posts"] == e[f"{w}_posts"]
+            assert 0 <= r[f"{w}_users"] <= r[f"{w}_posts"]
+            assert (r[f"{w}_users"] == 0) == (e[f"{w}_users"] == 0)
+            if e[f"{w}_users"]:
+                errors.append(abs(r[f"{w}_users"] - e[f"{w}_users"]) / e[f"{w}_users"])
+    errors.sort()
+    assert errors[int(0.95 * len(errors))] <= 0.05
+    summary = {r["period"]: r for r in activity.posting_summary(s["posts"], site.as_of, site.cutoff).collect()}
+    for r in activity.approx_posting_summary(s["posts"], site.as_of, site.cutoff).collect():
+        e = summary[r["period"]]
+        assert r["posts"] == e["posts"] and r["users"] <= r["posts"]
+        assert abs(r["users"] - e["users"]) <= 0.03 * e["users"]
