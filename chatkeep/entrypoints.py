@@ -362,9 +362,9 @@ def strip_post_prop(spark, snapshot_dir, site=SAMPLE_SITE):
     return rule_effect(spark, snapshot_dir, "strip_post_prop", site)
 
 
-def _nightly(spark: SparkSession, snapshot_dir: str, site: Site):
+def _nightly(spark: SparkSession, snapshot_dir: str, site: Site, preview_policy: bool = True):
     s = load(spark, snapshot_dir)
-    return run_nightly(s, site, new_work_dir(spark, "nightly"))
+    return run_nightly(s, site, new_work_dir(spark, "nightly"), preview_policy=preview_policy)
 
 
 def nightly_maintenance(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
@@ -373,7 +373,7 @@ def nightly_maintenance(spark: SparkSession, snapshot_dir: str, site: Site = SAM
     With ``site.dry_run`` false the maintained tables are written to
     ``site.extra['output_dir']``, which must differ from ``snapshot_dir``.
     """
-    run = _nightly(spark, snapshot_dir, site)
+    run = _nightly(spark, snapshot_dir, site, preview_policy=False)
     if not site.dry_run:
         out = site.extra.get("output_dir")
         if not out or out.rstrip("/") == snapshot_dir.rstrip("/"):

@@ -372,18 +372,20 @@ def run_rules(
     return tagged
 
 
-def run_nightly(snap: Snapshot, site: Site, state_dir: str) -> NightlyRun:
+def run_nightly(snap: Snapshot, site: Site, state_dir: str, *, preview_policy: bool = True) -> NightlyRun:
     """Apply the upkeep rules once, in order, to ``snap``.
 
     Policy rules are evaluated in any case; their effect carries on only
     with ``site.enforce_policy``. With the policy on, the run fails when the
     account that inherits content (``site.sentinel``) would not survive it.
     Expiry rules run only behind their flags. Nothing is written outside
-    ``state_dir``; see :meth:`NightlyRun.write`.
+    ``state_dir``; see :meth:`NightlyRun.write`. With the policy off and
+    ``preview_policy`` false, the policy rules are not evaluated at all (the
+    audit and removed-row outputs then lack them).
     """
     spark = next(iter(snap.values())).sparkSession
     rules = planned_rules(snap, site)
-    state = _State(spark, state_dir, _fingerprint(site, list(snap)))
+    state = _State(spark, state_dir, _fingerprint(site, list(snap) + (["+policy-preview"] if preview_policy else [])))
     base = Tagged({k: tag(v, k) for k, v in snap.items()})
 
     phase_rules: list[tuple[str, list[Rule]]] = [
@@ -398,6 +400,9 @@ def run_nightly(snap: Snapshot, site: Site, state_dir: str) -> NightlyRun:
         if k <= done:
             continue
         if phase == "policy":
+            if not (site.enforce_policy or preview_policy):
+                state.commit(k, phase)
+                continue
             policy = run_rules(policy, todo, site, state, k, phase, "policy")
             if site.enforce_policy:
                 if "users" in policy and site.sentinel:
