@@ -566,3 +566,65 @@ def effect(rule: Rule | str, snap: Snapshot, site: Site) -> DataFrame:
 def removed_as_json(rule_effect: DataFrame, table: str) -> DataFrame:
     """(table, row_json) for removed rows."""
     return rule_effect.select(F.lit(table).alias("table"), F.to_json(F.struct(*rule_effect.columns)).alias("row_json"))
+
+
+def effects(snap: Snapshot, site: Site, names: list[str]) -> DataFrame:
+    """(rule, table, action, row_json) for each named rule run alone on ``snap``.
+
+    Deletes list the removed rows, updates the changed rows at their new
+    values. Rules whose tables are absent are skipped.
+    """
+    spark = snap.spark
+    parts = []
+    for name in names:
+        rule = RULES_BY_NAME[name]
+        if not applicable(rule, snap):
+            continue
+        out = effect(rule, snap, site)
+        parts.append(
+            out.select(
+                F.lit(rule.name).alias("rule"),
+                F.lit(rule.table).alias("table"),
+                F.lit("delete" if rule.action == D else "update").alias("action"),
+                F.to_json(F.struct(*[F.col(c) for c in out.columns])).alias("row_json"),
+            )
+        )
+    if not parts:
+        return spark.createDataFrame([], "rule string, table string, action string, row_json string")
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+# Rule groups reported together.
+MEMBERSHIP_ORPHAN_RULES = [
+    "orphan_commands",
+    "orphan_threadmemberships",
+    "orphan_post_priorities",
+    "orphan_acknowledgements",
+    "orphan_member_history",
+    "orphan_teammembers",
+    "orphan_groupmembers",
+    "orphan_sidebar_categories",
+    "orphan_sidebar_channels",
+]
+PREFERENCE_RULES = [
+    "orphan_preferences",
+    "orphan_pref_direct_channel",
+    "orphan_pref_view_time",
+    "orphan_pref_favorite",
+    "orphan_pref_flagged",
+    "fix_group_channel_prefs",
+]
+HISTORY_RULES = ["expire_audits", "expire_jobs", "expire_linkmetadata", "expire_member_history"]
+SETTINGS_RULES = [
+    "purge_deleted_drafts",
+    "purge_deleted_teammembers",
+    "purge_deleted_usergroups",
+    "purge_deleted_groupmembers",
+    "purge_deleted_commands",
+    "purge_deleted_outgoing_hooks",
+    "purge_deleted_incoming_hooks",
+]
+SIDEBAR_RULES = ["reset_sidebar_sorting", "clear_sidebar_order"]
