@@ -258,3 +258,32 @@ def test_approx_counts_within_bounds(spark):
         e = summary[r["period"]]
         assert r["posts"] == e["posts"] and r["users"] <= r["posts"]
         assert abs(r["users"] - e["users"]) <= 0.03 * e["users"]
+
+
+def test_badge_list_slots(spark):
+    from .conftest import data_dir
+    from chatkeep.sources.snapshot import read_snapshot
+
+    s = read_snapshot(spark, data_dir("sf0.01"), ["posts", "users", "channelmembers"])
+    site = SAMPLE_SITE.with_(club_min=60)
+    m = badges.author_measures(s["posts"], s["users"], site.as_of)
+    club = badges.club_ranking(m, site.club_min, site.banned, site.ignored)
+    rows = badges.badge_assignments(m, club, s["channelmembers"], site).collect()
+    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+    slots = [r["slot"] for r in rows]
+    n_medals = min(3, club.count())
+    assert slots[:3] == ["bot", "week_posts", "week_chars"]
+    assert slots[3 : 3 + n_medals] == [f"medal_{i + 1}" for i in range(n_medals)]
+    assert [x for x in slots if x.startswith("tier_")] == [f"tier_{t}" for t in site.club_tiers + site.general_tiers]
+    tiers = badges.post_count_tiers(m, club, site).collect()
+    by_slot = {r["slot"]: r["user_ids"] for r in rows}
+    for r in tiers:
+        slot = r["tier"] if r["tier"].startswith("medal_") else f"tier_{r['tier']}"
+        assert r["id"] in by_slot[slot]
+    for ids in by_slot.values():
+        assert ids == sorted(set(ids))
+    empty = SAMPLE_SITE.with_(club_min=10**9)
+    club0 = badges.club_ranking(m, empty.club_min, empty.banned, empty.ignored)
+    rows0 = badges.badge_assignments(m, club0, s["channelmembers"], empty).collect()
+    assert [r["position"] for r in rows0] == list(range(1, len(rows0) + 1))
+    assert not any(r["slot"].startswith("medal_") for r in rows0)
