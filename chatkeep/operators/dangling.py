@@ -53,11 +53,12 @@ def with_dangling(
             F.coalesce(F.max(pcol.isNull()), F.lit(False)).alias("has_null"),
         )
     ).scalar()
-    parent_empty = facts.getField("empty")
-    parent_has_null = facts.getField("has_null")
-    joined = child.withColumn(ck, ccol).join(keys, F.col(ck) == F.col(pk), "left")
+    pf = f"_pf{n}"
+    joined = child.withColumns({ck: ccol, pf: facts}).join(keys, F.col(ck) == F.col(pk), "left")
+    parent_empty = F.col(pf).getField("empty")
+    parent_has_null = F.col(pf).getField("has_null")
     dangling = parent_empty | (F.col(ck).isNotNull() & F.col(hit).isNull() & ~parent_has_null)
-    return joined.withColumn(flag, dangling).drop(ck, pk, hit)
+    return joined.withColumn(flag, dangling).drop(ck, pk, hit, pf)
 
 
 def with_member(
