@@ -43,9 +43,13 @@ CHANGED_BY = "_changed_by"
 ORIG = "_orig"
 TAGS = (REMOVED_BY, CHANGED_BY, ORIG)
 
-# Phases in run order after the policy; a stopped run resumes after the
-# last completed phase.
-PHASES: tuple[str, ...] = ("history", "tombstone", "orphan", "expiry", "repair")
+# Phases in run order after the policy, as (name, rule groups); a stopped
+# run resumes after the last completed phase. Each phase ends by writing
+# the tables it changed.
+PHASES: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("cleanup", ("history", "tombstone", "orphan")),
+    ("repair", ("expiry", "repair")),
+)
 
 # Rules whose removed rows are kept as full copies for review.
 REVIEWED_RULES = (
@@ -352,23 +356,26 @@ class _State:
 def run_rules(
     tagged: Tagged, todo: list[Rule], site: Site, state: "_State", k: int, phase: str, role: str
 ) -> Tagged:
-    """Apply ``todo`` in order; materialize a changed table before a later
-    rule reads it as a parent, and every changed table at the end.
-
-    Reading a rewritten table from storage keeps each rule's plan to one
-    level: without it, a table derived from another rewritten table would
-    carry (and recompute) that table's whole lineage once per reference.
+    """Apply ``todo`` in order and materialize every changed table at the end.
+
+    Before a rule reads a table that two or more rules have rewritten since
+    it was last materialized, that table is written and read back. One
+    pending level is left in place: recomputing it for a reader costs only
+    the reader's key columns (Parquet column pruning), while writing it
+    would rewrite every column. Deeper chains would be recomputed once per
+    reference at every level, so they are cut.
     """
-    dirty: set[str] = set()
+    pending: dict[str, int] = {}
     for step, rule in enumerate(todo):
-        stale = dirty & set(rule.reads)
-        if stale:
-            tagged = state.save(k, phase, role, tagged, stale, step)
-            dirty -= stale
+        deep = {t for t in rule.reads if pending.get(t, 0) >= 2}
+        if deep:
+            tagged = state.save(k, phase, role, tagged, deep, step)
+            for t in deep:
+                pending.pop(t)
         tagged = apply_rule(tagged, rule, site)
-        dirty.add(rule.table)
-    if dirty:
-        tagged = state.save(k, phase, role, tagged, dirty, len(todo))
+        pending[rule.table] = pending.get(rule.table, 0) + 1
+    if pending:
+        tagged = state.save(k, phase, role, tagged, set(pending), len(todo))
     return tagged
 
 
@@ -388,9 +395,8 @@ def run_nightly(snap: Snapshot, site: Site, state_dir: str, *, preview_policy: b
     state = _State(spark, state_dir, _fingerprint(site, list(snap) + (["+policy-preview"] if preview_policy else [])))
     base = Tagged({k: tag(v, k) for k, v in snap.items()})
 
-    phase_rules: list[tuple[str, list[Rule]]] = [
-        (phase, [r for r in rules if r.phase == phase]) for phase in ("policy", *PHASES)
-    ]
+    phase_rules: list[tuple[str, list[Rule]]] = [("policy", [r for r in rules if r.phase == "policy"])]
+    phase_rules += [(name, [r for r in rules if r.phase in groups]) for name, groups in PHASES]
     names = [p for p, _ in phase_rules]
 
     done = state.last_completed(names)
