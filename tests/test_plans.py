@@ -56,4 +56,4 @@ def test_report_scan_is_pruned_and_filtered(spark):
     plan = physical_plan(df)
     assert "ReadSchema: struct<userid:string,channelid:string,createat:bigint,deleteat:bigint>" in plan
     assert "GreaterThan(createat," in plan and "EqualTo(deleteat,0)" in plan
-    assert "WholeStageCodegen" in plan
+    assert "* HashAggregate" in plan and "codegen id" in plan
