@@ -2,8 +2,9 @@
 
     python -m chatkeep JOB SNAPSHOT_DIR [--output DIR] [--show N] [options]
 
-JOB is any function of :mod:`chatkeep.entrypoints`, or ``reports`` to write
-the Markdown report lines. ``--output`` writes the result as Parquet (for
+JOB is any function of :mod:`chatkeep.entrypoints`, ``reports`` to write
+the Markdown report lines, or ``badges`` to write the badge list, the
+leaderboard lines and the membership actions. ``--output`` writes the result as Parquet (for
 ``reports``, the text files; for ``nightly_maintenance --apply``, the clean
 snapshot).
 """
@@ -65,6 +66,14 @@ def main(argv: list[str] | None = None) -> int:
         status = run_reports(snap, site, args.output, weekly=args.weekly)
         print(status)
         return 0 if all(v == "ok" for v in status.values()) else 1
+    if args.job == "badges":
+        from chatkeep.plans.badges import run_badges
+
+        if not args.output:
+            p.error("badges needs --output")
+        snap = entrypoints.load(spark, args.snapshot_dir, "posts", "users", "channelmembers")
+        run_badges(snap["posts"], snap["users"], snap["channelmembers"], site, args.output)
+        return 0
     job = getattr(entrypoints, args.job, None)
     if job is None or args.job.startswith("_") or args.job in ("load", "rule_effect"):
         p.error(f"unknown job {args.job!r}")

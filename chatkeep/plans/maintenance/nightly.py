@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -314,14 +315,17 @@ class _State:
         self.root = root.rstrip("/")
         self.fingerprint = fingerprint
         self.paths: dict[tuple[str, str], str] = {}
+        # Every attempt writes to fresh folders, so a resumed run never
+        # replaces what an earlier attempt left.
+        self.attempt = uuid.uuid4().hex[:12]
 
     def save(self, k: int, phase: str, role: str, tables: Tagged, names: set[str], step: int = 0) -> Tagged:
         out = Tagged(tables)
         for name in sorted(names):
             if name not in tables:
                 continue
-            path = f"{self.root}/{k:02d}-{phase}/{role}/{name}-{step:02d}"
-            tables[name].write.mode("overwrite").parquet(path)
+            path = f"{self.root}/{k:02d}-{phase}/{role}/{name}-{step:02d}-{self.attempt}"
+            tables[name].write.mode("errorifexists").parquet(path)
             out[name] = self.spark.read.parquet(path)
             self.paths[(role, name)] = path
         return out
@@ -330,13 +334,13 @@ class _State:
         rows = [(self.fingerprint, role, name, path) for (role, name), path in sorted(self.paths.items())]
         rows = rows or [(self.fingerprint, "", "", "")]
         self.spark.createDataFrame(rows, "fingerprint string, role string, table string, path string").write.mode(
-            "overwrite"
-        ).json(f"{self.root}/{k:02d}-{phase}/_manifest")
+            "errorifexists"
+        ).json(f"{self.root}/{k:02d}-{phase}/_manifest-{self.attempt}")
 
     def last_completed(self, phases: list[str]) -> int:
         for k in range(len(phases) - 1, -1, -1):
             try:
-                rows = self.spark.read.json(f"{self.root}/{k:02d}-{phases[k]}/_manifest").collect()
+                rows = self.spark.read.json(f"{self.root}/{k:02d}-{phases[k]}/_manifest-*").collect()
             except AnalysisException:
                 continue
             if not rows or rows[0]["fingerprint"] != self.fingerprint:

@@ -184,7 +184,8 @@ LINE_MODULES: dict[str, Callable[[Snapshot, Site], DataFrame]] = {
 def write_report(lines: DataFrame, path: str, prefix: str) -> None:
     """Write report lines in order as text; the first line gets ``prefix``."""
     first = (F.col("_part") == 0) & (F.col("_k0") == 0)
-    out = lines.withColumn("line", F.when(first, F.concat(F.lit(prefix + " "), F.col("line"))).otherwise(F.col("line")))
+    lead = F.lit(prefix + " ") if prefix else F.lit("")
+    out = lines.withColumn("line", F.when(first, F.concat(lead, F.col("line"))).otherwise(F.col("line")))
     out.orderBy("_part", "_k0", "line").select("line").write.mode("errorifexists").text(path)
 
 
@@ -206,6 +207,6 @@ def run_reports(snap: Snapshot, site: Site, out_dir: str, weekly: bool = False)
             status[name] = "ok"
         except Exception as exc:  # a broken module must not stop the others
             text = f"{ERROR_MARKER} Error in module: ``{name}``\n```\n{type(exc).__name__}: {exc}\n```"
-            spark.createDataFrame([(text,)], "line string").write.mode("overwrite").text(path)
+            spark.createDataFrame([(text,)], "line string").write.mode("errorifexists").text(f"{path}-error")
             status[name] = "error"
     return status

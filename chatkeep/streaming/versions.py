@@ -1,33 +1,38 @@
 """Versioned result tables written by streaming micro-batches.
 
-Each micro-batch writes a complete table version to ``<root>/v<batch>``
-and then appends ``(batch, path)`` to ``<root>/_versions``. A batch that is
-replayed after a failure overwrites its own version, so the table is
+Each micro-batch writes a complete table version to a fresh folder
+``<root>/v<batch>-<attempt>`` and then appends ``(batch, path)`` to
+``<root>/_versions``. A batch replayed after a failure writes a new folder
+and a new log entry for the same batch number, so the table is
 exactly-once even though the sink runs at least once. Readers take the
-newest recorded version.
+last recorded version of the highest batch.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    path = f"{root.rstrip('/')}/v{batch_id:09d}"
-    df.write.mode("overwrite").parquet(path)
-    df.sparkSession.createDataFrame([(batch_id, path)], "batch long, path string").write.mode("append").json(
+    path = f"{root.rstrip('/')}/v{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    entry = (batch_id, time.time_ns(), path)
+    df.sparkSession.createDataFrame([entry], "batch long, written long, path string").write.mode("append").json(
         f"{root.rstrip('/')}/_versions"
     )
 
 
 def latest_path(spark: SparkSession, root: str) -> str | None:
     try:
-        log = spark.read.schema("batch long, path string").json(f"{root.rstrip('/')}/_versions")
+        log = spark.read.schema("batch long, written long, path string").json(f"{root.rstrip('/')}/_versions")
     except AnalysisException:
         return None
-    row = log.orderBy(F.desc("batch")).select("path").first()
+    row = log.orderBy(F.desc("batch"), F.desc("written")).select("path").first()
     return row["path"] if row else None
 
 

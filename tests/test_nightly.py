@@ -106,3 +106,36 @@ def test_policy_on_reassigns_posts(snap):
     got = {r["rule"]: r["count"] for r in removed}
     for name in ("purge_idle_guests", "purge_dormant_users", "orphan_channels"):
         assert got.get(name, 0) == audit[name]["rows"], name
+
+
+def test_resume_after_failure_mid_run(spark, snap, run, monkeypatch):
+    from chatkeep.plans.maintenance import nightly
+
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    real_apply = nightly.apply_rule
+    calls = []
+
+    def failing(tagged, rule, site):
+        if rule.name == "rebuild_thread_stats":
+            raise RuntimeError("stopped")  # simulated stop inside the last phase
+        calls.append(rule.name)
+        return real_apply(tagged, rule, site)
+
+    monkeypatch.setattr(nightly, "apply_rule", failing)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_nightly(snap, SAMPLE_SITE, state)
+    monkeypatch.setattr(nightly, "apply_rule", real_apply)
+    resumed_calls = []
+
+    def counting(tagged, rule, site):
+        resumed_calls.append(rule.name)
+        return real_apply(tagged, rule, site)
+
+    monkeypatch.setattr(nightly, "apply_rule", counting)
+    again = run_nightly(snap, SAMPLE_SITE, state)
+    assert "orphan_posts" in calls and "orphan_posts" not in resumed_calls
+    assert resumed_calls[0] == "propagate_thread_deletion"
+    a = sorted(tuple(r) for r in run.statistics().collect())
+    b = sorted(tuple(r) for r in again.statistics().collect())
+    assert a == b
+    assert sorted(tuple(r) for r in run.audit().collect()) == sorted(tuple(r) for r in again.audit().collect())

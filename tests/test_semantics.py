@@ -287,3 +287,56 @@ def test_badge_list_slots(spark):
     rows0 = badges.badge_assignments(m, club0, s["channelmembers"], empty).collect()
     assert [r["position"] for r in rows0] == list(range(1, len(rows0) + 1))
     assert not any(r["slot"].startswith("medal_") for r in rows0)
+
+
+def test_list_storage_gives_relative_paths(spark):
+    import os
+    import tempfile
+
+    from chatkeep.sources.inventory import list_storage
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rel in ("users/u1/profile.png", "data/2024/a b.txt", "top.txt"):
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write("x")
+    got = sorted(r["path"] for r in list_storage(spark, root).collect())
+    assert got == ["data/2024/a b.txt", "top.txt", "users/u1/profile.png"]
+
+
+def test_failing_report_module_does_not_stop_others(spark):
+    import os
+    import tempfile
+
+    from .conftest import data_dir
+    from chatkeep.plans.reports import run_reports
+    from chatkeep.sources.snapshot import read_snapshot
+
+    s = read_snapshot(spark, data_dir("sf0.001"), ["users", "userstatus", "sessions", "posts", "channels", "teams"])
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "reports")
+    status = run_reports(s, SAMPLE_SITE, out, weekly=True)  # no reactions table: the weekly module fails
+    assert status == {"channel_activity": "ok", "user_activity": "ok", "top_reacted_posts": "error"}
+    first = spark.read.text(f"{out}/channel_activity").first()["value"]
+    assert first.startswith("``AUTODELETE-WEEK`` ")
+    err = spark.read.text(f"{out}/top_reacted_posts-error").first()["value"]
+    assert err.startswith("``AUTODELETE-DAY`` Error in module")
+
+
+def test_badge_job_writes_outputs(spark):
+    import os
+    import tempfile
+
+    from .conftest import data_dir
+    from chatkeep.plans.badges import run_badges
+    from chatkeep.sources.snapshot import read_snapshot
+
+    s = read_snapshot(spark, data_dir("sf0.01"), ["posts", "users", "channelmembers"])
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "badges")
+    site = SAMPLE_SITE.with_(club_min=60)
+    run_badges(s["posts"], s["users"], s["channelmembers"], site, out)
+    lines = [r["value"] for r in spark.read.text(f"{out}/leaderboard").collect()]
+    assert lines[0] == "Post-Stats." and lines[5].startswith("|Rank|")
+    assert lines[7].startswith("|1 (")
+    assert spark.read.json(f"{out}/badges").count() >= 15
+    assert spark.read.parquet(f"{out}/membership_actions").count() > 0
