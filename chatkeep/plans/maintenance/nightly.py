@@ -433,30 +433,37 @@ def cascade_orphans(snap: Snapshot, site: Site, state_dir: str, max_passes: int
     """Repeat the orphan sweep until a pass removes nothing.
 
     Returns (table, row_json) for every input row absent from the final
-    tables. Each pass is materialized; the loop runs one small counting
-    action per pass, and the number of passes is the depth of the removal
-    chain, not a function of table size.
+    tables. The first pass runs every orphan rule; a later pass runs only
+    the rules whose parent tables lost rows in the previous pass, since the
+    others cannot find anything new (semi-naive evaluation). Each pass is
+    materialized and ends with one small counting action; the number of
+    passes is the depth of the removal chain, not a function of table size.
     """
     spark = next(iter(snap.values())).sparkSession
     rules = [r for r in RULES if r.phase == "orphan" and applicable(r, snap)]
     state = _State(spark, state_dir, _fingerprint(site, list(snap)))
     tagged = Tagged({k: tag(v, k) for k, v in snap.items()})
-    touched = {r.table for r in rules}
-    removed_before = 0
+    touched = sorted({r.table for r in rules})
+    removed = {name: 0 for name in touched}
+    changed: set[str] | None = None
     for n in range(max_passes):
-        tagged = run_rules(tagged, rules, site, state, n, "pass", "main")
+        todo = rules if changed is None else [r for r in rules if set(r.reads) & changed]
+        if not todo:
+            break
+        tagged = run_rules(tagged, todo, site, state, n, "pass", "main")
         counts = None
-        for name in touched:
-            c = tagged[name].agg(F.count_if(F.col(REMOVED_BY).isNotNull()).alias("n"))
+        for name in {r.table for r in todo}:
+            c = tagged[name].agg(F.lit(name).alias("t"), F.count_if(F.col(REMOVED_BY).isNotNull()).alias("n"))
             counts = c if counts is None else counts.unionByName(c)
-        removed = counts.agg(F.sum("n")).first()[0] or 0
-        if removed == removed_before:
+        now = {r["t"]: r["n"] for r in counts.collect()}
+        changed = {t for t, k in now.items() if k != removed[t]}
+        removed.update(now)
+        if not changed:
             break
-        removed_before = removed
     else:
         raise RuntimeError(f"orphan sweep did not settle in {max_passes} passes")
     parts = []
-    for name in sorted(touched):
+    for name in touched:
         v = tagged[name]
         cols = [c for c in data_columns(v) if c in snap[name].columns]
         parts.append(
