@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each query sits in a ``.sql`` file beside the job's module, named for what
 it computes, with ``{name}`` placeholders for site parameters. The tests

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the SQL's rows."""
+"""Every job with expected-result SQL returns exactly the SQL's rows."""
 
 import pytest
 
