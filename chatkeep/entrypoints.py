@@ -362,6 +362,66 @@ def strip_post_prop(spark, snapshot_dir, site=SAMPLE_SITE):
     return rule_effect(spark, snapshot_dir, "strip_post_prop", site)
 
 
+# What each report, badge and file job returns.
+JOB_DOCS: dict[str, str] = {
+    "load": "Read the named snapshot tables (default: all chat tables) with their fixed schemas.",
+    "user_last_activity": "Per user: the latest of presence, any session and account update (userid, lastactivity).",
+    "users_online": "Users active in the last day, week, calendar month and since the cutoff (one row of counts).",
+    "users_posted": "Authors whose latest post, any state and channel, falls in each trailing window.",
+    "users_posted_public": "Authors whose latest post in a public channel falls in each trailing window.",
+    "users_posted_private": "Authors whose latest post in a private channel falls in each trailing window.",
+    "users_posted_direct": "Authors whose latest post in a direct or group channel falls in each trailing window.",
+    "user_activity_matrix": "The activity report: online users and four kinds of posting authors, five rows.",
+    "posting_summary": "Distinct authors and live posts in the last 24 hours, 7 days and since the cutoff.",
+    "approx_posting_summary": "The posting summary with distinct authors estimated by HLL sketches.",
+    "channel_window_counts": "Per public channel with a team and a live post since the cutoff: posts and distinct authors per window.",
+    "approx_channel_window_counts": "Channel window counts with distinct authors estimated by HLL sketches.",
+    "channel_activity": "Channel window counts of busy channels (more than min_posts since cutoff) in teams with the suffix.",
+    "channel_activity_totals": "Summed post counts of the channel activity report per window.",
+    "top_reacted_posts": "The k recent public posts with most reaction rows, with link and channel label.",
+    "daily_stats_reports": "All numbers of the daily reports in long form (report, label, measure, value).",
+    "weekly_stats_reports": "The daily report numbers plus the most-reacted posts list, in long form.",
+    "author_totals": "All-time counted posts and characters per author.",
+    "author_totals_prior": "Counted posts and characters as of a week ago, with the leaderboard position then.",
+    "weekly_top_by_posts": "The non-banned author with most counted posts in the last 7 days.",
+    "weekly_top_by_chars": "The non-banned author with most characters written in the last 7 days.",
+    "club_ranking": "Ranked members of the posters' club (at least club_min counted posts, not banned or ignored).",
+    "leaderboard": "The club leaderboard: rank, rank a week ago, totals, mean length and weekly growth.",
+    "post_count_tiers": "One badge tier per author: medals for the top three club members, then club and general tiers.",
+    "club_membership_actions": "Membership changes for the club team and channel, as (userid, action) rows.",
+    "membership_badges": "Badges for members of one channel who are not in a second channel or listed as exceptions.",
+    "badge_assignments": "The complete ordered badge list (position, slot, badge, user_ids).",
+    "attachment_paths": "Storage paths of attachments, thumbnails and previews recorded in fileinfo.",
+    "team_icon_paths": "Storage paths of the team icons teams claim to have.",
+    "profile_image_paths": "Storage paths of every account's profile image.",
+    "emoji_paths": "Storage paths of custom emoji images, live and deleted variants.",
+    "referenced_paths": "Every storage path some table row refers to.",
+    "orphan_files": "Stored files nothing refers to, outside protected folders, after the listing guard.",
+    "empty_directories": "Directories left without surviving files once orphans are removed, deepest first.",
+    "file_reconciliation": "The storage cleanup manifest: orphan files and the directories they leave empty.",
+    "maintenance_audit": "Rows affected by each upkeep rule in the nightly run, with unapplied policy rules marked.",
+    "removed_rows": "Full copies of the users and channels the policy and orphan-channel rules remove.",
+    "orphan_cascade_fixpoint": "Rows removed when the orphan sweep is repeated until nothing dangles, as (table, row_json).",
+    "dangling_reference_counts": "Per reference between chat tables: rows pointing nowhere and rows with NULL.",
+}
+
+
+def _describe_rule_jobs() -> None:
+    from chatkeep.plans.maintenance.descriptions import RULE_DOCS
+
+    for name, text in JOB_DOCS.items():
+        fn = globals().get(name)
+        if fn is not None and fn.__doc__ is None:
+            fn.__doc__ = text
+    for name, text in RULE_DOCS.items():
+        fn = globals().get(name)
+        if fn is not None and fn.__doc__ is None:
+            fn.__doc__ = text + " Runs the rule alone on the snapshot; returns the removed rows or the changed rows at their new values."
+
+
+_describe_rule_jobs()
+
+
 def _nightly(spark: SparkSession, snapshot_dir: str, site: Site, preview_policy: bool = True):
     s = load(spark, snapshot_dir)
     return run_nightly(s, site, new_work_dir(spark, "nightly"), preview_policy=preview_policy)
