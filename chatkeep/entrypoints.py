@@ -111,6 +111,11 @@ def weekly_stats_reports(spark: SparkSession, snapshot_dir: str, site: Site = SA
     return reports.report_rows(s, site, weekly=True)
 
 
+def report_lines(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    s = load(spark, snapshot_dir, "users", "userstatus", "sessions", "posts", "channels", "teams", "reactions")
+    return reports.report_lines(s, site, weekly=True)
+
+
 # ------------------------------------------------------------------- badges
 
 
@@ -399,6 +404,8 @@ JOB_DOCS: dict[str, str] = {
     "orphan_files": "Stored files nothing refers to, outside protected folders, after the listing guard.",
     "empty_directories": "Directories left without surviving files once orphans are removed, deepest first.",
     "file_reconciliation": "The storage cleanup manifest: orphan files and the directories they leave empty.",
+    "report_lines": "The daily and weekly reports as posted: (report, line_no, line) with expiry markers.",
+    "maintained_snapshot": "Every row of the tables a nightly run writes, as (table, row_json).",
     "maintenance_audit": "Rows affected by each upkeep rule in the nightly run, with unapplied policy rules marked.",
     "removed_rows": "Full copies of the users and channels the policy and orphan-channel rules remove.",
     "orphan_cascade_fixpoint": "Rows removed when the orphan sweep is repeated until nothing dangles, as (table, row_json).",
@@ -439,6 +446,18 @@ def nightly_maintenance(spark: SparkSession, snapshot_dir: str, site: Site = SAM
     return run.statistics()
 
 
+def maintained_snapshot(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    run = _nightly(spark, snapshot_dir, site, preview_policy=False)
+    parts = [
+        df.select(F.lit(name).alias("table"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"))
+        for name, df in sorted(run.tables().items())
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def maintenance_audit(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
     return _nightly(spark, snapshot_dir, site).audit()
 

@@ -210,3 +210,37 @@ def run_reports(snap: Snapshot, site: Site, out_dir: str, weekly: bool = False)
             spark.createDataFrame([(text,)], "line string").write.mode("errorifexists").text(f"{path}-error")
             status[name] = "error"
     return status
+
+
+def report_lines(snap: Snapshot, site: Site, weekly: bool = False) -> DataFrame:
+    """The posted reports as (report, line_no, line), line_no from 1 per report.
+
+    Daily reports get the one-week expiry marker on their first line and
+    weekly ones the one-month marker. Line numbers come from a global
+    sorted position minus each report's first position, so no report is
+    gathered into one task.
+    """
+    from chatkeep.operators import with_position
+
+    jobs = [("channel_activity", DAILY_MARKER), ("user_activity", DAILY_MARKER)]
+    if weekly:
+        jobs.append(("top_reacted_posts", WEEKLY_MARKER))
+    parts = None
+    for i, (name, prefix) in enumerate(jobs):
+        lines = LINE_MODULES[name](snap, site)
+        first = (F.col("_part") == 0) & (F.col("_k0") == 0)
+        lines = lines.select(
+            F.lit(name).alias("report"),
+            F.lit(i).alias("_r"),
+            "_part",
+            "_k0",
+            F.when(first, F.concat(F.lit(prefix + " "), F.col("line"))).otherwise(F.col("line")).alias("line"),
+        )
+        parts = lines if parts is None else parts.unionByName(lines)
+    ranked = with_position(parts, [F.col("_r"), F.col("_part"), F.col("_k0"), F.col("line")], "_pos")
+    starts = ranked.groupBy("report").agg(F.min("_pos").alias("_first"))
+    return (
+        ranked.join(starts, "report")
+        .select("report", (F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"), "line")
+        .orderBy("report", "line_no")
+    )

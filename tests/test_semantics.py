@@ -340,3 +340,20 @@ def test_badge_job_writes_outputs(spark):
     assert lines[7].startswith("|1 (")
     assert spark.read.json(f"{out}/badges").count() >= 15
     assert spark.read.parquet(f"{out}/membership_actions").count() > 0
+
+
+def test_report_lines_numbered_per_report(spark):
+    from .conftest import data_dir
+    from chatkeep import entrypoints
+
+    rows = entrypoints.report_lines(spark, data_dir("sf0.01")).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r["report"], []).append((r["line_no"], r["line"]))
+    assert set(by) == {"channel_activity", "user_activity", "top_reacted_posts"}
+    for name, lines in by.items():
+        assert [n for n, _ in lines] == list(range(1, len(lines) + 1))
+    assert by["user_activity"][0][1].startswith("``AUTODELETE-WEEK`` #user_activity")
+    assert by["top_reacted_posts"][0][1].startswith("``AUTODELETE-MONTH`` ")
+    assert by["channel_activity"][-1][1].startswith("||**Totals**|")
+    assert len(by["user_activity"]) == 4 + 5
