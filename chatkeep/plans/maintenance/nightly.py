@@ -75,14 +75,23 @@ def updatable(table: str) -> list[str]:
     return cols
 
 
+# Free-text columns whose original value is kept as a SHA-256 digest rather
+# than a copy, so the audit does not double the widest columns.
+DIGESTED = frozenset({"props", "message"})
+
+
+def _original(c: str) -> Column:
+    return F.sha2(F.col(c), 256) if c in DIGESTED else F.col(c)
+
+
 def tag(df: DataFrame, table: str) -> DataFrame:
-    """Add empty audit tags and a copy of the values rules may change."""
+    """Add empty audit tags and the original values rules may change."""
     cols = updatable(table)
     out = df.withColumns(
         {REMOVED_BY: F.lit(None).cast("string"), CHANGED_BY: F.array().cast("array<string>")}
     )
     if cols:
-        out = out.withColumn(ORIG, F.struct(*[F.col(c) for c in cols]))
+        out = out.withColumn(ORIG, F.struct(*[_original(c).alias(c) for c in cols]))
     return out
 
 
@@ -259,7 +268,7 @@ class NightlyRun:
             cols = updatable(name) if ORIG in v.columns else []
             diff: Column = F.lit(False)
             for c in cols:
-                diff = diff | differs(F.col(c), F.col(ORIG)[c])
+                diff = diff | differs(_original(c), F.col(ORIG)[c])
             stats = v.agg(
                 F.lit(name).alias("table"),
                 F.count(F.lit(1)).cast("long").alias("_all"),
