@@ -229,8 +229,6 @@ def rule_effect(spark: SparkSession, snapshot_dir: str, name: str, site: Site =
     """One upkeep rule alone on the snapshot: removed or changed rows."""
     rule = rulebook.RULES_BY_NAME[name]
     needed = {rule.table, *rule.reads} - ({rule.table} if rule.action == rulebook.R else set())
-    if rule.name in ("purge_idle_guests", "purge_dormant_users", "reassign_idle_guest_posts", "reassign_dormant_user_posts"):
-        needed |= {"users", "userstatus", "sessions"}
     s = load(spark, snapshot_dir, *sorted(needed))
     return rulebook.effect(rule, s, site)
 

@@ -36,7 +36,6 @@ from chatkeep.plans.maintenance.rules import (
     applicable,
     changed_condition,
 )
-from chatkeep.schema import TABLE_DDL
 from chatkeep.sources.snapshot import Snapshot
 
 REMOVED_BY = "_removed_by"
@@ -486,4 +485,4 @@ def cascade_orphans(snap: Snapshot, site: Site, state_dir: str, max_passes: int
     return out
 
 
-__all__ = ["NightlyRun", "SentinelLostError", "TABLE_DDL", "cascade_orphans", "run_nightly"]
+__all__ = ["NightlyRun", "SentinelLostError", "cascade_orphans", "run_nightly"]

@@ -25,9 +25,6 @@ DAILY_MARKER = marker("AUTODELETE-WEEK")
 WEEKLY_MARKER = marker("AUTODELETE-MONTH")
 ERROR_MARKER = marker("AUTODELETE-DAY")
 
-LONG_SCHEMA = "report string, label string, measure string, value long"
-
-
 def activity_matrix(snap: Snapshot, site: Site) -> DataFrame:
     return activity.user_activity_matrix(
         snap["users"], snap["userstatus"], snap["sessions"], snap["posts"], snap["channels"], site.as_of, site.cutoff
