@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatkeep.config import SAMPLE_SITE, Site
+from chatkeep.operators.dangling import clear_facts
 from chatkeep.plans import activity, badges, channels, files, reports
 from chatkeep.plans.maintenance import rules as rulebook
 from chatkeep.plans.maintenance.nightly import cascade_orphans, run_nightly
@@ -25,6 +26,7 @@ from chatkeep.sources.snapshot import Snapshot, read_snapshot
 
 def load(spark: SparkSession, snapshot_dir: str, *tables: str) -> Snapshot:
     prepare(spark)
+    clear_facts()
     return read_snapshot(spark, snapshot_dir, tables or CHAT_TABLES)
 
 

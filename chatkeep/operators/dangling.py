@@ -10,8 +10,10 @@ Spark plans a literal ``NOT IN`` as a broadcast null-aware anti join, and
 under OR as a nested loop join; neither scales when the parent is large.
 Here the child is left-joined to the distinct non-NULL parent keys (a
 shuffle or broadcast hash join chosen by Catalyst and AQE from measured
-sizes, with AQE splitting hot child keys), and the two whole-parent facts
-are uncorrelated scalar subqueries evaluated once per query.
+sizes, with AQE splitting hot child keys). The two whole-parent facts are
+two booleans, computed by one small aggregation per distinct parent plan
+and cached by the plan's semantic hash; as literals they let Catalyst fold
+the flag to a plain null check in the usual case.
 """
 
 from __future__ import annotations
@@ -22,6 +24,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ids = itertools.count()
+_facts: dict[tuple[int, str], list[tuple[DataFrame, tuple[bool, bool]]]] = {}
+
+
+def clear_facts() -> None:
+    """Forget cached parent facts; every job starts with an empty cache so
+    that tables rewritten between jobs are measured again."""
+    _facts.clear()
+
+
+def parent_facts(parent: DataFrame, key: Column) -> tuple[bool, bool]:
+    """(parent is empty, parent has a NULL key), one aggregation per distinct plan.
+
+    Entries are found by semantic hash and confirmed with ``sameSemantics``.
+    """
+    bucket = _facts.setdefault((parent.semanticHash(), str(key)), [])
+    for seen, facts in bucket:
+        if seen.sameSemantics(parent):
+            return facts
+    row = parent.agg(
+        (F.count(F.lit(1)) == 0).alias("empty"),
+        F.coalesce(F.max(key.isNull()), F.lit(False)).alias("has_null"),
+    ).first()
+    facts = (bool(row["empty"]), bool(row["has_null"]))
+    bucket.append((parent, facts))
+    return facts
 
 
 def with_dangling(
@@ -45,20 +72,12 @@ def with_dangling(
         .groupBy(pk)
         .agg(F.lit(True).alias(hit))
     )
-    # Both whole-parent facts from one uncorrelated scalar subquery, which
-    # Spark evaluates once and reuses.
-    facts = parent.select(
-        F.struct(
-            (F.count(F.lit(1)) == 0).alias("empty"),
-            F.coalesce(F.max(pcol.isNull()), F.lit(False)).alias("has_null"),
-        )
-    ).scalar()
-    pf = f"_pf{n}"
-    joined = child.withColumns({ck: ccol, pf: facts}).join(keys, F.col(ck) == F.col(pk), "left")
-    parent_empty = F.col(pf).getField("empty")
-    parent_has_null = F.col(pf).getField("has_null")
+    empty, has_null = parent_facts(parent, pcol)
+    joined = child.withColumn(ck, ccol).join(keys, F.col(ck) == F.col(pk), "left")
+    parent_empty = F.lit(empty)
+    parent_has_null = F.lit(has_null)
     dangling = parent_empty | (F.col(ck).isNotNull() & F.col(hit).isNull() & ~parent_has_null)
-    return joined.withColumn(flag, dangling).drop(ck, pk, hit, pf)
+    return joined.withColumn(flag, dangling).drop(ck, pk, hit)
 
 
 def with_member(

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from chatkeep.config import Site
 from chatkeep.operators import differs, truth
+from chatkeep.operators.dangling import clear_facts
 from chatkeep.plans.maintenance.rules import (
     RULES,
     D,
@@ -403,6 +404,7 @@ def run_nightly(snap: Snapshot, site: Site, state_dir: str, *, preview_policy: b
     audit and removed-row outputs then lack them).
     """
     spark = next(iter(snap.values())).sparkSession
+    clear_facts()
     rules = planned_rules(snap, site)
     state = _State(spark, state_dir, _fingerprint(site, list(snap) + (["+policy-preview"] if preview_policy else [])))
     base = Tagged({k: tag(v, k) for k, v in snap.items()})
@@ -448,6 +450,7 @@ def cascade_orphans(snap: Snapshot, site: Site, state_dir: str, max_passes: int
     passes is the depth of the removal chain, not a function of table size.
     """
     spark = next(iter(snap.values())).sparkSession
+    clear_facts()
     rules = [r for r in RULES if r.phase == "orphan" and applicable(r, snap)]
     state = _State(spark, state_dir, _fingerprint(site, list(snap)))
     tagged = Tagged({k: tag(v, k) for k, v in snap.items()})
