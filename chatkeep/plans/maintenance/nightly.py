@@ -52,6 +52,12 @@ PHASES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("repair", ("expiry", "repair")),
 )
 
+# Free-text columns that no rule changes, kept aside during a run as
+# (key, columns) per table: the run carries the table without them, joins
+# them back by key only for a rule that reads them, and once at the end.
+# Every materialization then rewrites only the narrow columns.
+SET_ASIDE: dict[str, tuple[str, tuple[str, ...]]] = {"posts": ("id", ("message", "hashtags"))}
+
 # Rules whose removed rows are kept as full copies for review.
 REVIEWED_RULES = (
     "purge_unverified_users",
@@ -130,7 +136,29 @@ class Tagged(Snapshot):
         return _LiveView(self)
 
 
-def apply_rule(tagged: Tagged, rule: Rule, site: Site) -> Tagged:
+def set_aside(snap: Snapshot) -> tuple[Snapshot, dict[str, tuple[str, DataFrame]]]:
+    """Split off the :data:`SET_ASIDE` columns: (narrow snapshot, key and wide columns)."""
+    narrow = Snapshot(snap)
+    aside: dict[str, tuple[str, DataFrame]] = {}
+    for name, (key, cols) in SET_ASIDE.items():
+        if name not in snap or not all(c in snap[name].columns for c in (key, *cols)):
+            continue
+        if set(cols) & set(updatable(name)):
+            continue
+        aside[name] = (key, snap[name].select(key, *cols))
+        narrow[name] = snap[name].drop(*cols)
+    return narrow, aside
+
+
+def rejoin(df: DataFrame, name: str, aside: dict[str, tuple[str, DataFrame]], columns: list[str]) -> DataFrame:
+    """``df`` with its set-aside columns joined back, in ``columns`` order."""
+    if name not in aside:
+        return df.select(*[c for c in columns if c in df.columns])
+    key, wide = aside[name]
+    return df.join(wide, key, "left").select(*columns)
+
+
+def apply_rule(tagged: Tagged, rule: Rule, site: Site, aside: dict | None = None) -> Tagged:
     """Apply one rule to the untagged rows of its table."""
     live = tagged.live()
     if rule.action == R:
@@ -138,6 +166,11 @@ def apply_rule(tagged: Tagged, rule: Rule, site: Site) -> Tagged:
         new = tag(new, rule.table).withColumn(CHANGED_BY, F.array(F.lit(rule.name)))
         return Tagged(tagged.replace(**{rule.table: new}))
     t = tagged[rule.table]
+    cols = t.columns
+    missing = [c for c in rule.wide if c not in cols]
+    if missing and aside and rule.table in aside:
+        key, wide = aside[rule.table]
+        t = t.join(wide.select(key, *missing), key, "left")
     marked = rule.mark(t, live, site)
     alive = F.col(REMOVED_BY).isNull()
     if rule.action == D:
@@ -151,7 +184,7 @@ def apply_rule(tagged: Tagged, rule: Rule, site: Site) -> Tagged:
         ).withColumn(
             CHANGED_BY, F.when(chg, F.array_append(F.col(CHANGED_BY), F.lit(rule.name))).otherwise(F.col(CHANGED_BY))
         )
-    return Tagged(tagged.replace(**{rule.table: out.select(*t.columns)}))
+    return Tagged(tagged.replace(**{rule.table: out.select(*cols)}))
 
 
 def enabled(rule: Rule, site: Site) -> bool:
@@ -177,15 +210,19 @@ class NightlyRun:
     final: Tagged
     policy: Tagged  # tables after the policy phase (applied or not)
     state_dir: str
+    aside: dict = field(default_factory=dict)
     extra: dict = field(default_factory=dict)
 
     # -- outputs ------------------------------------------------------------
 
     def tables(self) -> Snapshot:
         """The maintained snapshot without audit columns."""
-        return Snapshot(
-            {k: v.where(F.col(REMOVED_BY).isNull()).select(*data_columns(v)) for k, v in self.final.items()}
-        )
+        out = Snapshot()
+        for name, v in self.final.items():
+            alive = v.where(F.col(REMOVED_BY).isNull())
+            columns = self.inputs[name].columns if name in self.inputs else data_columns(v)
+            out[name] = rejoin(alive, name, self.aside, columns)
+        return out
 
     def _rule_counts(self) -> DataFrame:
         sources = [self.final] + ([] if self.site.enforce_policy else [self.policy])
@@ -367,7 +404,7 @@ class _State:
 
 
 def run_rules(
-    tagged: Tagged, todo: list[Rule], site: Site, state: "_State", k: int, phase: str, role: str
+    tagged: Tagged, todo: list[Rule], site: Site, state: "_State", k: int, phase: str, role: str, aside: dict | None = None
 ) -> Tagged:
     """Apply ``todo`` in order and materialize every changed table at the end.
 
@@ -385,7 +422,7 @@ def run_rules(
             tagged = state.save(k, phase, role, tagged, deep, step)
             for t in deep:
                 pending.pop(t)
-        tagged = apply_rule(tagged, rule, site)
+        tagged = apply_rule(tagged, rule, site, aside)
         pending[rule.table] = pending.get(rule.table, 0) + 1
     if pending:
         tagged = state.save(k, phase, role, tagged, set(pending), len(todo))
@@ -407,7 +444,8 @@ def run_nightly(snap: Snapshot, site: Site, state_dir: str, *, preview_policy: b
     clear_facts()
     rules = planned_rules(snap, site)
     state = _State(spark, state_dir, _fingerprint(site, list(snap) + (["+policy-preview"] if preview_policy else [])))
-    base = Tagged({k: tag(v, k) for k, v in snap.items()})
+    narrow, aside = set_aside(snap)
+    base = Tagged({k: tag(v, k) for k, v in narrow.items()})
 
     phase_rules: list[tuple[str, list[Rule]]] = [("policy", [r for r in rules if r.phase == "policy"])]
     phase_rules += [(name, [r for r in rules if r.phase in groups]) for name, groups in PHASES]
@@ -423,7 +461,7 @@ def run_nightly(snap: Snapshot, site: Site, state_dir: str, *, preview_policy: b
             if not (site.enforce_policy or preview_policy):
                 state.commit(k, phase)
                 continue
-            policy = run_rules(policy, todo, site, state, k, phase, "policy")
+            policy = run_rules(policy, todo, site, state, k, phase, "policy", aside)
             if site.enforce_policy:
                 if "users" in policy and site.sentinel:
                     alive = policy["users"].where(
@@ -434,9 +472,9 @@ def run_nightly(snap: Snapshot, site: Site, state_dir: str, *, preview_policy: b
                 main = Tagged(policy)
                 state.paths.update({("main", n): p for (r, n), p in list(state.paths.items()) if r == "policy"})
         else:
-            main = run_rules(main, todo, site, state, k, phase, "main")
+            main = run_rules(main, todo, site, state, k, phase, "main", aside)
         state.commit(k, phase)
-    return NightlyRun(site=site, rules=rules, inputs=snap, final=main, policy=policy, state_dir=state_dir)
+    return NightlyRun(site=site, rules=rules, inputs=snap, final=main, policy=policy, state_dir=state_dir, aside=aside)
 
 
 def cascade_orphans(snap: Snapshot, site: Site, state_dir: str, max_passes: int = 100) -> DataFrame:
@@ -453,7 +491,8 @@ def cascade_orphans(snap: Snapshot, site: Site, state_dir: str, max_passes: int
     clear_facts()
     rules = [r for r in RULES if r.phase == "orphan" and applicable(r, snap)]
     state = _State(spark, state_dir, _fingerprint(site, list(snap)))
-    tagged = Tagged({k: tag(v, k) for k, v in snap.items()})
+    narrow, aside = set_aside(snap)
+    tagged = Tagged({k: tag(v, k) for k, v in narrow.items()})
     touched = sorted({r.table for r in rules})
     removed = {name: 0 for name in touched}
     changed: set[str] | None = None
@@ -461,7 +500,7 @@ def cascade_orphans(snap: Snapshot, site: Site, state_dir: str, max_passes: int
         todo = rules if changed is None else [r for r in rules if set(r.reads) & changed]
         if not todo:
             break
-        tagged = run_rules(tagged, todo, site, state, n, "pass", "main")
+        tagged = run_rules(tagged, todo, site, state, n, "pass", "main", aside)
         counts = None
         for name in {r.table for r in todo}:
             c = tagged[name].agg(F.lit(name).alias("t"), F.count_if(F.col(REMOVED_BY).isNotNull()).alias("n"))
@@ -475,12 +514,10 @@ def cascade_orphans(snap: Snapshot, site: Site, state_dir: str, max_passes: int
         raise RuntimeError(f"orphan sweep did not settle in {max_passes} passes")
     parts = []
     for name in touched:
-        v = tagged[name]
-        cols = [c for c in data_columns(v) if c in snap[name].columns]
+        cols = snap[name].columns
+        gone = rejoin(tagged[name].where(F.col(REMOVED_BY).isNotNull()), name, aside, cols)
         parts.append(
-            v.where(F.col(REMOVED_BY).isNotNull()).select(
-                F.lit(name).alias("table"), F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row_json")
-            )
+            gone.select(F.lit(name).alias("table"), F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row_json"))
         )
     out = parts[0]
     for p in parts[1:]:

@@ -46,6 +46,7 @@ class Rule:
     assigns: tuple[str, ...] = ()
     phase: str = ""
     flag: str | None = None  # Site attribute that must be true for the rule to apply
+    wide: tuple[str, ...] = ()  # free-text columns of the target table the rule reads
 
 
 def _with_hit(t: DataFrame, hit: Column) -> DataFrame:
@@ -505,7 +506,7 @@ RULES: tuple[Rule, ...] = (
     Rule("orphan_pref_flagged", "preferences", D, ("posts",), delete_if_dangling(("name", "posts", "id"), guard=_pref_guard("flagged_post")), phase="orphan"),
     # Message expiry (each behind its own flag).
     Rule("expire_system_messages", "posts", U, (), _expire_system, ("deleteat", "updateat"), "expiry", "expire_system"),
-    Rule("expire_marked_messages", "posts", U, (), _expire_marked, ("deleteat", "updateat"), "expiry", "expire_marked"),
+    Rule("expire_marked_messages", "posts", U, (), _expire_marked, ("deleteat", "updateat"), "expiry", "expire_marked", ("message",)),
     # Derived-data repair.
     Rule("propagate_thread_deletion", "threads", U, ("posts",), _propagate_thread_deletion, ("threaddeleteat",), "repair"),
     Rule("propagate_reply_deletion", "posts", U, ("posts",), _propagate_reply_deletion, ("deleteat",), "repair"),

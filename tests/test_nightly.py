@@ -115,11 +115,11 @@ def test_resume_after_failure_mid_run(spark, snap, run, monkeypatch):
     real_apply = nightly.apply_rule
     calls = []
 
-    def failing(tagged, rule, site):
+    def failing(tagged, rule, site, *rest):
         if rule.name == "rebuild_thread_stats":
             raise RuntimeError("stopped")  # simulated stop inside the last phase
         calls.append(rule.name)
-        return real_apply(tagged, rule, site)
+        return real_apply(tagged, rule, site, *rest)
 
     monkeypatch.setattr(nightly, "apply_rule", failing)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -127,9 +127,9 @@ def test_resume_after_failure_mid_run(spark, snap, run, monkeypatch):
     monkeypatch.setattr(nightly, "apply_rule", real_apply)
     resumed_calls = []
 
-    def counting(tagged, rule, site):
+    def counting(tagged, rule, site, *rest):
         resumed_calls.append(rule.name)
-        return real_apply(tagged, rule, site)
+        return real_apply(tagged, rule, site, *rest)
 
     monkeypatch.setattr(nightly, "apply_rule", counting)
     again = run_nightly(snap, SAMPLE_SITE, state)
