@@ -139,3 +139,22 @@ def test_resume_after_failure_mid_run(spark, snap, run, monkeypatch):
     b = sorted(tuple(r) for r in again.statistics().collect())
     assert a == b
     assert sorted(tuple(r) for r in run.audit().collect()) == sorted(tuple(r) for r in again.audit().collect())
+
+
+def test_unknown_columns_pass_through(spark, snap):
+    from chatkeep.sources.snapshot import conform
+
+    extra = Snapshot(dict(snap))
+    extra["posts"] = conform(snap["posts"].withColumn("remoteid", F.concat(F.lit("r-"), F.col("id"))), "posts")
+    extra["users"] = conform(snap["users"].withColumn("timezone", F.lit("UTC")), "users")
+    run = run_nightly(extra, SAMPLE_SITE, tempfile.mkdtemp(prefix="run-", dir="/tmp"), preview_policy=False)
+    out = run.tables()
+    assert out["posts"].columns[-1] == "remoteid" and out["users"].columns[-1] == "timezone"
+    assert out["posts"].where(F.col("remoteid") != F.concat(F.lit("r-"), F.col("id"))).count() == 0
+
+
+def test_missing_known_column_fails(spark, snap):
+    from chatkeep.sources.snapshot import conform
+
+    with pytest.raises(ValueError, match="lacks columns"):
+        conform(snap["posts"].drop("rootid"), "posts")
