@@ -376,24 +376,27 @@ class _State:
             self.paths[(role, name)] = path
         return out
 
+    _LOG_SCHEMA = "fingerprint string, k int, phase string, role string, table string, path string"
+
     def commit(self, k: int, phase: str) -> None:
-        rows = [(self.fingerprint, role, name, path) for (role, name), path in sorted(self.paths.items())]
-        rows = rows or [(self.fingerprint, "", "", "")]
-        self.spark.createDataFrame(rows, "fingerprint string, role string, table string, path string").write.mode(
-            "errorifexists"
-        ).json(f"{self.root}/{k:02d}-{phase}/_manifest-{self.attempt}")
+        """Append the completed phase and the current table locations to the
+        run's phase log."""
+        rows = [(self.fingerprint, k, phase, role, name, path) for (role, name), path in sorted(self.paths.items())]
+        rows = rows or [(self.fingerprint, k, phase, "", "", "")]
+        self.spark.createDataFrame(rows, self._LOG_SCHEMA).write.mode("append").json(f"{self.root}/_phases")
 
     def last_completed(self, phases: list[str]) -> int:
-        for k in range(len(phases) - 1, -1, -1):
-            try:
-                rows = self.spark.read.json(f"{self.root}/{k:02d}-{phases[k]}/_manifest-*").collect()
-            except AnalysisException:
-                continue
-            if not rows or rows[0]["fingerprint"] != self.fingerprint:
-                raise RuntimeError(f"state folder {self.root} belongs to a run with other parameters")
-            self.paths = {(r["role"], r["table"]): r["path"] for r in rows if r["table"]}
-            return k
-        return -1
+        try:
+            log = self.spark.read.schema(self._LOG_SCHEMA).json(f"{self.root}/_phases").collect()
+        except AnalysisException:
+            return -1
+        if not log:
+            return -1
+        if any(r["fingerprint"] != self.fingerprint for r in log):
+            raise RuntimeError(f"state folder {self.root} belongs to a run with other parameters")
+        done = max(r["k"] for r in log)
+        self.paths = {(r["role"], r["table"]): r["path"] for r in log if r["k"] == done and r["table"]}
+        return done
 
     def load(self, role: str, base: Tagged) -> Tagged:
         out = Tagged(base)
