@@ -51,16 +51,66 @@ def parent_facts(parent: DataFrame, key: Column) -> tuple[bool, bool]:
     return facts
 
 
+# A child key with at least this many rows is treated as hot: its rows are
+# spread over SALT_BUCKETS join partitions instead of landing in one. The set
+# of hot keys holds at most (child rows / HOT_KEY_ROWS) keys.
+HOT_KEY_ROWS = 1_000_000
+SALT_BUCKETS = 32
+
+
+def hot_keys(source: DataFrame, key: Column, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Values of ``key`` with at least ``hot_rows`` rows in ``source``, as
+    column ``_hot_key``. Counted with a map-side combine; the result has at
+    most rows/``hot_rows`` entries, so it may be broadcast."""
+    counts = source.groupBy(key.alias("_hot_key")).agg(F.count(F.lit(1)).alias("_hot_n"))
+    return counts.where(F.col("_hot_key").isNotNull() & (F.col("_hot_n") >= hot_rows)).select("_hot_key")
+
+
+def lookup(
+    child: DataFrame,
+    ck: str,
+    keys: DataFrame,
+    pk: str,
+    hot: DataFrame,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Left join of ``child`` to ``keys`` (unique on ``pk``) on ``ck == pk``.
+
+    Skew-safe in one join: rows whose key is hot (listed in ``hot``) or NULL
+    get a seeded random salt in ``[0, salt_buckets)``, the parent rows of hot
+    keys are repeated once per salt, and the join runs on (key, salt), so
+    no key sends all its rows to one partition. Other rows use salt 0.
+    """
+    n = next(_ids)
+    flag, salt, psalt = f"_ih{n}", f"_cs{n}", f"_ps{n}"
+    marked = F.broadcast(hot.select(F.col("_hot_key").alias(f"_hk{n}"), F.lit(True).alias(flag)))
+    c = child.join(marked, F.col(ck) == F.col(f"_hk{n}"), "left").drop(f"_hk{n}")
+    spread = F.col(flag).isNotNull() | F.col(ck).isNull()
+    c = c.withColumn(salt, F.when(spread, F.floor(F.rand(17) * salt_buckets).cast("int")).otherwise(F.lit(0)))
+    k = keys.join(marked, F.col(pk) == F.col(f"_hk{n}"), "left").drop(f"_hk{n}")
+    k = k.withColumn(
+        psalt,
+        F.explode(F.when(F.col(flag).isNotNull(), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop(flag)
+    joined = c.join(k, (F.col(ck) == F.col(pk)) & (F.col(salt) == F.col(psalt)), "left")
+    return joined.drop(flag, salt, psalt)
+
+
 def with_dangling(
     child: DataFrame,
     child_key: str | Column,
     parent: DataFrame,
     parent_key: str | Column,
     flag: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """``child`` plus boolean column ``flag``: the reference dangles.
 
-    The output has exactly the child's rows; ``flag`` is never NULL.
+    The output has exactly the child's rows; ``flag`` is never NULL. Hot
+    child keys are counted on ``hot_source`` (default ``child``); pass the
+    base table when chaining several flags on one table, so that each flag
+    reads the base once.
     """
     n = next(_ids)
     ck, pk, hit = f"_dk{n}", f"_pk{n}", f"_hit{n}"
@@ -73,7 +123,8 @@ def with_dangling(
         .agg(F.lit(True).alias(hit))
     )
     empty, has_null = parent_facts(parent, pcol)
-    joined = child.withColumn(ck, ccol).join(keys, F.col(ck) == F.col(pk), "left")
+    hot = hot_keys(child if hot_source is None else hot_source, ccol, hot_rows)
+    joined = lookup(child.withColumn(ck, ccol), ck, keys, pk, hot)
     parent_empty = F.lit(empty)
     parent_has_null = F.lit(has_null)
     dangling = parent_empty | (F.col(ck).isNotNull() & F.col(hit).isNull() & ~parent_has_null)
@@ -86,6 +137,8 @@ def with_member(
     keys: DataFrame,
     key: str,
     flag: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """``child`` plus boolean ``flag``: the value is among ``keys[key]`` (IN semantics,
     NULL never matches). Exactly the child's rows come out."""
@@ -93,5 +146,6 @@ def with_member(
     ck, pk, hit = f"_mk{n}", f"_mp{n}", f"_mh{n}"
     ccol = F.col(child_key) if isinstance(child_key, str) else child_key
     distinct = keys.select(F.col(key).alias(pk)).where(F.col(pk).isNotNull()).groupBy(pk).agg(F.lit(True).alias(hit))
-    joined = child.withColumn(ck, ccol).join(distinct, F.col(ck) == F.col(pk), "left")
+    hot = hot_keys(child if hot_source is None else hot_source, ccol, hot_rows)
+    joined = lookup(child.withColumn(ck, ccol), ck, distinct, pk, hot)
     return joined.withColumn(flag, F.coalesce(F.col(hit), F.lit(False))).drop(ck, pk, hit)

@@ -56,9 +56,10 @@ def _with_hit(t: DataFrame, hit: Column) -> DataFrame:
 def _dangles(t: DataFrame, edges: list[tuple[str | Column, DataFrame, str]]) -> tuple[DataFrame, Column]:
     """Add one NOT IN flag per edge; return the frame and the OR of the flags."""
     any_flag = F.lit(False)
+    base = t
     for i, (col, parent, key) in enumerate(edges):
         flag = f"_dg{i}"
-        t = with_dangling(t, col, parent, key, flag)
+        t = with_dangling(t, col, parent, key, flag, hot_source=base)
         any_flag = any_flag | F.col(flag)
     return t, any_flag
 

@@ -10,11 +10,11 @@ keys = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "", "A", "a "]))
 
 
 @settings(max_examples=25, deadline=None)
-@given(child=st.lists(keys, max_size=8), parent=st.lists(keys, max_size=6))
-def test_matches_sql_not_in(spark, child, parent):
+@given(child=st.lists(keys, max_size=8), parent=st.lists(keys, max_size=6), hot_rows=st.sampled_from([1, 2, 1_000_000]))
+def test_matches_sql_not_in(spark, child, parent, hot_rows):
     c = spark.createDataFrame([(i, k) for i, k in enumerate(child)], "i int, k string")
     p = spark.createDataFrame([(k,) for k in parent], "id string")
-    got = {r["i"]: r["d"] for r in with_dangling(c, "k", p, "id", "d").collect()}
+    got = {r["i"]: r["d"] for r in with_dangling(c, "k", p, "id", "d", hot_rows=hot_rows).collect()}
     con = duckdb.connect()
     con.execute("CREATE TABLE c (i INT, k VARCHAR)")
     con.execute("CREATE TABLE p (id VARCHAR)")
