@@ -30,6 +30,7 @@ from chatkeep.functions import jsonprops
 from chatkeep.functions.idlists import listed_ids
 from chatkeep.functions.timewin import ago, floor_second
 from chatkeep.operators import differs, truth, with_dangling, with_member
+from chatkeep.operators.dangling import hot_keys, lookup
 from chatkeep.plans.activity import user_last_activity
 from chatkeep.sources.snapshot import Snapshot
 
@@ -266,9 +267,10 @@ def _propagate_thread_deletion(t: DataFrame, s: Snapshot, site: Site) -> DataFra
 
 def _propagate_reply_deletion(t: DataFrame, s: Snapshot, site: Site) -> DataFrame:
     roots = s["posts"].where(tombstoned()).select(F.col("id").alias("_rid"), F.col("deleteat").alias("_rdel"))
-    joined = t.join(roots, t["rootid"] == roots["_rid"], "left")
+    # Every root post has rootid '', so '' is usually the hottest key.
+    joined = lookup(t.withColumn("_rk", F.col("rootid")), "_rk", roots, "_rid", hot_keys(t, F.col("rootid")))
     return joined.withColumns({"_hit": undeleted() & F.col("_rid").isNotNull(), "_new_deleteat": F.col("_rdel")}).drop(
-        "_rid", "_rdel"
+        "_rk", "_rid", "_rdel"
     )
 
 
@@ -342,7 +344,8 @@ def _clamp_members(t: DataFrame, s: Snapshot, site: Site) -> DataFrame:
         F.col("totalmsgcountroot").alias("_totr"),
         F.col("lastpostat").alias("_lp"),
     )
-    joined = t.join(ch, t["channelid"] == ch["_cid"], "left")
+    # The town square holds every user, so one channel id covers many rows.
+    joined = lookup(t.withColumn("_ck", F.col("channelid")), "_ck", ch, "_cid", hot_keys(t, F.col("channelid"))).drop("_ck")
 
     def cap(col: str, limit: str) -> Column:
         return F.when(F.col(col) > F.col(limit), F.col(limit)).otherwise(F.col(col))
@@ -372,7 +375,7 @@ def _refresh_public(t: DataFrame, s: Snapshot, site: Site) -> DataFrame:
 def _fix_promoted_guests(t: DataFrame, s: Snapshot, site: Site) -> DataFrame:
     roles = s["users"].select(F.col("id").alias("_uid"), F.col("roles").alias("_roles"))
     roles = roles.groupBy("_uid").agg(F.first("_roles").alias("_roles"))
-    joined = t.join(roles, t["userid"] == roles["_uid"], "left")
+    joined = lookup(t.withColumn("_uk", F.col("userid")), "_uk", roles, "_uid", hot_keys(t, F.col("userid"))).drop("_uk")
     hit = (F.col("schemeguest") == F.lit(True)) & F.col("_uid").isNotNull() & (F.col("_roles") != "system_guest")
     return joined.withColumns({"_hit": hit, "_new_schemeuser": F.lit(True), "_new_schemeguest": F.lit(False)}).drop(
         "_uid", "_roles"
