@@ -288,9 +288,12 @@ def _rebuild_thread_stats(t: DataFrame, s: Snapshot, site: Site) -> DataFrame:
     stats = thread_replies(s["posts"])
     joined = t.join(stats, t["postid"] == stats["_root"], "left")
     new_part = F.to_json(F.col("_part"))
-    stored = F.from_json(F.col("participants"), "array<string>")
+    # Compare parsed values: spacing does not matter, order and types do,
+    # and text that is not a JSON array always differs.
+    stored = jsonprops.parse(F.col("participants"))
+    is_array = F.schema_of_variant(stored).startswith("ARRAY")
     part_differs = F.col("participants").isNotNull() & (
-        stored.isNull() | (F.to_json(stored) != new_part) | ~F.col("participants").startswith("[")
+        stored.isNull() | ~F.coalesce(is_array, F.lit(False)) | (F.to_json(stored) != new_part)
     )
     count_differs = F.col("replycount").isNotNull() & (F.col("replycount") != F.col("_cnt"))
     hit = F.col("_root").isNotNull() & (count_differs | part_differs)

@@ -357,3 +357,23 @@ def test_report_lines_numbered_per_report(spark):
     assert by["top_reacted_posts"][0][1].startswith("``AUTODELETE-MONTH`` ")
     assert by["channel_activity"][-1][1].startswith("||**Totals**|")
     assert len(by["user_activity"]) == 4 + 5
+
+
+def test_thread_stats_compare_parsed_participants(spark):
+    s = snapshot(
+        spark,
+        threads=[
+            {"postid": "r1", "replycount": 2, "participants": ' [ "u1" ,"u2"] '},
+            {"postid": "r2", "replycount": 1, "participants": '["u2","u1"]'},
+            {"postid": "r3", "replycount": None, "participants": "not json"},
+            {"postid": "r4", "replycount": 1, "participants": None},
+            {"postid": "r5", "replycount": 1, "participants": '{"u1": 1}'},
+        ],
+        posts=[
+            post("a", rootid="r1", userid="u2"), post("b", rootid="r1", userid="u1"),
+            post("c", rootid="r2", userid="u1"), post("d", rootid="r2", userid="u2"),
+            post("e", rootid="r3"), post("f", rootid="r4"), post("g", rootid="r5"),
+        ],
+    )
+    out = {r["postid"]: (r["replycount"], r["participants"]) for r in effect("rebuild_thread_stats", s, SITE).collect()}
+    assert out == {"r2": (2, '["u1","u2"]'), "r3": (1, '["u1"]'), "r5": (1, '["u1"]')}
