@@ -149,3 +149,29 @@ def with_member(
     hot = hot_keys(child if hot_source is None else hot_source, ccol, hot_rows)
     joined = lookup(child.withColumn(ck, ccol), ck, distinct, pk, hot)
     return joined.withColumn(flag, F.coalesce(F.col(hit), F.lit(False))).drop(ck, pk, hit)
+
+
+def sweep_orphans(
+    child: DataFrame,
+    edges: list[tuple[str, DataFrame, str]],
+    guard: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``child`` into kept rows and rows with a dangling reference.
+
+    ``edges`` lists (child column, parent table, parent key); a row is
+    removed when any edge dangles (``NOT IN`` semantics) and ``guard``, if
+    given, is true.
+    """
+    flagged = child
+    hit = F.lit(False)
+    names = []
+    for i, (column, parent, key) in enumerate(edges):
+        name = f"_sw{next(_ids)}_{i}"
+        flagged = with_dangling(flagged, column, parent, key, name, hot_source=child)
+        hit = hit | F.col(name)
+        names.append(name)
+    if guard is not None:
+        hit = F.coalesce(guard, F.lit(False)) & hit
+    flagged = flagged.withColumn("_sw_hit", hit)
+    cols = child.columns
+    return flagged.where(~F.col("_sw_hit")).select(*cols), flagged.where(F.col("_sw_hit")).select(*cols)

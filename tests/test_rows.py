@@ -34,3 +34,19 @@ def test_update_from_keeps_unmatched(spark):
     assert {r["k"]: r["n"] for r in new.collect()} == {"a": 10, "b": 2, "c": 30}
     assert sorted(r["k"] for r in changed.collect()) == ["a", "c"]
     assert new.columns == df.columns
+
+
+def test_sweep_orphans_two_edges_and_guard(spark):
+    from chatkeep.operators import sweep_orphans
+
+    child = spark.createDataFrame(
+        [("p1", "c1", "u1"), ("p2", "gone", "u1"), ("p3", None, "gone"), ("p4", "c1", None), ("p5", "gone", "u1")],
+        "id string, channelid string, userid string",
+    )
+    channels = spark.createDataFrame([("c1",)], "id string")
+    users = spark.createDataFrame([("u1",)], "id string")
+    kept, removed = sweep_orphans(child, [("channelid", channels, "id"), ("userid", users, "id")])
+    assert sorted(r["id"] for r in removed.collect()) == ["p2", "p3", "p5"]
+    assert sorted(r["id"] for r in kept.collect()) == ["p1", "p4"]
+    kept, removed = sweep_orphans(child, [("channelid", channels, "id")], guard=F.col("id") != "p5")
+    assert sorted(r["id"] for r in removed.collect()) == ["p2"]
