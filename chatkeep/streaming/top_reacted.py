@@ -1,10 +1,11 @@
 """Most-reacted recent public posts kept current while reactions stream in.
 
-Reactions (any order, repeated rows counted) are joined to the static set
-of recent public posts, counted per post in the checkpointed state store,
-and every micro-batch publishes the top list as a new version. The top-k
-is taken from the complete per-post counts of that batch, so it always
-equals the batch report over everything received so far.
+Reactions (any order, repeated rows counted) are counted per post in the
+checkpointed state store, combined map-side so a post holding a large
+share of all reactions costs one row per partition. Each micro-batch then
+joins the complete per-post counts (unique per post) to the static set of
+recent public posts, takes the top k and publishes it as a new version, so
+the list always equals the batch report over everything received so far.
 """
 
 from __future__ import annotations
@@ -43,13 +44,11 @@ def start(
         # A folder holding several tables streams only the matching files.
         reader = reader.option("pathGlobFilter", file_glob)
     reactions = reader.parquet(reactions_path).select("postid")
+    counts = reactions.where(F.col("postid").isNotNull()).groupBy("postid").agg(F.count(F.lit(1)).alias("cnt"))
     targets = recent_public_posts(posts, channels, as_of)
-    counts = reactions.join(targets, "postid").groupBy("postid", "teamid", "channel").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        top = batch.orderBy(F.desc("cnt"), "postid").limit(k)
+        top = batch.join(targets, "postid").orderBy(F.desc("cnt"), "postid").limit(k)
         write_version(label_top_posts(top, teams, base_url), f"{output}/result", batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
