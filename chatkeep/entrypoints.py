@@ -435,14 +435,18 @@ def nightly_maintenance(spark: SparkSession, snapshot_dir: str, site: Site = SAM
     """Run all upkeep rules in order; per-table row statistics.
 
     With ``site.dry_run`` false the maintained tables are written to
-    ``site.extra['output_dir']``, which must differ from ``snapshot_dir``.
+    ``site.extra['output_dir']`` (which must differ from ``snapshot_dir``),
+    together with ``maintenance_audit.parquet`` and ``removed_rows.parquet``.
     """
-    run = _nightly(spark, snapshot_dir, site, preview_policy=False)
-    if not site.dry_run:
+    apply = not site.dry_run
+    run = _nightly(spark, snapshot_dir, site, preview_policy=apply)
+    if apply:
         out = site.extra.get("output_dir")
         if not out or out.rstrip("/") == snapshot_dir.rstrip("/"):
             raise ValueError("a real run needs an output_dir other than the input snapshot")
         run.write(out)
+        run.audit().write.mode("errorifexists").parquet(f"{out.rstrip('/')}/maintenance_audit.parquet")
+        run.removed_rows().write.mode("errorifexists").parquet(f"{out.rstrip('/')}/removed_rows.parquet")
     return run.statistics()
 
 
