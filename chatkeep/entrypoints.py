@@ -180,7 +180,7 @@ def badge_assignments(spark: SparkSession, snapshot_dir: str, site: Site = SAMPL
 
 
 def _referenced(s: Snapshot) -> DataFrame:
-    return files.referenced_paths(s["fileinfo"], s["teams"], s["users"], s["emoji"])
+    return files.referenced_union(s["fileinfo"], s["teams"], s["users"], s["emoji"])
 
 
 def attachment_paths(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
@@ -200,7 +200,8 @@ def emoji_paths(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE
 
 
 def referenced_paths(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
-    return _referenced(load(spark, snapshot_dir, "fileinfo", "teams", "users", "emoji"))
+    s = load(spark, snapshot_dir, "fileinfo", "teams", "users", "emoji")
+    return files.referenced_paths(s["fileinfo"], s["teams"], s["users"], s["emoji"])
 
 
 def orphan_files(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:

@@ -41,29 +41,51 @@ def emoji_paths(emoji: DataFrame) -> DataFrame:
     return emoji.select(F.explode(both).alias("path")).distinct()
 
 
-def referenced_paths(fileinfo: DataFrame, teams: DataFrame, users: DataFrame, emoji: DataFrame) -> DataFrame:
-    """Every path some table row refers to (set union)."""
+def referenced_union(fileinfo: DataFrame, teams: DataFrame, users: DataFrame, emoji: DataFrame) -> DataFrame:
+    """Every referenced path, possibly repeated: enough for anti joins and the
+    emptiness check, and saves the shuffle of a DISTINCT."""
+    fi = fileinfo.select(F.explode(F.array("path", "thumbnailpath", "previewpath")).alias("path"))
+    fi = fi.where(F.col("path") != "")
+    base = F.concat(F.lit("emoji/"), F.col("id"))
     parts = (
-        attachment_paths(fileinfo),
-        team_icon_paths(teams),
-        profile_image_paths(users),
-        emoji_paths(emoji),
+        fi,
+        teams.where(~F.col("lastteamiconupdate").eqNullSafe(0)).select(
+            F.concat(F.lit("teams/"), "id", F.lit("/teamIcon.png")).alias("path")
+        ),
+        users.select(F.concat(F.lit("users/"), "id", F.lit("/profile.png")).alias("path")),
+        emoji.select(F.explode(F.array(F.concat(base, F.lit("/image")), F.concat(base, F.lit("/image_deleted")))).alias("path")),
     )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("path").isNotNull()).distinct()
+    return out.where(F.col("path").isNotNull())
+
+
+def referenced_paths(fileinfo: DataFrame, teams: DataFrame, users: DataFrame, emoji: DataFrame) -> DataFrame:
+    """Every path some table row refers to (set union)."""
+    return referenced_union(fileinfo, teams, users, emoji).distinct()
 
 
 def normalized_inventory(storagefiles: DataFrame) -> DataFrame:
     return storagefiles.select(normalize(F.col("path")).alias("path"), "is_dir")
 
 
+# Rows of the listing looked at before counting all distinct paths.
+GUARD_SAMPLE_ROWS = 100_000
+
+
 def check_guard(files: DataFrame, referenced: DataFrame, min_files: int) -> None:
     """Fail when the listing holds fewer than ``min_files`` distinct file paths
     or when nothing is referenced: a near-empty listing usually means the
-    store is not mounted, and an empty reference set means the tables are."""
-    n = files.select("path").distinct().limit(min_files).count()
+    store is not mounted, and an empty reference set means the tables are.
+
+    The first ``GUARD_SAMPLE_ROWS`` rows usually settle the count; only a
+    listing whose prefix is nearly all repeats is counted in full.
+    """
+    paths = files.select("path")
+    n = paths.limit(max(GUARD_SAMPLE_ROWS, min_files)).distinct().count()
+    if n < min_files:
+        n = paths.distinct().limit(min_files).count()
     if n < min_files:
         raise InventoryGuardError(f"storage listing holds {n} files, fewer than {min_files}")
     if referenced.limit(1).count() == 0:

@@ -377,3 +377,15 @@ def test_thread_stats_compare_parsed_participants(spark):
     )
     out = {r["postid"]: (r["replycount"], r["participants"]) for r in effect("rebuild_thread_stats", s, SITE).collect()}
     assert out == {"r2": (2, '["u1","u2"]'), "r3": (1, '["u1"]'), "r5": (1, '["u1"]')}
+
+
+def test_guard_counts_distinct_paths_and_needs_references(spark):
+    referenced = spark.createDataFrame([("keep/x",)], "path string")
+    repeated = table(spark, "storagefiles", [{"path": "a", "is_dir": False}] * 5 + [{"path": "./a", "is_dir": False}, {"path": "b", "is_dir": False}])
+    with pytest.raises(files.InventoryGuardError):
+        files.orphan_files(repeated, referenced).collect()
+    enough = table(spark, "storagefiles", [{"path": p, "is_dir": False} for p in ("a", "b", "c")])
+    assert ids(files.orphan_files(enough, referenced), "path") == ["a", "b", "c"]
+    nothing = spark.createDataFrame([], "path string")
+    with pytest.raises(files.InventoryGuardError):
+        files.orphan_files(enough, nothing).collect()
