@@ -176,6 +176,12 @@ def badge_assignments(spark: SparkSession, snapshot_dir: str, site: Site = SAMPL
     return badges.badge_assignments(m, _club(m, site), s["channelmembers"], site)
 
 
+def badge_members(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    s = load(spark, snapshot_dir, "posts", "users", "channelmembers")
+    m = badges.author_measures(s["posts"], s["users"], site.as_of)
+    return badges.badge_members(m, _club(m, site), s["channelmembers"], site).where(F.col("userid").isNotNull()).distinct()
+
+
 # -------------------------------------------------------------------- files
 
 
@@ -397,6 +403,7 @@ JOB_DOCS: dict[str, str] = {
     "club_membership_actions": "Membership changes for the club team and channel, as (userid, action) rows.",
     "membership_badges": "Badges for members of one channel who are not in a second channel or listed as exceptions.",
     "badge_assignments": "The complete ordered badge list (position, slot, badge, user_ids).",
+    "badge_members": "The badge list in long form: one (slot, userid) row per holder, for servers too large for id lists.",
     "attachment_paths": "Storage paths of attachments, thumbnails and previews recorded in fileinfo.",
     "team_icon_paths": "Storage paths of the team icons teams claim to have.",
     "profile_image_paths": "Storage paths of every account's profile image.",

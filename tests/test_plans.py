@@ -19,7 +19,7 @@ LAZY_JOBS = [
     "channel_window_counts", "approx_channel_window_counts", "channel_activity", "channel_activity_totals",
     "top_reacted_posts", "daily_stats_reports", "weekly_stats_reports", "author_totals", "author_totals_prior",
     "weekly_top_by_posts", "weekly_top_by_chars", "club_ranking", "leaderboard", "post_count_tiers",
-    "club_membership_actions", "membership_badges", "badge_assignments", "attachment_paths", "team_icon_paths",
+    "club_membership_actions", "membership_badges", "badge_assignments", "badge_members", "attachment_paths", "team_icon_paths",
     "profile_image_paths", "emoji_paths", "referenced_paths", "orphan_files", "empty_directories",
     "file_reconciliation", "purge_unverified_users", "reassign_idle_guest_posts", "purge_idle_guests",
     "reassign_dormant_user_posts", "purge_dormant_users", "reassign_channel_creators", "purge_lonely_channels",

@@ -389,3 +389,13 @@ def test_guard_counts_distinct_paths_and_needs_references(spark):
     nothing = spark.createDataFrame([], "path string")
     with pytest.raises(files.InventoryGuardError):
         files.orphan_files(enough, nothing).collect()
+
+
+def test_badge_members_equal_badge_lists(spark):
+    from .conftest import data_dir
+    from chatkeep import entrypoints
+
+    folder = data_dir("sf0.01")
+    long_form = {(r["slot"], r["userid"]) for r in entrypoints.badge_members(spark, folder).collect()}
+    lists = {(r["slot"], u) for r in entrypoints.badge_assignments(spark, folder).collect() for u in r["user_ids"]}
+    assert long_form == lists
