@@ -37,6 +37,7 @@ def _site(args: argparse.Namespace) -> Site:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and return the exit status."""
     p = argparse.ArgumentParser(prog="chatkeep", description=__doc__.splitlines()[0])
     p.add_argument("job")
     p.add_argument("snapshot_dir")

@@ -33,6 +33,7 @@ def to_ms(value: int | str | datetime) -> int:
 
 
 def from_ms(ms: int) -> datetime:
+    """UTC datetime of epoch milliseconds."""
     return datetime.fromtimestamp(ms / 1000, tz=timezone.utc)
 
 

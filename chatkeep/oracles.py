@@ -31,6 +31,7 @@ ORACLE_FILES: dict[str, str] = _discover()
 
 
 def parameters(site: Site) -> dict[str, object]:
+    """Values substituted into the SQL: window starts and site settings."""
     a = site.as_of
     return {
         "as_of": a,
@@ -73,9 +74,11 @@ def _rule_parameters(site: Site) -> dict[str, object]:
 
 
 def oracle_sql(name: str, site: Site = SAMPLE_SITE) -> str:
+    """The expected-result SQL of job ``name`` for ``site``."""
     text = resources.files("chatkeep").joinpath(ORACLE_FILES[name]).read_text()
     return Template(text).safe_substitute(parameters(site))
 
 
 def oracle_queries(site: Site = SAMPLE_SITE) -> dict[str, str]:
+    """Every job with expected-result SQL, by name."""
     return {name: oracle_sql(name, site) for name in ORACLE_FILES}

@@ -67,6 +67,7 @@ def referenced_paths(fileinfo: DataFrame, teams: DataFrame, users: DataFrame, em
 
 
 def normalized_inventory(storagefiles: DataFrame) -> DataFrame:
+    """Inventory rows with normalized paths (path, is_dir)."""
     return storagefiles.select(normalize(F.col("path")).alias("path"), "is_dir")
 
 

@@ -74,6 +74,7 @@ class SentinelLostError(RuntimeError):
 
 
 def updatable(table: str) -> list[str]:
+    """Columns of ``table`` that some rule assigns."""
     cols: list[str] = []
     for r in RULES:
         if r.table == table and r.action == U:
@@ -102,6 +103,7 @@ def tag(df: DataFrame, table: str) -> DataFrame:
 
 
 def data_columns(df: DataFrame) -> list[str]:
+    """Columns of ``df`` without the audit tags."""
     return [c for c in df.columns if c not in TAGS]
 
 
@@ -188,6 +190,7 @@ def apply_rule(tagged: Tagged, rule: Rule, site: Site, aside: dict | None = None
 
 
 def enabled(rule: Rule, site: Site) -> bool:
+    """Whether the site's flags let ``rule`` run (policy rules are always evaluated)."""
     return rule.flag is None or rule.flag == "enforce_policy" or bool(getattr(site, rule.flag))
 
 

@@ -82,6 +82,7 @@ def delete_if_dangling(*edges: tuple[str, str, str], guard: Callable[[], Column]
 
 
 def delete_if(pred: Callable[[Site], Column]) -> Mark:
+    """Mark rows where ``pred(site)`` holds."""
     def mark(t: DataFrame, s: Snapshot, site: Site) -> DataFrame:
         return _with_hit(t, pred(site))
 
@@ -89,10 +90,12 @@ def delete_if(pred: Callable[[Site], Column]) -> Mark:
 
 
 def tombstoned() -> Column:
+    """deleteat is set (NULL is not tombstoned)."""
     return F.col("deleteat") != 0
 
 
 def undeleted() -> Column:
+    """deleteat is 0 or NULL."""
     return (F.col("deleteat") == 0) | F.col("deleteat").isNull()
 
 
@@ -114,6 +117,7 @@ def _idle_cutoff(site: Site, guests_only: bool) -> int:
 
 
 def reassign_posts_of_idle(guests_only: bool) -> Mark:
+    """Give the archive account the posts of idle guests (or of dormant accounts)."""
     def mark(t: DataFrame, s: Snapshot, site: Site) -> DataFrame:
         idle = _idle_users(s, _idle_cutoff(site, guests_only), guests_only)
         flagged = with_member(t, "userid", idle, "id", "_idle")
@@ -123,6 +127,7 @@ def reassign_posts_of_idle(guests_only: bool) -> Mark:
 
 
 def purge_idle(guests_only: bool) -> Mark:
+    """Mark idle guests (or dormant accounts) for deletion."""
     def mark(t: DataFrame, s: Snapshot, site: Site) -> DataFrame:
         idle = _idle_users(s, _idle_cutoff(site, guests_only), guests_only, users=t)
         flagged = with_member(t, "id", idle, "id", "_idle")

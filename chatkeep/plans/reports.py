@@ -26,18 +26,21 @@ WEEKLY_MARKER = marker("AUTODELETE-MONTH")
 ERROR_MARKER = marker("AUTODELETE-DAY")
 
 def activity_matrix(snap: Snapshot, site: Site) -> DataFrame:
+    """The user activity matrix at the site's as_of and cutoff."""
     return activity.user_activity_matrix(
         snap["users"], snap["userstatus"], snap["sessions"], snap["posts"], snap["channels"], site.as_of, site.cutoff
     )
 
 
 def channel_report(snap: Snapshot, site: Site) -> tuple[DataFrame, DataFrame]:
+    """The channel activity rows and their totals line."""
     counts = channels.channel_window_counts(snap["posts"], snap["channels"], snap["teams"], site.as_of, site.cutoff)
     rows = channels.channel_activity(counts, site.team_suffix, site.min_posts)
     return rows, channels.channel_activity_totals(rows)
 
 
 def top_posts(snap: Snapshot, site: Site) -> DataFrame:
+    """The most-reacted recent public posts."""
     return channels.top_reacted_posts(
         snap["reactions"], snap["posts"], snap["channels"], snap["teams"], site.as_of, site.base_url, site.top_k
     )
@@ -51,6 +54,7 @@ def _long(df: DataFrame, report: str, label: Column, measures: list[str]) -> Dat
 
 
 def user_activity_rows(snap: Snapshot, site: Site) -> DataFrame:
+    """The activity matrix in long form."""
     m = activity_matrix(snap, site).select(
         "metric", *[F.col(f"cnt_{w}").alias(w) for w in activity.WINDOWS]
     )
@@ -58,6 +62,7 @@ def user_activity_rows(snap: Snapshot, site: Site) -> DataFrame:
 
 
 def channel_activity_rows(snap: Snapshot, site: Site) -> DataFrame:
+    """The channel activity report and its totals in long form."""
     rows, totals = channel_report(snap, site)
     label = F.concat(F.col("team"), F.lit("|"), F.col("channel"))
     per_channel = _long(rows, "channel_activity", label, channels.COUNT_COLUMNS)
@@ -67,6 +72,7 @@ def channel_activity_rows(snap: Snapshot, site: Site) -> DataFrame:
 
 
 def top_reacted_rows(snap: Snapshot, site: Site) -> DataFrame:
+    """The most-reacted posts in long form (label = link)."""
     return _long(top_posts(snap, site), "top_reacted_posts", F.col("url"), ["cnt"])
 
 
@@ -103,6 +109,7 @@ def _header(spark, lines: list[str]) -> DataFrame:
 
 
 def user_activity_lines(snap: Snapshot, site: Site) -> DataFrame:
+    """The activity matrix as Markdown lines."""
     day = from_ms(site.cutoff).date().isoformat()
     head = _header(
         snap.spark,
@@ -124,6 +131,7 @@ def user_activity_lines(snap: Snapshot, site: Site) -> DataFrame:
 
 
 def channel_activity_lines(snap: Snapshot, site: Site) -> DataFrame:
+    """The channel activity report as Markdown lines with a totals line."""
     day = from_ms(site.cutoff).date().isoformat()
     head = _header(
         snap.spark,
@@ -151,6 +159,7 @@ def channel_activity_lines(snap: Snapshot, site: Site) -> DataFrame:
 
 
 def top_reacted_lines(snap: Snapshot, site: Site) -> DataFrame:
+    """The most-reacted posts as Markdown lines with links."""
     head = _header(
         snap.spark,
         [

@@ -113,4 +113,5 @@ def schema_of(table: str) -> StructType:
 
 
 def columns_of(table: str) -> list[str]:
+    """Column names of ``table`` in schema order."""
     return schema_of(table).fieldNames()

@@ -50,6 +50,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def table_path(root: str, table: str) -> str:
+    """Location of ``table`` in a snapshot folder."""
     return f"{root.rstrip('/')}/{table}.parquet"
 
 

@@ -26,6 +26,7 @@ RESULT_SCHEMA = "channelid string, team string, channel string, " + ", ".join(f"
 
 
 def per_author_counts(posts: DataFrame, as_of: int, cutoff: int) -> DataFrame:
+    """Live posts per (channel, author) in each window."""
     starts = window_starts(as_of, cutoff)
     earliest = min(starts[w] for w in CHANNEL_WINDOWS)
     considered = posts.where((F.col("deleteat") == 0) & (F.col("createat") > F.lit(earliest)))

@@ -37,6 +37,7 @@ def start(
     available_now: bool = True,
     file_glob: str | None = None,
 ) -> StreamingQuery:
+    """Start the stream; the top list is published to ``<output>/result``."""
     reader = spark.readStream.schema(schema_of("reactions"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -57,4 +58,5 @@ def start(
 
 
 def current(spark: SparkSession, output: str) -> DataFrame:
+    """The latest published top list."""
     return read_latest(spark, f"{output}/result", RESULT_SCHEMA).orderBy(F.desc("cnt"), "postid")

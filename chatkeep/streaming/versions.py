@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``df`` as the version of ``batch_id`` and record it in the log."""
     path = f"{root.rstrip('/')}/v{batch_id:09d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     entry = (batch_id, time.time_ns(), path)
@@ -28,6 +29,7 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def latest_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest recorded version, or None before the first batch."""
     try:
         log = spark.read.schema("batch long, written long, path string").json(f"{root.rstrip('/')}/_versions")
     except AnalysisException:
