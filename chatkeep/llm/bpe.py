@@ -22,7 +22,7 @@ _OPEN = regex.compile(r"[^\S\n ]|\s\s")
 _NONE = np.iinfo(np.int64).max
 
 #: Chunks of text whose ids a worker remembers, and bytes of text encoded at a time.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 BATCH_BYTES = 8 << 20
 
 
@@ -34,7 +34,7 @@ def _byte_letters() -> list[str]:
 
 
 class BytePairCoder:
-    """Encoder and decoder for one vocabulary file of the tokenizers library (byte-level BPE)."""
+    """Encoder and decoder for one vocabulary file of the tokenizers library (BPE over bytes)."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -48,6 +48,8 @@ class BytePairCoder:
         order = np.argsort(left << 32 | right)
         self._pairs, self._ranks, self._merged = (left << 32 | right)[order], order.astype(np.int64), merged
         self._byte_ids = np.array([vocab[x] for x in letters], dtype=np.int64)
+        suffix = spec["model"].get("end_of_word_suffix") or ""  # marks the last letter of a word
+        self._last_ids = np.array([vocab[x + suffix] for x in letters], dtype=np.int64)
         byte_of = {x: b for b, x in enumerate(letters)}
         tokens = {i: bytes(byte_of[x] for x in token) for token, i in vocab.items() if token not in self.special}
         tokens |= {i: token.encode() for token, i in self.special.items()}
@@ -88,16 +90,18 @@ class BytePairCoder:
     def _learn(self, chunks: list[str]) -> None:
         words = [[c] if c in self.special else _SPLIT.findall(c) for c in chunks]
         distinct = list({w for x in words for w in x if w not in self.special})
-        ids, ends = self._merge([w.encode("utf-8", "surrogatepass") for w in distinct])
+        ids, ends = self.merge([w.encode("utf-8", "surrogatepass") for w in distinct])
         blob, ends = ids.astype(np.int32).tobytes(), (4 * ends).tolist()
         of = {w: blob[a:b] for w, a, b in zip(distinct, [0, *ends], ends)}
         of |= {t: np.int32(i).tobytes() for t, i in self.special.items()}
         self._known.update((c, b"".join([of[w] for w in x])) for c, x in zip(chunks, words))
 
-    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in one array, and where each word ends in it."""
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words (none of them empty) in one array, and where each word ends in it."""
         lengths = np.array([len(w) for w in words], dtype=np.int64)
         symbols = self._byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        last = np.cumsum(lengths) - 1
+        symbols[last] = self._last_ids[np.array([w[-1] for w in words], dtype=np.int64)]
         word = np.repeat(np.arange(len(words)), lengths)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols) > 1:
@@ -131,7 +135,8 @@ def coder(path: str) -> BytePairCoder:
     return BytePairCoder(path)
 
 
-def _runs(texts: list[str | None]) -> Iterator[slice]:
+def text_runs(texts: list[str | None]) -> Iterator[slice]:
+    """Cut a list of texts into runs of about BATCH_BYTES."""
     start, held = 0, 0
     for k, text in enumerate(texts):
         held += len(text or "")
@@ -151,7 +156,7 @@ def encode(df: DataFrame, path: str, text: str = "text", ids: str = "ids") -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch[text].to_pylist()
-            for part in _runs(texts):
+            for part in text_runs(texts):
                 found = coder(path).encode(texts[part])
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, np.concatenate(found))

@@ -122,7 +122,7 @@ class LanguageModel:
         return found, score
 
 
-def fit_languages(docs: DataFrame, sample: int = 1600, seed: int = 5) -> LanguageModel:
+def fit_languages(docs: DataFrame, sample: int = 1000, seed: int = 5) -> LanguageModel:
     """Learn the languages of ``docs`` (doc_id, text, lang) from about ``sample`` of its texts.
 
     The sample has about as many texts of each language, chosen by a hash of
@@ -135,11 +135,11 @@ def fit_languages(docs: DataFrame, sample: int = 1600, seed: int = 5) -> Languag
         return LanguageModel(np.zeros((BUCKETS, 0)), np.zeros(0), None, [])
     place = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 30))
     chosen = reduce(lambda a, b: a | b, ((F.col("lang") == lang) & (place < int((1 << 30) * min(1.0, sample / len(counts) / n))) for lang, n in counts.items()))
-    rows = docs.where(chosen & F.col("text").rlike(r"\p{L}")).mapInArrow(_features, "doc_id long, lang string, grams array<int>, shares array<float>")
+    rows = docs.where(chosen & F.col("text").rlike(r"\p{L}")).mapInArrow(_features, "doc_id long, lang string, grams binary, shares binary")
     rows = rows.orderBy("doc_id").collect()
     x = np.zeros((len(rows), BUCKETS), dtype=np.float32)
     for k, row in enumerate(rows):
-        x[k, row["grams"]] = row["shares"]
+        x[k, np.frombuffer(row["grams"], np.int32)] = np.frombuffer(row["shares"], np.float32)
     langs = np.array([r["lang"] for r in rows], dtype=object)
     families = np.array([FAMILY_OF.get(lang, lang) for lang in langs], dtype=object)
     scale = 1 / float(np.mean(np.linalg.norm(x, axis=1))) if len(rows) else 1.0
@@ -189,5 +189,5 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, data, offsets in utf8_batches(batch["text"]):
             grams, bounds = _trigrams(data, offsets)
             found = [np.unique(grams[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:])]
-            columns = [pa.array([g.astype(np.int32) for g, _ in found], pa.list_(pa.int32())), pa.array([(n / max(1, n.sum())).astype(np.float32) for _, n in found], pa.list_(pa.float32()))]
+            columns = [pa.array([g.astype(np.int32).tobytes() for g, _ in found], pa.binary()), pa.array([(n / max(1, n.sum())).astype(np.float32).tobytes() for _, n in found], pa.binary())]
             yield pa.RecordBatch.from_arrays([*(batch[c].slice(start, len(found)) for c in ("doc_id", "lang")), *columns], ["doc_id", "lang", "grams", "shares"])

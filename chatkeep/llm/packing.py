@@ -10,7 +10,7 @@ length and gives each its place in the plan.
 
 from __future__ import annotations
 
-import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,10 +22,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatkeep.llm.bpe import BytePairCoder, text_runs
 from chatkeep.llm.tables import materialize, number_rows
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
+
+_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Control characters that Python's split(), but not Unicode, takes for white space.
+_CONTROL = regex.compile("[\x1c-\x1f]")
+_SPACE = regex.compile(r"\s+")
 
 
 def token_pieces(docs: DataFrame, path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -42,8 +48,9 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = 2048, end_id: int =
         end, step = np.uint32(end_id).tobytes(), 4 * capacity
         for batch in batches:
             rows, pieces, lengths, sums = [], [], [], []
-            for row, text in enumerate(batch["text"]):
-                ids = word_ids(path).encode(text.as_py() or "") + end
+            texts = batch["text"].to_pylist()
+            coded = (ids + end for run in text_runs(texts) for ids in word_ids(path).encode(texts[run]))
+            for row, ids in enumerate(coded):
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     rows.append(row)
@@ -58,34 +65,48 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = 2048, end_id: int =
 
 
 class WordIds:
-    """Ids by the tokenizers library, remembered for each run of non-space characters.
+    """Ids in a vocabulary of lower-case words, remembered for each run of non-space characters.
 
-    For vocabularies whose tokens never reach across white space.
+    For BPE vocabulary files of the tokenizers library whose text is composed
+    (NFC), lower-cased and split by _SPLIT, with white space dropped.
     """
 
-    #: Control characters that Python, but not Unicode, takes for white space.
-    _odd = regex.compile("[\x1c-\x1f]")
-
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._coder = BytePairCoder(path)
+        self._special = regex.compile("(" + "|".join(map(regex.escape, self._coder.special)) + ")") if self._coder.special else None
         self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = [text] if self._odd.search(text) else text.split()
-        try:
-            return b"".join(map(self._known.__getitem__, words))
-        except KeyError:
-            new = list({w for w in words if w not in self._known})
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit little-endian numbers; none for NULL."""
+        words = [_SPACE.split(t) if _CONTROL.search(t) else t.split() for t in (t or "" for t in texts)]
+        new = {w for x in words for w in x if w not in self._known}
         if len(self._known) + len(new) > REMEMBERED:
-            self._known, new = {}, list(set(words))
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, dtype=np.uint32).tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self._known.__getitem__, words))
+            self._known, new = {}, {w for x in words for w in x}
+        self._learn(list(new))
+        known = self._known.__getitem__
+        return [b"".join(map(known, x)) for x in words]
+
+    def _parts(self, word: str) -> list[str]:
+        if self._special and "<" in word:
+            pieces = self._special.split(word)
+            return [p for k, piece in enumerate(pieces) for p in ([piece] if k % 2 else _SPLIT.findall(_lower(piece)))]
+        return _SPLIT.findall(_lower(word))
+
+    def _learn(self, words: list[str]) -> None:
+        parts = [self._parts(w) for w in words]
+        distinct = list({p for x in parts for p in x} - self._coder.special.keys())
+        of = {token: np.uint32(i).tobytes() for token, i in self._coder.special.items()}
+        if distinct:
+            ids, ends = self._coder.merge([p.encode() for p in distinct])
+            blob, ends = ids.astype(np.uint32).tobytes(), (4 * ends).tolist()
+            of |= {p: blob[a:b] for p, a, b in zip(distinct, [0, *ends], ends)}
+        self._known.update((w, b"".join([of[p] for p in x])) for w, x in zip(words, parts))
+
+
+def _lower(word: str) -> str:
+    if word.isascii():
+        return word.lower()
+    return unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3").lower()  # sigma has one form wherever it stands
 
 
 @lru_cache(maxsize=4)

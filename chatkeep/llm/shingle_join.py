@@ -4,7 +4,8 @@ The similarity of two documents is the Jaccard index of their shingle sets:
 a product of two rows of the document-by-shingle incidence matrix. Only
 blocks of that product that can hold a link are computed:
 
-1. Documents with equal sets are one row; its id is their smallest doc_id.
+1. Documents with equal sets count as one, the one with their smallest doc_id.
+   Others are left out of the search already in the batch where they are read.
 2. The shingles are cut into so many column blocks that two rows as similar
    as asked for must be equal in at least one of them, because they differ in
    fewer shingles than there are blocks. Rows that share an equal block are
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatkeep.llm.components import connected_components, spanning_links
-from chatkeep.llm.tables import materialize
+from chatkeep.llm.tables import materialize, small_side
 from chatkeep.llm.wordhash import mix, shingle_sets, utf8_batches
 
 #: Shingles in a block of rows of the product, and columns taken at a time.
@@ -46,7 +47,7 @@ def shingle_components(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
     rows = materialize(docs.mapInArrow(_summaries(size, percent), "doc_id long, n_shingles long, sum long, parity long, keys array<long>"), "shingles")
     kind = ["n_shingles", "sum", "parity"]
     firsts = materialize(rows.where("n_shingles > 0").groupBy(*kind).agg(F.min("doc_id").alias("first")).where("first is not null"), "sets")
-    clusters = materialize(_clusters(rows.join(firsts.select("first"), F.col("doc_id") == F.col("first"), "left_semi")), "clusters")
+    clusters = materialize(_clusters(rows), "clusters")
     links = _product(docs, clusters, size, percent)
     found = connected_components(links)
     firsts = firsts.join(found, F.col("first") == F.col("node"), "left").select(*kind, F.coalesce("component", "first").alias("_component"))
@@ -66,7 +67,7 @@ def _product(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> D
     """Links (a, b) that join each component of every cluster."""
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = clusters.select("doc_id", "cluster").join(blocks, "cluster")
-    rows = docs.join(members, "doc_id").mapInArrow(_sets(size), "doc_id long, cluster long, blocks int, shingles binary")
+    rows = docs.join(small_side(materialize(members, "members")), "doc_id").mapInArrow(_sets(size), "doc_id long, cluster long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("doc_id", "cluster", "shingles", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
@@ -155,17 +156,27 @@ def _keys_at(shingles: np.ndarray, level: int, percent: int, tries: int = 3) ->
 def _summaries(size: int, percent: int):
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, data, offsets in utf8_batches(batch["text"]):
-                counts, sums, parities, keys = [], [], [], []
+            counts, sums, parities, keys = [], [], [], []
+            ids, row_of = batch["doc_id"].to_pylist(), {}
+            for _, data, offsets in utf8_batches(batch["text"]):
                 for x in shingle_sets(data, offsets, size):
                     marks = mix(x ^ np.uint64(0x5555555555555555))
                     counts.append(len(x))
                     sums.append(marks.sum(dtype=np.uint64))
                     parities.append(np.bitwise_xor.reduce(marks * marks, dtype=np.uint64))
-                    keys.append(block_keys(x, percent) if len(x) else x)
+                    keys.append(x[:0])
+                    row, kind = len(keys) - 1, (counts[-1], sums[-1], parities[-1])
+                    if not len(x) or ids[row] is None:
+                        continue
+                    if kind not in row_of:
+                        row_of[kind], keys[row] = row, block_keys(x, percent)
+                    elif ids[row] < ids[row_of[kind]]:  # equal sets have equal keys
+                        keys[row], keys[row_of[kind]] = keys[row_of[kind]], x[:0]
+                        row_of[kind] = row
+            if keys:
                 signed = [pa.array(np.array(x, dtype=np.uint64).view(np.int64)) for x in (sums, parities)]
                 lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum([len(x) for x in keys]))).astype(np.int32), np.concatenate(keys).view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, len(counts)), pa.array(counts, pa.int64()), *signed, lists], ["doc_id", "n_shingles", "sum", "parity", "keys"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), *signed, lists], ["doc_id", "n_shingles", "sum", "parity", "keys"])
 
     return summarize
 

@@ -19,6 +19,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df``, a stored table of a few numbers a row, marked for broadcast if it has at most ``rows`` rows.
+
+    Joined to texts, it then spares them the shuffle; a larger one is joined
+    by shuffling both sides.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def spread(column: Column | str, buckets: int) -> Column:
     """A stable bucket, 0 to ``buckets`` - 1, for each value."""
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")

@@ -14,7 +14,7 @@ from chatkeep.llm.packing import pack_pieces, token_pieces
 from chatkeep.llm.queries import vocabulary
 from chatkeep.llm.repeated_spans import remove_repeated_spans
 from chatkeep.llm.shingle_join import shingle_components
-from chatkeep.llm.tables import materialize
+from chatkeep.llm.tables import materialize, small_side
 
 #: Below this score the machines contradict each other: the text is in no language they know.
 LEAST_SCORE = 0.35
@@ -30,7 +30,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep one document of each group that shares four fifths of its five-word shingles."""
     groups = shingle_components(docs, size=5, percent=80)
     copies = materialize(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return docs.join(small_side(copies), F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
