@@ -32,6 +32,11 @@ from chatkeep.llm.wordhash import mix, shingle_sets, utf8_batches
 #: Shingles in a block of rows of the product, and columns taken at a time.
 BLOCK_SHINGLES = 1 << 18
 BLOCK_COLUMNS = 2048
+#: For rows of many shingles, some of the blocks are enough. A hash deals the
+#: shingles out, so with ``ratio`` differing shingles to a block, each block is
+#: equal with a chance of exp(-ratio), and none of so many with one below 1e-12.
+#: Larger blocks tie fewer unlike rows together. As (ratio, blocks looked at):
+SAMPLED_BLOCKS = ((2.0, 192), (1.5, 112), (1.0, 64))
 
 
 def shingle_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -126,7 +131,8 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     Sizes fall into levels such that linked rows are at most one level apart,
     so a row has keys for its own level and the next. The number of blocks at
-    a level exceeds the shingles in which two linked rows of that size differ.
+    a level exceeds the shingles in which two linked rows of that size differ;
+    of very many blocks, SAMPLED_BLOCKS says how many are looked at.
     """
     level = _level(len(shingles), percent)
     return np.concatenate([_keys_at(shingles, k, percent) for k in (level, level + 1)])
@@ -138,6 +144,9 @@ def _keys_at(shingles: np.ndarray, level: int, percent: int, tries: int = 3) ->
     differ = 2 * largest * (100 - percent) // (100 + percent)
     spare = int(1.5 * (differ + 1) * math.exp(-(share**2) * (1 + share) / (2 - 2 * share)))
     blocks = differ + 1 + spare
+    for ratio, keys in SAMPLED_BLOCKS:
+        if differ >= ratio * keys:
+            return _sampled_keys(shingles, int(differ / ratio), keys, level)
     limits = (np.arange(1, blocks, dtype=np.float64) * (2.0**64 / blocks)).astype(np.uint64)
     cuts = np.concatenate(([0], np.searchsorted(shingles, limits), [len(shingles)]))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(7)))))
@@ -153,6 +162,15 @@ def _keys_at(shingles: np.ndarray, level: int, percent: int, tries: int = 3) ->
     return np.concatenate((keys[filled], _keys_at(np.sort(mix(shingles)), level, percent, tries - 1)))
 
 
+def _sampled_keys(shingles: np.ndarray, blocks: int, keys: int, level: int) -> np.ndarray:
+    """Keys of the first ``keys`` of ``blocks`` column blocks, for rows of many shingles."""
+    limits = (np.arange(keys + 1, dtype=np.float64) * (2.0**64 / (blocks + 1))).astype(np.uint64)
+    cuts = np.searchsorted(shingles, limits)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles[: cuts[-1]] + np.uint64(7)))))
+    place = np.arange(keys, dtype=np.uint64) + np.uint64(level << 32 | 1 << 62)
+    return mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(place))[np.diff(cuts) > 0]
+
+
 def _summaries(size: int, percent: int):
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
