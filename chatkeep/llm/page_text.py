@@ -5,7 +5,8 @@ matching. Text that stands at the same place in all of them is the site's
 template; places whose text varies are slots. Of the slots, those inside
 menus, footers, adverts, forms, comments and the like hold no article text,
 which their elements and class names tell. What remains, in page order, is the
-main text.
+main text. Where a page marks its article, that is taken, and a line that all
+of a site's articles share stays in it.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def article(root: Node, template: set[int]) -> list[str]:
     def walk(node: Node, inside: bool) -> None:
         for child in node.children:
             if child.tag == "#text":
-                if id(child) not in template:
+                if inside or id(child) not in template:
                     blocks.append(child.text)
             elif child.tag in SIDE_TAGS or child.marks and SIDE_MARKS.search(child.marks) or child.tag == "header" and not inside:
                 continue

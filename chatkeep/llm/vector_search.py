@@ -98,7 +98,7 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, trees: int = 4
     vectors = vectors.where(F.col("size") == size)
     copies = Window.partitionBy("vector").orderBy("vec_id")  # of equal vectors, no query can return more than these
     rows = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    sample = rows.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
+    sample = rows.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas().sort_values("vec_id")
     known_ids, known = sample["vec_id"].to_numpy(), matrix(sample["vector"])
     forest = Forest.grow(_lifted(known, longest), trees, seed)
 
@@ -125,6 +125,17 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, trees: int = 4
                 raw = np.array([v.tobytes() for v in values], dtype=object)
                 yield pd.DataFrame({"tree": tree, "leaf": leaf, "query_id": ids[at], "query": raw[at], "floor": floor[at]})
 
+    def rank_known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The nearest among the rows that the trees were grown on; no worse one needs to leave a leaf."""
+        for batch in batches:
+            if len(batch) and len(known):
+                values, ids = matrix(batch["vector"]), batch["vec_id"].to_numpy()
+                scores = np.where(known_ids[None, :] == ids[:, None], -np.inf, values @ known.T)
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                q, v = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
+                q, v = q[scores[q, v] > -np.inf], v[scores[q, v] > -np.inf]
+                yield pd.DataFrame({"query_id": ids[q], "vec_id": known_ids[v], "score": (values[q] * known[v]).sum(axis=1)})
+
     def rank(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(found) or not len(asked):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -137,13 +148,15 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, trees: int = 4
         q, v = np.nonzero(scores >= np.maximum(least - slack, -np.finfo(float).max)[:, None])
         return pd.DataFrame({"query_id": asked["query_id"].to_numpy()[q], "vec_id": ids[v], "score": (queries[q] * values[v]).sum(axis=1)})
 
+    queries = vectors.where(is_query).select("vec_id", "vector")
     spots = rows.select("vec_id", "vector").mapInPandas(place, "tree int, leaf int, vec_id long, vector binary")
     spots = spots.withColumn("i", F.pmod(F.xxhash64("vec_id"), F.lit(row_blocks))).withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    asked = vectors.where(is_query).select("vec_id", "vector").mapInPandas(route, "tree int, leaf int, query_id long, query binary, floor double")
+    asked = queries.mapInPandas(route, "tree int, leaf int, query_id long, query binary, floor double")
     asked = asked.withColumn("j", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks))).withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))))
     keys = ["tree", "leaf", "i", "j"]
     spots, asked = (x.withColumns({c: F.col(c).cast("int") for c in keys}) for x in (spots, asked))
     ranked = spots.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(rank, "query_id long, vec_id long, score double")
+    ranked = ranked.union(queries.mapInPandas(rank_known, "query_id long, vec_id long, score double"))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = ranked.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
