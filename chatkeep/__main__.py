@@ -15,13 +15,13 @@ import argparse
 import sys
 
 from chatkeep import entrypoints
-from chatkeep.config import SAMPLE_SITE, Site
+from chatkeep.config import SAMPLE_SITE, Site, read_site
 from chatkeep.functions.timewin import to_ms
 from chatkeep.session import build_session, prepare
 
 
 def _site(args: argparse.Namespace) -> Site:
-    site = SAMPLE_SITE
+    site = read_site(args.site) if args.site else SAMPLE_SITE
     changes = {}
     if args.as_of:
         changes["as_of"] = to_ms(args.as_of)
@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--master")
     p.add_argument("--as-of", dest="as_of")
     p.add_argument("--cutoff")
+    p.add_argument("--site", help="JSON file with the site's settings (default: the sample site)")
+    p.add_argument("--state", help="work folder of nightly_maintenance and the streams; name it again to resume")
     p.add_argument("--weekly", action="store_true", help="reports: add the weekly set")
     p.add_argument("--apply", action="store_true", help="nightly_maintenance: write the clean snapshot")
     p.add_argument("--enforce-policy", dest="enforce_policy", action="store_true")
@@ -79,7 +81,10 @@ def main(argv: list[str] | None = None) -> int:
     job = getattr(entrypoints, args.job, None)
     if job is None or args.job.startswith("_") or args.job in ("load", "rule_effect"):
         p.error(f"unknown job {args.job!r}")
-    result = job(spark, args.snapshot_dir, site)
+    more = {"state_dir": args.state} if args.state else {}
+    if args.job == "nightly_maintenance":
+        more["every_table"] = True
+    result = job(spark, args.snapshot_dir, site, **more)
     if args.output and not args.apply:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show:

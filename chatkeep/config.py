@@ -9,6 +9,7 @@ command line and the tests run on.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field, replace
 
 from chatkeep.functions.timewin import to_ms
@@ -75,6 +76,23 @@ class Site:
         return replace(self, **changes)
 
 
+def read_site(path: str) -> Site:
+    """A site's settings from a JSON file with the fields of :class:`Site`.
+
+    ``as_of`` and ``cutoff`` are times such as ``2025-07-01T00:00:00`` (UTC).
+    An unknown field is an error.
+    """
+    with open(path, encoding="utf-8") as file:
+        given = json.load(file)
+    for name in ("as_of", "cutoff"):
+        if isinstance(given.get(name), str):
+            given[name] = to_ms(given[name])
+    given = {k: tuple(v) if isinstance(v, list) else v for k, v in given.items()}
+    for name, kind in (("membership_rules", MembershipRule), ("pre_badges", StaticBadge), ("post_badges", StaticBadge)):
+        given[name] = tuple(kind(**{k: tuple(v) if isinstance(v, list) else v for k, v in x.items()}) for x in given.get(name, ()))
+    return Site(**given)
+
+
 # Settings of the deployment the sample snapshots were exported from.
 SAMPLE_SITE = Site(
     banned=("89srb477cyqwgtues6whubh94n",),

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatkeep.config import SAMPLE_SITE, Site
+from chatkeep.functions.timewin import ago
 from chatkeep.operators.dangling import clear_facts
 from chatkeep.plans import activity, badges, channels, files, reports
 from chatkeep.plans.maintenance import rules as rulebook
 from chatkeep.plans.maintenance.nightly import cascade_orphans, run_nightly
 from chatkeep.plans.maintenance.validate import dangling_reference_counts as _dangling_counts
-from chatkeep.schema import CHAT_TABLES
+from chatkeep.schema import CHAT_TABLES, TABLE_DDL
 from chatkeep.session import new_work_dir, prepare
-from chatkeep.sources.snapshot import Snapshot, read_snapshot
+from chatkeep.sources.snapshot import Snapshot, read_snapshot, table_path
 
 
 def load(spark: SparkSession, snapshot_dir: str, *tables: str) -> Snapshot:
@@ -121,9 +122,9 @@ def report_lines(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SIT
 # ------------------------------------------------------------------- badges
 
 
-def _measures(spark: SparkSession, snapshot_dir: str, site: Site) -> DataFrame:
+def _measures(spark: SparkSession, snapshot_dir: str, site: Site, since: int | None = None) -> DataFrame:
     s = load(spark, snapshot_dir, "posts", "users")
-    return badges.author_measures(s["posts"], s["users"], site.as_of)
+    return badges.author_measures(s["posts"], s["users"], site.as_of, since)
 
 
 def author_totals(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
@@ -135,11 +136,11 @@ def author_totals_prior(spark: SparkSession, snapshot_dir: str, site: Site = SAM
 
 
 def weekly_top_by_posts(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
-    return badges.weekly_top_by_posts(_measures(spark, snapshot_dir, site), site.banned)
+    return badges.weekly_top_by_posts(_measures(spark, snapshot_dir, site, ago(site.as_of, days=7)), site.banned)
 
 
 def weekly_top_by_chars(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
-    return badges.weekly_top_by_chars(_measures(spark, snapshot_dir, site), site.banned)
+    return badges.weekly_top_by_chars(_measures(spark, snapshot_dir, site, ago(site.as_of, days=7)), site.banned)
 
 
 def _club(measures: DataFrame, site: Site) -> DataFrame:
@@ -434,24 +435,41 @@ def _describe_rule_jobs() -> None:
             fn.__doc__ = text + " Runs the rule alone on the snapshot; returns the removed rows or the changed rows at their new values."
 
 
-def _nightly(spark: SparkSession, snapshot_dir: str, site: Site, preview_policy: bool = True):
-    s = load(spark, snapshot_dir)
-    return run_nightly(s, site, new_work_dir(spark, "nightly"), preview_policy=preview_policy)
+#: Tables of settings and memberships that an export may hold beside the core ones.
+SETTINGS_TABLES = ("teammembers", "sidebarcategories", "sidebarchannels", "preferences")
 
 
-def nightly_maintenance(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+def _nightly(spark: SparkSession, snapshot_dir: str, site: Site, preview_policy: bool = True, more: tuple[str, ...] = (), state_dir: str | None = None):
+    load(spark, snapshot_dir, "users")
+    s = read_snapshot(spark, snapshot_dir, CHAT_TABLES, optional=more)
+    return run_nightly(s, site, state_dir or new_work_dir(spark, "nightly"), preview_policy=preview_policy)
+
+
+def settings_maintenance(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """Row statistics of preferences, sidebars and team memberships in a nightly run that cleans them too."""
+    run = _nightly(spark, snapshot_dir, site, preview_policy=False, more=SETTINGS_TABLES)
+    return run.statistics().where(F.col("table").isin(*SETTINGS_TABLES))
+
+
+def nightly_maintenance(
+    spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE, *, every_table: bool = False, state_dir: str | None = None
+) -> DataFrame:
     """Run all upkeep rules in order; per-table row statistics.
 
     With ``site.dry_run`` false the maintained tables are written to
     ``site.extra['output_dir']`` (which must differ from ``snapshot_dir``),
     together with ``maintenance_audit.parquet`` and ``removed_rows.parquet``.
+    ``every_table`` maintains all tables that the folder holds, not only the
+    core ones. A stopped run resumes when it is called with the same
+    ``state_dir``, which must be on shared storage.
     """
     apply = not site.dry_run
-    run = _nightly(spark, snapshot_dir, site, preview_policy=apply)
+    out = site.extra.get("output_dir")
+    if apply and (not out or out.rstrip("/") == snapshot_dir.rstrip("/")):
+        raise ValueError("a real run needs an output_dir other than the input snapshot")
+    more = tuple(t for t in TABLE_DDL if t not in (*CHAT_TABLES, "storagefiles")) if every_table else ()
+    run = _nightly(spark, snapshot_dir, site, preview_policy=apply, more=more, state_dir=state_dir)
     if apply:
-        out = site.extra.get("output_dir")
-        if not out or out.rstrip("/") == snapshot_dir.rstrip("/"):
-            raise ValueError("a real run needs an output_dir other than the input snapshot")
         run.write(out)
         run.audit().write.mode("errorifexists").parquet(f"{out.rstrip('/')}/maintenance_audit.parquet")
         run.removed_rows().write.mode("errorifexists").parquet(f"{out.rstrip('/')}/removed_rows.parquet")
@@ -461,7 +479,7 @@ def nightly_maintenance(spark: SparkSession, snapshot_dir: str, site: Site = SAM
 def maintained_snapshot(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
     run = _nightly(spark, snapshot_dir, site, preview_policy=False)
     parts = [
-        df.select(F.lit(name).alias("table"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"))
+        df.select(F.lit(name).alias("table"), rulebook.row_json(df.columns).alias("row_json"))
         for name, df in sorted(run.tables().items())
     ]
     out = parts[0]
@@ -496,30 +514,40 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {"
 # ---------------------------------------------------------------- streaming
 
 
-def stream_channel_window_counts(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
-    """Run the channel-count stream over the posts table until it has caught up."""
+def _one_table(snapshot_dir: str, table: str) -> str:
+    """A pattern that names one table, be it a file or a folder of part files; a stream takes no plain file."""
+    return table_path(snapshot_dir, table).removesuffix("t") + "[t]"
+
+
+def stream_channel_window_counts(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE, *, state_dir: str | None = None) -> DataFrame:
+    """Run the channel-count stream over the posts table until it has caught up.
+
+    Called again with the same ``state_dir``, it goes on with what is new.
+    """
     from chatkeep.streaming import channel_counts
 
     s = load(spark, snapshot_dir, "channels", "teams")
-    work = new_work_dir(spark, "stream-channel-counts")
+    work = state_dir or new_work_dir(spark, "stream-channel-counts")
     query = channel_counts.start(
-        spark, snapshot_dir, s["channels"], s["teams"], site.as_of, site.cutoff,
-        checkpoint=f"{work}/checkpoint", output=f"{work}/out", file_glob="posts.parquet",
+        spark, _one_table(snapshot_dir, "posts"), s["channels"], s["teams"], site.as_of, site.cutoff,
+        checkpoint=f"{work}/checkpoint", output=f"{work}/out",
     )
     query.awaitTermination()
     return channel_counts.current(spark, f"{work}/out")
 
 
-def stream_top_reacted_posts(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
-    """Run the top-reacted stream over the reactions table until it has caught up."""
+def stream_top_reacted_posts(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE, *, state_dir: str | None = None) -> DataFrame:
+    """Run the top-reacted stream over the reactions table until it has caught up.
+
+    Called again with the same ``state_dir``, it goes on with what is new.
+    """
     from chatkeep.streaming import top_reacted
 
     s = load(spark, snapshot_dir, "posts", "channels", "teams")
-    work = new_work_dir(spark, "stream-top-reacted")
+    work = state_dir or new_work_dir(spark, "stream-top-reacted")
     query = top_reacted.start(
-        spark, snapshot_dir, s["posts"], s["channels"], s["teams"],
+        spark, _one_table(snapshot_dir, "reactions"), s["posts"], s["channels"], s["teams"],
         site.as_of, site.base_url, site.top_k, checkpoint=f"{work}/checkpoint", output=f"{work}/out",
-        file_glob="reactions.parquet",
     )
     query.awaitTermination()
     return top_reacted.current(spark, f"{work}/out")

@@ -31,6 +31,14 @@ def _path(key: str) -> str:
     return "$[" + json.dumps(key) + "]" if not key.isidentifier() else f"$.{key}"
 
 
+def may_have(text: Column, key: str) -> Column:
+    """Whether JSON ``text`` can name ``key``: a cheap test before parsing.
+
+    A key may be written with escapes, so any text with one passes.
+    """
+    return text.contains(key) | text.contains("\\u")
+
+
 def member(doc: Column, key: str) -> Column:
     """Top-level member ``key`` of an object as a VARIANT.
 

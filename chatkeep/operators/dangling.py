@@ -56,6 +56,8 @@ def parent_facts(parent: DataFrame, key: Column) -> tuple[bool, bool]:
 # of hot keys holds at most (child rows / HOT_KEY_ROWS) keys.
 HOT_KEY_ROWS = 1_000_000
 SALT_BUCKETS = 32
+# Columns without repeated values; they need no count.
+UNIQUE_KEYS = ("id",)
 
 
 def hot_keys(source: DataFrame, key: Column, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -71,22 +73,26 @@ def lookup(
     ck: str,
     keys: DataFrame,
     pk: str,
-    hot: DataFrame,
+    hot: DataFrame | None,
     salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Left join of ``child`` to ``keys`` (unique on ``pk``) on ``ck == pk``.
 
     Skew-safe in one join: rows whose key is hot (listed in ``hot``) or NULL
-    get a seeded random salt in ``[0, salt_buckets)``, the parent rows of hot
-    keys are repeated once per salt, and the join runs on (key, salt), so
-    no key sends all its rows to one partition. Other rows use salt 0.
+    get a salt in ``[0, salt_buckets)`` that is a hash of the row itself, so a
+    task that runs again deals its rows out alike. The parent rows of hot keys
+    are repeated once per salt, and the join runs on (key, salt), so no key
+    sends all its rows to one partition. Other rows use salt 0. ``hot`` is
+    None for keys that are unique in ``child``.
     """
+    if hot is None:
+        return child.join(keys, F.col(ck) == F.col(pk), "left")
     n = next(_ids)
     flag, salt, psalt = f"_ih{n}", f"_cs{n}", f"_ps{n}"
     marked = F.broadcast(hot.select(F.col("_hot_key").alias(f"_hk{n}"), F.lit(True).alias(flag)))
     c = child.join(marked, F.col(ck) == F.col(f"_hk{n}"), "left").drop(f"_hk{n}")
     spread = F.col(flag).isNotNull() | F.col(ck).isNull()
-    c = c.withColumn(salt, F.when(spread, F.floor(F.rand(17) * salt_buckets).cast("int")).otherwise(F.lit(0)))
+    c = c.withColumn(salt, F.when(spread, F.pmod(F.xxhash64(*child.columns), F.lit(salt_buckets)).cast("int")).otherwise(F.lit(0)))
     k = keys.join(marked, F.col(pk) == F.col(f"_hk{n}"), "left").drop(f"_hk{n}")
     k = k.withColumn(
         psalt,
@@ -123,7 +129,7 @@ def with_dangling(
         .agg(F.lit(True).alias(hit))
     )
     empty, has_null = parent_facts(parent, pcol)
-    hot = hot_keys(child if hot_source is None else hot_source, ccol, hot_rows)
+    hot = None if isinstance(child_key, str) and child_key in UNIQUE_KEYS else hot_keys(child if hot_source is None else hot_source, ccol, hot_rows)
     joined = lookup(child.withColumn(ck, ccol), ck, keys, pk, hot)
     parent_empty = F.lit(empty)
     parent_has_null = F.lit(has_null)
@@ -146,7 +152,7 @@ def with_member(
     ck, pk, hit = f"_mk{n}", f"_mp{n}", f"_mh{n}"
     ccol = F.col(child_key) if isinstance(child_key, str) else child_key
     distinct = keys.select(F.col(key).alias(pk)).where(F.col(pk).isNotNull()).groupBy(pk).agg(F.lit(True).alias(hit))
-    hot = hot_keys(child if hot_source is None else hot_source, ccol, hot_rows)
+    hot = None if isinstance(child_key, str) and child_key in UNIQUE_KEYS else hot_keys(child if hot_source is None else hot_source, ccol, hot_rows)
     joined = lookup(child.withColumn(ck, ccol), ck, distinct, pk, hot)
     return joined.withColumn(flag, F.coalesce(F.col(hit), F.lit(False))).drop(ck, pk, hit)
 

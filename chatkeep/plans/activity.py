@@ -74,8 +74,14 @@ def latest_post_by_kind(posts: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
+def _recent(posts: DataFrame, starts: dict[str, int]) -> DataFrame:
+    """Posts that fall in some window; no other can change a count."""
+    return posts.where(F.col("createat") > F.lit(min(starts.values())))
+
+
 def _posted(posts: DataFrame, channels: DataFrame | None, kind: str, as_of: int, cutoff: int) -> DataFrame:
     starts = window_starts(as_of, cutoff)
+    posts = _recent(posts, starts)
     if channels is None:
         latest = posts.groupBy("userid").agg(F.max("createat").alias("any_last"))
     else:
@@ -126,7 +132,7 @@ def user_activity_matrix(
     online = users_online(users, userstatus, sessions, as_of, cutoff).select(
         F.lit("online").alias("metric"), *[f"cnt_{w}" for w in WINDOWS]
     )
-    latest = latest_post_by_kind(posts, channels)
+    latest = latest_post_by_kind(_recent(posts, starts), channels)
     aggs = []
     for _metric, kind in MATRIX_METRICS[1:]:
         for w in WINDOWS:

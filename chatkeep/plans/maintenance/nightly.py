@@ -17,6 +17,7 @@ a stopped run resume after its last completed phase.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import uuid
 from dataclasses import dataclass, field
@@ -36,6 +37,7 @@ from chatkeep.plans.maintenance.rules import (
     Rule,
     applicable,
     changed_condition,
+    row_json,
 )
 from chatkeep.sources.snapshot import Snapshot
 
@@ -290,7 +292,7 @@ class NightlyRun:
                     sel.select(
                         F.col(REMOVED_BY).alias("rule"),
                         F.lit(table).alias("table"),
-                        F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row_json"),
+                        row_json(cols).alias("row_json"),
                     )
                 )
         out = parts[0]
@@ -342,7 +344,8 @@ class NightlyRun:
             df.write.mode("errorifexists").parquet(f"{output_dir.rstrip('/')}/{name}.parquet")
 
 
-def _fingerprint(site: Site, tables: list[str]) -> str:
+def _fingerprint(site: Site, tables: list[str], snap: Snapshot) -> str:
+    """Identifies a run's parameters and its input files."""
     keys = dict(
         as_of=site.as_of,
         sentinel=site.sentinel,
@@ -352,6 +355,7 @@ def _fingerprint(site: Site, tables: list[str]) -> str:
         expire_system=site.expire_system,
         expire_marked=site.expire_marked,
         tables=sorted(tables),
+        files=sorted(f for df in snap.values() for f in df.inputFiles()),
     )
     return hashlib.sha256(json.dumps(keys, sort_keys=True).encode()).hexdigest()[:16]
 
@@ -396,7 +400,7 @@ class _State:
         if not log:
             return -1
         if any(r["fingerprint"] != self.fingerprint for r in log):
-            raise RuntimeError(f"state folder {self.root} belongs to a run with other parameters")
+            raise RuntimeError(f"state folder {self.root} belongs to a run with other parameters or input")
         done = max(r["k"] for r in log)
         self.paths = {(r["role"], r["table"]): r["path"] for r in log if r["k"] == done and r["table"]}
         return done
@@ -446,10 +450,12 @@ def run_nightly(snap: Snapshot, site: Site, state_dir: str, *, preview_policy: b
     ``preview_policy`` false, the policy rules are not evaluated at all (the
     audit and removed-row outputs then lack them).
     """
+    if site.enforce_policy and not site.sentinel:
+        raise SentinelLostError("the policy needs an archive account (sentinel) that inherits content")
     spark = next(iter(snap.values())).sparkSession
     clear_facts()
     rules = planned_rules(snap, site)
-    state = _State(spark, state_dir, _fingerprint(site, list(snap) + (["+policy-preview"] if preview_policy else [])))
+    state = _State(spark, state_dir, _fingerprint(site, list(snap) + (["+policy-preview"] if preview_policy else []), snap))
     narrow, aside = set_aside(snap)
     base = Tagged({k: tag(v, k) for k, v in narrow.items()})
 
@@ -469,7 +475,7 @@ def run_nightly(snap: Snapshot, site: Site, state_dir: str, *, preview_policy: b
                 continue
             policy = run_rules(policy, todo, site, state, k, phase, "policy", aside)
             if site.enforce_policy:
-                if "users" in policy and site.sentinel:
+                if "users" in policy:
                     alive = policy["users"].where(
                         (F.col("id") == F.lit(site.sentinel)) & F.col(REMOVED_BY).isNull()
                     )
@@ -483,7 +489,7 @@ def run_nightly(snap: Snapshot, site: Site, state_dir: str, *, preview_policy: b
     return NightlyRun(site=site, rules=rules, inputs=snap, final=main, policy=policy, state_dir=state_dir, aside=aside)
 
 
-def cascade_orphans(snap: Snapshot, site: Site, state_dir: str, max_passes: int = 100) -> DataFrame:
+def cascade_orphans(snap: Snapshot, site: Site, state_dir: str) -> DataFrame:
     """Repeat the orphan sweep until a pass removes nothing.
 
     Returns (table, row_json) for every input row absent from the final
@@ -496,13 +502,13 @@ def cascade_orphans(snap: Snapshot, site: Site, state_dir: str, max_passes: int
     spark = next(iter(snap.values())).sparkSession
     clear_facts()
     rules = [r for r in RULES if r.phase == "orphan" and applicable(r, snap)]
-    state = _State(spark, state_dir, _fingerprint(site, list(snap)))
+    state = _State(spark, state_dir, _fingerprint(site, list(snap), snap))
     narrow, aside = set_aside(snap)
     tagged = Tagged({k: tag(v, k) for k, v in narrow.items()})
     touched = sorted({r.table for r in rules})
     removed = {name: 0 for name in touched}
     changed: set[str] | None = None
-    for n in range(max_passes):
+    for n in itertools.count():  # each pass but the last removes rows, so it ends
         todo = rules if changed is None else [r for r in rules if set(r.reads) & changed]
         if not todo:
             break
@@ -516,14 +522,12 @@ def cascade_orphans(snap: Snapshot, site: Site, state_dir: str, max_passes: int
         removed.update(now)
         if not changed:
             break
-    else:
-        raise RuntimeError(f"orphan sweep did not settle in {max_passes} passes")
     parts = []
     for name in touched:
         cols = snap[name].columns
         gone = rejoin(tagged[name].where(F.col(REMOVED_BY).isNotNull()), name, aside, cols)
         parts.append(
-            gone.select(F.lit(name).alias("table"), F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row_json"))
+            gone.select(F.lit(name).alias("table"), row_json(cols).alias("row_json"))
         )
     out = parts[0]
     for p in parts[1:]:

@@ -207,7 +207,7 @@ def _expire_system(t: DataFrame, s: Snapshot, site: Site) -> DataFrame:
     by_bot = jsonprops.is_string(jsonprops.parse(F.col("props")), "userId", site.bot_user)
     hit = undeleted() & (
         F.col("type").isin(*SYSTEM_MESSAGE_TYPES)
-        | (F.col("type").isin(*BOT_ADD_TYPES) & F.col("props").contains("userId") & truth(by_bot))
+        | (F.col("type").isin(*BOT_ADD_TYPES) & jsonprops.may_have(F.col("props"), "userId") & truth(by_bot))
     )
     now = F.lit(floor_second(site.as_of))
     return t.withColumns({"_hit": hit, "_new_deleteat": now, "_new_updateat": now})
@@ -222,7 +222,7 @@ def expiry_rules(site: Site) -> list[tuple[str, Column]]:
     """Ordered (label, condition) pairs; the first true one names the row."""
     doc = jsonprops.parse(F.col("props"))
     prop = "somecleaner_autodelete"
-    has_prop = F.col("props").contains(prop)
+    has_prop = jsonprops.may_have(F.col("props"), prop)
     msg = F.col("message")
     age = F.col("createat")
 
@@ -396,7 +396,7 @@ STRIPPED_PROP = "disable_group_highlight"
 def _strip_prop(t: DataFrame, s: Snapshot, site: Site) -> DataFrame:
     jsonprops.enable_last_key_wins(t.sparkSession)
     doc = jsonprops.parse(F.col("props"))
-    present = F.col("props").contains(STRIPPED_PROP) & truth(jsonprops.has_key(doc, STRIPPED_PROP))
+    present = jsonprops.may_have(F.col("props"), STRIPPED_PROP) & truth(jsonprops.has_key(doc, STRIPPED_PROP))
     return t.withColumns(
         {
             "_hit": present,
@@ -576,9 +576,14 @@ def effect(rule: Rule | str, snap: Snapshot, site: Site) -> DataFrame:
     return hits.select(*cols)
 
 
+def row_json(columns: list[str]) -> Column:
+    """A row as a JSON object with all ``columns``, NULLs included."""
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+
+
 def removed_as_json(rule_effect: DataFrame, table: str) -> DataFrame:
     """(table, row_json) for removed rows."""
-    return rule_effect.select(F.lit(table).alias("table"), F.to_json(F.struct(*rule_effect.columns)).alias("row_json"))
+    return rule_effect.select(F.lit(table).alias("table"), row_json(rule_effect.columns).alias("row_json"))
 
 
 def effects(snap: Snapshot, site: Site, names: list[str]) -> DataFrame:
@@ -599,7 +604,7 @@ def effects(snap: Snapshot, site: Site, names: list[str]) -> DataFrame:
                 F.lit(rule.name).alias("rule"),
                 F.lit(rule.table).alias("table"),
                 F.lit("delete" if rule.action == D else "update").alias("action"),
-                F.to_json(F.struct(*[F.col(c) for c in out.columns])).alias("row_json"),
+                row_json(out.columns).alias("row_json"),
             )
         )
     if not parts:

@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir`` and never invented here.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"

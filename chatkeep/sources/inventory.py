@@ -9,7 +9,9 @@ for stores that have no inventory export.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatkeep.sources.snapshot import read_table
@@ -20,6 +22,12 @@ def read_inventory(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "storagefiles")
 
 
+def relative_path(path: Column, root: str) -> Column:
+    """``path`` without the folder ``root`` in front; either may name a scheme and host."""
+    bare = re.sub(r"^[a-z0-9]+:(//[^/]*)?", "", root).rstrip("/") + "/"
+    return F.regexp_replace(path, r"^([a-z0-9]+:(//[^/]*)?)?" + re.escape(bare), "")
+
+
 def list_storage(spark: SparkSession, store_root: str) -> DataFrame:
     """List the files under ``store_root`` as an inventory table.
 
@@ -35,10 +43,8 @@ def list_storage(spark: SparkSession, store_root: str) -> DataFrame:
         .load(store_root)
         .select("path", "length", "modificationTime")
     )
-    rel = F.regexp_replace(F.col("path"), r"^[a-z]+:", "")
-    rel = F.substring_index(rel, base.split(":", 1)[-1], -1)
     return files.select(
-        rel.alias("path"),
+        relative_path(F.col("path"), base).alias("path"),
         F.lit(False).alias("is_dir"),
         F.col("length").alias("size"),
         F.unix_millis(F.col("modificationTime")).alias("modtime"),

@@ -27,6 +27,10 @@ SPLIT_COLUMNS: dict[str, str] = {
 }
 
 
+# Tables whose name in the database differs from the snapshot's.
+DATABASE_NAMES: dict[str, str] = {"userstatus": "status"}
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -42,17 +46,18 @@ def read_jdbc_table(
     single aggregate query.
     """
     column = SPLIT_COLUMNS.get(table)
+    source = DATABASE_NAMES.get(table, table)
     if num_partitions > 1 and column:
         if bounds is None:
             row = (
-                spark.read.jdbc(url, table, properties=dict(properties))
+                spark.read.jdbc(url, source, properties=dict(properties))
                 .agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
                 .first()
             )
             bounds = (row["lo"] or 0, (row["hi"] or 0) + 1)
         df = spark.read.jdbc(
             url,
-            table,
+            source,
             column=column,
             lowerBound=bounds[0],
             upperBound=bounds[1],
@@ -60,7 +65,7 @@ def read_jdbc_table(
             properties=dict(properties),
         )
     else:
-        df = spark.read.jdbc(url, table, properties=dict(properties))
+        df = spark.read.jdbc(url, source, properties=dict(properties))
     return conform(df.toDF(*[c.lower() for c in df.columns]), table)
 
 

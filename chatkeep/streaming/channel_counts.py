@@ -2,8 +2,8 @@
 
 The posts stream (files in any order, late rows included) is reduced to
 exact per (channel, author) window counts in Spark's checkpointed state
-store. Each micro-batch publishes the complete per-author table and the
-channel report derived from it as new versions (see
+store. Each micro-batch stores the per-author counts that changed and
+publishes the channel report over the newest ones (see
 :mod:`chatkeep.streaming.versions`). Windows are fixed by ``as_of``, so no
 watermark is involved and late rows still count. A restart with the same
 checkpoint resumes after the last committed batch: no file is counted
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatkeep.plans.activity import window_starts
 from chatkeep.plans.channels import CHANNEL_WINDOWS, COUNT_COLUMNS, _public_team_channels
 from chatkeep.schema import schema_of
-from chatkeep.streaming.versions import read_latest, write_version
+from chatkeep.streaming.versions import read_changes, read_latest, write_version
 
 PER_AUTHOR_SCHEMA = "channelid string, userid string, " + ", ".join(f"{w} long" for w in CHANNEL_WINDOWS)
 RESULT_SCHEMA = "channelid string, team string, channel string, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS)
@@ -58,23 +58,19 @@ def start(
     output: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the stream; results go to ``<output>/result`` and ``<output>/per_author``."""
     reader = spark.readStream.schema(schema_of("posts"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        # A folder holding several tables streams only the matching files.
-        reader = reader.option("pathGlobFilter", file_glob)
     counts = per_author_counts(reader.parquet(posts_path), as_of, cutoff)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, f"{output}/per_author", batch_id)
-        state = read_latest(batch.sparkSession, f"{output}/per_author", PER_AUTHOR_SCHEMA)
+        state = read_changes(batch.sparkSession, f"{output}/per_author", PER_AUTHOR_SCHEMA, ["channelid", "userid"])
         write_version(report_from_counts(state, channels, teams), f"{output}/result", batch_id)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

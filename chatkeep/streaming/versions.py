@@ -38,6 +38,19 @@ def latest_path(spark: SparkSession, root: str) -> str | None:
     return row["path"] if row else None
 
 
+def read_changes(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key, where every version holds only the keys that changed."""
+    try:
+        log = spark.read.schema("batch long, written long, path string").json(f"{root.rstrip('/')}/_versions")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    paths = [r["path"] for r in log.groupBy("batch").agg(F.max_by("path", "written").alias("path")).collect()]
+    rows = spark.read.schema(schema).parquet(*paths).withColumn("_file", F.regexp_extract(F.col("_metadata.file_path"), r"/v(\d+)-[0-9a-f]+/", 1))
+    values = [c for c in rows.columns if c not in (*keys, "_file")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_file").alias("_row"))
+    return newest.select(*keys, "_row.*")
+
+
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The newest version, or an empty table before the first batch."""
     path = latest_path(spark, root)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatkeep.config import SAMPLE_SITE
 from chatkeep.plans.maintenance.nightly import SentinelLostError, cascade_orphans, run_nightly
-from chatkeep.plans.maintenance.rules import RULES_BY_NAME, applicable, effect
+from chatkeep.plans.maintenance.rules import RULES_BY_NAME, applicable, effect, row_json
 from chatkeep.session import prepare
 from chatkeep.sources.snapshot import Snapshot, read_snapshot
 
@@ -72,7 +72,7 @@ def test_no_swept_edge_dangles_after_cascade(spark, snap):
     remaining = Snapshot(dict(snap))
     for name in {r["table"] for r in gone}:
         cols = snap[name].columns
-        left = snap[name].select(F.to_json(F.struct(*cols)).alias("row_json"))
+        left = snap[name].select(row_json(cols).alias("row_json"))
         rm = removed.where(F.col("table") == name).select("row_json")
         kept_json = left.exceptAll(rm)
         schema = snap[name].schema

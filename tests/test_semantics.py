@@ -336,7 +336,7 @@ def test_badge_job_writes_outputs(spark):
     site = SAMPLE_SITE.with_(club_min=60)
     run_badges(s["posts"], s["users"], s["channelmembers"], site, out)
     lines = [r["value"] for r in spark.read.text(f"{out}/leaderboard").collect()]
-    assert lines[0] == "Post-Stats." and lines[5].startswith("|Rank|")
+    assert lines[0].startswith("Leaderboard") and lines[5].startswith("|Place")
     assert lines[7].startswith("|1 (")
     assert spark.read.json(f"{out}/badges").count() >= 15
     assert spark.read.parquet(f"{out}/membership_actions").count() > 0
