@@ -22,8 +22,8 @@ _OPEN = regex.compile(r"[^\S\n ]|\s\s")
 _NONE = np.iinfo(np.int64).max
 
 #: Chunks of text whose ids a worker remembers, and bytes of text encoded at a time.
-REMEMBERED = 400_000
-BATCH_BYTES = 8 << 20
+REMEMBERED = 250_000
+BATCH_BYTES = 2 << 20
 
 
 def _byte_letters() -> list[str]:

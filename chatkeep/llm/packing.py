@@ -26,7 +26,7 @@ from chatkeep.llm.bpe import BytePairCoder, text_runs
 from chatkeep.llm.tables import materialize, number_rows
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Control characters that Python's split(), but not Unicode, takes for white space.

@@ -10,7 +10,7 @@ blocks of that product that can hold a link are computed:
    as asked for must be equal in at least one of them, because they differ in
    fewer shingles than there are blocks. Rows that share an equal block are
    tied together into clusters. How common a single shingle is plays no part.
-3. Within a cluster, the product is taken block by block of rows and of
+3. Within a cluster and a band of similar sizes, the product is taken block by block of rows and of
    columns. Overlaps add up over the column blocks, and rows drop out once no
    pair of theirs can reach the overlap that their sizes call for.
 """
@@ -70,12 +70,14 @@ def _clusters(rows: DataFrame) -> DataFrame:
 
 def _product(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that join each component of every cluster."""
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = clusters.select("doc_id", "cluster").join(blocks, "cluster")
-    rows = docs.join(small_side(materialize(members, "members")), "doc_id").mapInArrow(_sets(size), "doc_id long, cluster long, blocks int, shingles binary")
+    level = F.floor(F.log(F.col("n_shingles").cast("double")) / -math.log(percent / 100) + 1e-9)
+    bands = clusters.select("doc_id", "cluster", "n_shingles", F.explode(F.array(level, level + 1)).alias("band"))  # linked rows share one
+    blocks = bands.groupBy("cluster", "band").agg(F.count("*").alias("rows"), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    members = bands.select("doc_id", "cluster", "band").join(blocks.where("rows > 1").drop("rows"), ["cluster", "band"])
+    rows = docs.join(small_side(materialize(members, "members")), "doc_id").mapInArrow(_sets(size), "doc_id long, cluster long, band long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("doc_id", "cluster", "shingles", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    rows = rows.select("doc_id", "cluster", "band", "shingles", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def multiply(group: pa.Table) -> pa.Table:
         i, j = group["i"][0].as_py(), group["j"][0].as_py()
@@ -86,7 +88,7 @@ def _product(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> D
         links = spanning_links(ids[first], ids[first if i == j else ~first], linked_pairs(left, right, percent))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return rows.groupBy("cluster", "i", "j").applyInArrow(multiply, "a long, b long")
+    return rows.groupBy("cluster", "band", "i", "j").applyInArrow(multiply, "a long, b long")
 
 
 def linked_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -200,10 +202,12 @@ def _summaries(size: int, percent: int):
 
 
 def _sets(size: int):
+    names = ["doc_id", "cluster", "band", "blocks"]
+
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, data, offsets in utf8_batches(batch["text"]):
                 sets = pa.array([x.tobytes() for x in shingle_sets(data, offsets, size)], pa.binary())
-                yield pa.RecordBatch.from_arrays([*(batch[c].slice(start, len(sets)) for c in ("doc_id", "cluster", "blocks")), sets], ["doc_id", "cluster", "blocks", "shingles"])
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(start, len(sets)) for c in names), sets], [*names, "shingles"])
 
     return make
