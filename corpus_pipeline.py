@@ -16,14 +16,10 @@ from chatkeep.llm.repeated_spans import remove_repeated_spans
 from chatkeep.llm.shingle_join import shingle_components
 from chatkeep.llm.tables import materialize, small_side
 
-#: Below this score the machines contradict each other: the text is in no language they know.
-LEAST_SCORE = 0.35
-
-
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; NULL, empty and letterless texts go."""
     found = identify_languages(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
