@@ -320,7 +320,7 @@ def test_failing_report_module_does_not_stop_others(spark):
     first = spark.read.text(f"{out}/channel_activity").first()["value"]
     assert first.startswith("``AUTODELETE-WEEK`` ")
     err = spark.read.text(f"{out}/top_reacted_posts-error").first()["value"]
-    assert err.startswith("``AUTODELETE-DAY`` Error in module")
+    assert err.startswith("``AUTODELETE-DAY`` The report")
 
 
 def test_badge_job_writes_outputs(spark):
@@ -355,7 +355,7 @@ def test_report_lines_numbered_per_report(spark):
         assert [n for n, _ in lines] == list(range(1, len(lines) + 1))
     assert by["user_activity"][0][1].startswith("``AUTODELETE-WEEK`` #user_activity")
     assert by["top_reacted_posts"][0][1].startswith("``AUTODELETE-MONTH`` ")
-    assert by["channel_activity"][-1][1].startswith("||**Totals**|")
+    assert by["channel_activity"][-1][1].startswith("||**All channels**|")
     assert len(by["user_activity"]) == 4 + 5
 
 
