@@ -138,7 +138,7 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
 
 
 def test_licenses(spark):
-    texts = ["Some text\nReleased under the MIT License.", "Licensed under the Apache License,\nVersion 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.", "The license of the driver.", None, ""]
+    texts = ["Some text\nReleased under the MIT License.", "Licensed under the Apache License,\nVersion 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.", "The license of the car.", None, ""]
     got = {r.doc_id: r.licenses for r in scan_licenses(documents(spark, texts)).collect()}
     assert got == {0: ["MIT"], 1: ["Apache-2.0"], 2: [], 3: [], 4: []}
 
