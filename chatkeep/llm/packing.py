@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from chatkeep.llm.bpe import BytePairCoder, text_runs
 from chatkeep.llm.tables import materialize, number_rows
 
-#: Words whose ids a worker remembers.
+#: Words, and parts of words, whose ids a worker remembers.
 REMEMBERED = 250_000
 
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Control characters that Python's split(), but not Unicode, takes for white space.
-_CONTROL = regex.compile("[\x1c-\x1f]")
+_CONTROL = "\x1c\x1d\x1e\x1f"
 _SPACE = regex.compile(r"\s+")
 
 
@@ -74,39 +74,47 @@ class WordIds:
     def __init__(self, path: str):
         self._coder = BytePairCoder(path)
         self._special = regex.compile("(" + "|".join(map(regex.escape, self._coder.special)) + ")") if self._coder.special else None
-        self._known: dict[str, bytes] = {}
+        self._tokens = {i: np.uint32(i).tobytes() for i in self._coder.special.values()}
+        self._known: dict[str | int, bytes] = dict(self._tokens)
+        self._parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit little-endian numbers; none for NULL."""
-        words = [_SPACE.split(t) if _CONTROL.search(t) else t.split() for t in (t or "" for t in texts)]
-        new = {w for x in words for w in x if w not in self._known}
+        words = [self._words(t or "") for t in texts]
+        distinct = set().union(*words)
+        new = distinct.difference(self._known)
         if len(self._known) + len(new) > REMEMBERED:
-            self._known, new = {}, {w for x in words for w in x}
+            self._known, new = dict(self._tokens), distinct.difference(self._tokens)
         self._learn(list(new))
         known = self._known.__getitem__
         return [b"".join(map(known, x)) for x in words]
 
-    def _parts(self, word: str) -> list[str]:
-        if self._special and "<" in word:
-            pieces = self._special.split(word)
-            return [p for k, piece in enumerate(pieces) for p in ([piece] if k % 2 else _SPLIT.findall(_lower(piece)))]
-        return _SPLIT.findall(_lower(word))
+    def _words(self, text: str) -> list[str | int]:
+        """Lower-case words of a text; a special token in it stands as its id."""
+        if self._special and any(token in text for token in self._coder.special):
+            pieces = self._special.split(text)
+            return [w for k, piece in enumerate(pieces) for w in ([self._coder.special[piece]] if k % 2 else self._words(piece))]
+        text = _lower(text)
+        return _SPACE.split(text) if any(c in text for c in _CONTROL) else text.split()
 
     def _learn(self, words: list[str]) -> None:
-        parts = [self._parts(w) for w in words]
-        distinct = list({p for x in parts for p in x} - self._coder.special.keys())
-        of = {token: np.uint32(i).tobytes() for token, i in self._coder.special.items()}
-        if distinct:
-            ids, ends = self._coder.merge([p.encode() for p in distinct])
+        parts = [(w,) if w.isalpha() else _SPLIT.findall(w) for w in words]
+        distinct = {p for x in parts for p in x}
+        new = distinct.difference(self._parts)
+        if len(self._parts) + len(new) > REMEMBERED:
+            self._parts, new = {}, distinct
+        if new:
+            ids, ends = self._coder.merge([p.encode() for p in new])
             blob, ends = ids.astype(np.uint32).tobytes(), (4 * ends).tolist()
-            of |= {p: blob[a:b] for p, a, b in zip(distinct, [0, *ends], ends)}
-        self._known.update((w, b"".join([of[p] for p in x])) for w, x in zip(words, parts))
+            self._parts.update((p, blob[a:b]) for p, a, b in zip(new, [0, *ends], ends))
+        of = self._parts
+        self._known.update((w, of[x[0]] if len(x) == 1 else b"".join([of[p] for p in x])) for w, x in zip(words, parts))
 
 
-def _lower(word: str) -> str:
-    if word.isascii():
-        return word.lower()
-    return unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3").lower()  # sigma has one form wherever it stands
+def _lower(text: str) -> str:
+    if text.isascii():
+        return text.lower()
+    return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()  # sigma has one form wherever it stands
 
 
 @lru_cache(maxsize=4)
@@ -176,17 +184,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     pieces = materialize(pieces, "pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}  # one row for each length
     plan = plan_sequences(counts, capacity).sort_values(["length", "first"])
-    runs = {length: part for length, part in plan.groupby("length")}
+    lengths, first, each, sequence, offset = (plan[c].to_numpy() for c in ("length", "first", "each", "sequence", "offset"))
+    firsts = lengths << 40 | first  # in order, as the plan is
     numbered = number_rows(pieces, "length", ["doc_id", "piece"], "_number")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for length, part in batch.groupby("length"):
-                number = part.pop("_number").to_numpy()
-                run = runs[length]
-                at = np.searchsorted(run["first"].to_numpy(), number, side="right") - 1
-                first, each, sequence, offset = (run[c].to_numpy()[at] for c in ("first", "each", "sequence", "offset"))
-                yield part.assign(sequence_id=sequence + (number - first) // each, offset=offset + (number - first) % each * length)
+            length, number = batch["length"].to_numpy(), batch.pop("_number").to_numpy()
+            at = np.searchsorted(firsts, length << 40 | number, side="right") - 1
+            times, place_in = np.divmod(number - first[at], each[at])
+            yield batch.assign(sequence_id=sequence[at] + times, offset=offset[at] + place_in * length)
 
     names = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
     return numbered.mapInPandas(place, f"{names}, sequence_id long, offset long")
