@@ -26,7 +26,7 @@ from chatkeep.llm.bpe import BytePairCoder, text_runs
 from chatkeep.llm.tables import materialize, number_rows
 
 #: Words, and parts of words, whose ids a worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Control characters that Python's split(), but not Unicode, takes for white space.
@@ -84,7 +84,7 @@ class WordIds:
         distinct = set().union(*words)
         new = distinct.difference(self._known)
         if len(self._known) + len(new) > REMEMBERED:
-            self._known, new = dict(self._tokens), distinct.difference(self._tokens)
+            self._known = self._tokens | {w: self._known[w] for w in distinct.intersection(self._known)}  # frequent words stay
         self._learn(list(new))
         known = self._known.__getitem__
         return [b"".join(map(known, x)) for x in words]
@@ -102,7 +102,7 @@ class WordIds:
         distinct = {p for x in parts for p in x}
         new = distinct.difference(self._parts)
         if len(self._parts) + len(new) > REMEMBERED:
-            self._parts, new = {}, distinct
+            self._parts = {p: self._parts[p] for p in distinct.intersection(self._parts)}
         if new:
             ids, ends = self._coder.merge([p.encode() for p in new])
             blob, ends = ids.astype(np.uint32).tobytes(), (4 * ends).tolist()
