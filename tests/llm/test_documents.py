@@ -137,6 +137,27 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert got[1].n_chars == len(own[1]) and got[1].cluster == 1
 
 
+def test_repeated_passages_may_begin_and_end_anywhere(spark):
+    """Against a plain scan over all runs of words, on made-up texts."""
+    rng = random.Random(6)
+    pool = [words(rng, n) for n in (29, 30, 31, 45, 80)]
+    split = [words(rng, rng.randint(0, 12)) + rng.choice(pool) + words(rng, rng.randint(0, 12)) + rng.choice(pool) for _ in range(30)] + [["ha"] * 100]
+    seen, want = set(), []
+    for text in split:
+        gone, here = set(), {}
+        for i in range(len(text) - 29):
+            run = tuple(text[i : i + 30])
+            if run in seen:
+                gone |= set(range(i, i + 30))
+            elif run in here:
+                gone |= set(range(max(i, here[run] + 30), i + 30))
+            here.setdefault(run, i)
+        seen |= set(here)
+        want.append([w for i, w in enumerate(text) if i not in gone])
+    got = {r.doc_id: r.text.split() for r in remove_repeated_spans(documents(spark, map(" ".join, split))).collect()}
+    assert got == dict(enumerate(want)) and got[30] == ["ha"] * 30
+
+
 def test_licenses(spark):
     texts = ["Some text\nReleased under the MIT License.", "Licensed under the Apache License,\nVersion 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.", "The license of the car.", None, ""]
     got = {r.doc_id: r.licenses for r in scan_licenses(documents(spark, texts)).collect()}
