@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatkeep.llm.tables import materialize, small_side
+from chatkeep.llm.tables import materialize, small_side, with_row_ids
 from chatkeep.llm.wordhash import mix, utf8_batches, word_hashes, word_starts
 
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -119,19 +119,20 @@ def _filter(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame, words: int = 30) -> DataFrame:
-    """Words of each document that stood before, in a document of smaller doc_id or earlier in their own.
+    """Words of each document that stood before, in a document of smaller row_id or earlier in their own.
 
-    Returns doc_id and spans, each first << 32 | stop in words of the document.
+    ``docs`` has text and row_id, a number that no two rows share. Returns
+    row_id and spans, each first << 32 | stop in words of the document.
     Repeats within a batch of rows are settled on the spot, so a passage that
     stands in most documents is compared only once for each batch. Of a run
     that overlaps its own repeat, the first ``words`` words stay.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    docs = docs.select("row_id", "text")
     bits = _filter(docs, words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, parts = batch["doc_id"].to_numpy(), [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+            ids, parts = batch["row_id"].to_numpy(), [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
             by_id = np.argsort(ids, kind="stable")
             rank = np.argsort(by_id)
             for start, data, offsets in utf8_batches(batch["text"]):
@@ -151,7 +152,7 @@ def repeated_spans(docs: DataFrame, words: int = 30) -> DataFrame:
                 np.concatenate((first[new] << 32 | first[new] + words, span)),
                 np.repeat([False, True], [new.sum(), len(again)]),
             )
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "doc_id", "span", "again"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "row_id", "span", "again"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,12 +161,12 @@ def repeated_spans(docs: DataFrame, words: int = 30) -> DataFrame:
             flat = spans.flatten().to_numpy()
             row, flat = _joined(row, flat >> 32, flat & 0xFFFFFFFF)
             ends = np.searchsorted(row, np.arange(len(spans) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(ends, flat)], ["doc_id", "spans"])
+            yield pa.RecordBatch.from_arrays([batch["row_id"], pa.ListArray.from_arrays(ends, flat)], ["row_id", "spans"])
 
-    spans = docs.mapInArrow(run, "key long, doc_id long, span long, again boolean")
-    place = F.row_number().over(Window.partitionBy("again", "key").orderBy("doc_id", "span"))
+    spans = docs.mapInArrow(run, "key long, row_id long, span long, again boolean")
+    place = F.row_number().over(Window.partitionBy("again", "key").orderBy("row_id", "span"))
     found = spans.withColumn("place", place).where("again or place > 1")
-    return found.groupBy("doc_id").agg(F.collect_list("span").alias("spans")).mapInArrow(join, "doc_id long, spans array<long>")
+    return found.groupBy("row_id").agg(F.collect_list("span").alias("spans")).mapInArrow(join, "row_id long, spans array<long>")
 
 
 def remove_repeated_spans(docs: DataFrame, words: int = 30) -> DataFrame:
@@ -174,19 +175,20 @@ def remove_repeated_spans(docs: DataFrame, words: int = 30) -> DataFrame:
     ``docs`` has doc_id and text; all columns and rows stay, and n_chars is
     brought up to date if it is there. A passage may begin and end anywhere in
     a sentence. A text without repeats isn't changed at all, one that only
-    repeats becomes empty, NULL stays NULL.
+    repeats becomes empty, NULL stays NULL. Rows may share a doc_id or have none.
     """
-    spans = materialize(repeated_spans(docs, words).select(F.col("doc_id").alias("_doc_id"), F.col("spans").alias("_spans")), "spans")
-    names = docs.columns
+    names, schema = docs.columns, docs.schema
+    docs = with_row_ids(docs, "_row_id")
+    spans = repeated_spans(docs.select(F.col("_row_id").alias("row_id"), "text"), words)
+    spans = materialize(spans.select(F.col("row_id").alias("_of"), F.col("spans").alias("_spans")), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [_without(t.as_py(), s.as_py()) if s.is_valid and t.is_valid else t.as_py() for t, s in zip(batch["text"], batch["_spans"])]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in names], names)
 
-    marked = docs.join(small_side(spans), F.col("doc_id").cast("long") == F.col("_doc_id"), "left").drop("_doc_id")
-    out = marked.mapInArrow(cut, docs.schema)
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else out
+    out = docs.join(small_side(spans), F.col("_row_id") == F.col("_of"), "left").drop("_row_id", "_of").mapInArrow(cut, schema)
+    return out.withColumn("n_chars", F.length("text").cast(schema["n_chars"].dataType)) if "n_chars" in names else out
 
 
 def _without(text: str, spans: list[int]) -> str:

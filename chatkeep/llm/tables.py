@@ -28,6 +28,19 @@ def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def with_row_ids(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: a number of its own for every row of ``df``, in the order of doc_id.
+
+    That is doc_id where it tells all rows apart. Otherwise the rows are sorted
+    by doc_id (NULL last) and text and stored with their numbers, because
+    numbers given anew at each read could differ.
+    """
+    own = F.col("doc_id").cast("long")
+    if df.groupBy(own.alias("own")).count().where("count > 1 or own is null").isEmpty():
+        return df.withColumn(name, own)
+    return materialize(df.orderBy(F.col("doc_id").asc_nulls_last(), "text").withColumn(name, F.monotonically_increasing_id()), "rows")
+
+
 def spread(column: Column | str, buckets: int) -> Column:
     """A stable bucket, 0 to ``buckets`` - 1, for each value."""
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")

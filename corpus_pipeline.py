@@ -14,7 +14,7 @@ from chatkeep.llm.packing import pack_pieces, token_pieces
 from chatkeep.llm.queries import vocabulary
 from chatkeep.llm.repeated_spans import remove_repeated_spans
 from chatkeep.llm.shingle_join import shingle_components
-from chatkeep.llm.tables import materialize, small_side
+from chatkeep.llm.tables import materialize, small_side, with_row_ids
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; NULL, empty and letterless texts go."""
@@ -23,10 +23,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    groups = shingle_components(docs, size=5, percent=80)
+    """Keep one document of each group that shares four fifths of its five-word shingles, also of rows with equal doc_id."""
+    names, docs = docs.columns, with_row_ids(docs, "_row_id")
+    groups = shingle_components(docs.select(F.col("_row_id").alias("doc_id"), "text"), size=5, percent=80)
     copies = materialize(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")), "copies")
-    return docs.join(small_side(copies), F.col("doc_id") == F.col("_copy"), "left_anti")
+    return docs.join(small_side(copies), F.col("_row_id") == F.col("_copy"), "left_anti").select(names)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from chatkeep.llm.page_text import extract_pages
 from chatkeep.llm.repeated_spans import remove_repeated_spans
 from chatkeep.llm.sharding import best_fit_decreasing, even_shards, shard_documents
 from chatkeep.llm.shingle_join import shingle_components
+from corpus_pipeline import distinct_documents
 
 from ..conftest import data_dir
 
@@ -158,6 +159,17 @@ def test_repeated_passages_may_begin_and_end_anywhere(spark):
     assert got == dict(enumerate(want)) and got[30] == ["ha"] * 30
 
 
+def test_rows_that_share_a_doc_id_keep_one_copy(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(words(rng, n)) for n in (60, 50, 70))
+    rows = [(1, a), (1, a), (2, b), (2, c), (None, c), (3, b + " " + c)]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t), 1, 2) for i, t in rows], SCHEMA).repartition(3)
+    got = sorted((r.doc_id or 9, r.text.strip()) for r in remove_repeated_spans(docs).collect())
+    assert got == sorted([(1, a), (1, ""), (2, b), (2, c), (3, ""), (9, "")])
+    got = sorted((r.doc_id, r.text) for r in distinct_documents(spark, docs, "").collect())
+    assert got == sorted([(1, a), (2, b), (2, c), (3, b + " " + c)])
+
+
 def test_licenses(spark):
     texts = ["Some text\nReleased under the MIT License.", "Licensed under the Apache License,\nVersion 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.", "The license of the car.", None, ""]
     got = {r.doc_id: r.licenses for r in scan_licenses(documents(spark, texts)).collect()}
