@@ -2,6 +2,8 @@
 
 A passage is a run of a number of words, wherever it begins. Every run whose
 words stood somewhere before is removed, so longer repeats are covered whole.
+In scripts without spaces between words, such as Chinese or Thai, every
+character counts as a word.
 
 Comparing all runs of the corpus would take a row for each word. So each run is
 known by the least hash among the half as long runs in it: equal runs share it,
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatkeep.llm.tables import materialize, small_side, with_row_ids
-from chatkeep.llm.wordhash import mix, utf8_batches, word_hashes, word_starts
+from chatkeep.llm.wordhash import mix, unit_starts, utf8_batches, word_hashes
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 _BACK = np.uint64(pow(0xD1342543DE82EF95, -1, 1 << 64))
@@ -32,7 +34,7 @@ class _Runs:
     """Hashes of all runs of ``words`` words in a batch of texts."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, words: int) -> None:
-        hashes, self.bounds = word_hashes(data, offsets)
+        hashes, self.bounds = word_hashes(data, offsets, unit_starts)
         self.words, self.half = words, (words + 1) // 2
         self.count = max(0, len(hashes) - words + 1)
         if not self.count:
@@ -193,7 +195,7 @@ def remove_repeated_spans(docs: DataFrame, words: int = 30) -> DataFrame:
 
 def _without(text: str, spans: list[int]) -> str:
     data = np.frombuffer(text.encode(), dtype=np.uint8)
-    starts = np.append(word_starts(data, np.array([0, len(data)])), len(data))
+    starts = np.append(unit_starts(data, np.array([0, len(data)])), len(data))
     keep = np.ones(len(data), dtype=bool)
     for span in spans:
         keep[starts[span >> 32] : starts[span & 0xFFFFFFFF]] = False

@@ -7,7 +7,8 @@ byte array, so no Python loop runs over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,16 @@ _BYTE_VALUE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.u
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ORDER = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
+#: Code points of scripts written without spaces between words: Thai to Myanmar, Khmer, Tai, Chinese and Japanese.
+_UNSPACED = ((0x0E00, 0x10A0), (0x1780, 0x1800), (0x1950, 0x1A00), (0x1A20, 0x1AB0), (0x2E80, 0x3130), (0x3190, 0xA000), (0xA9E0, 0xAA00), (0xAA60, 0xAAE0), (0xF900, 0xFB00), (0xFF00, 0xFFA0), (0x20000, 0x40000))
+#: 1 for a character of such a script, 2 for a mark on the character before, 3 for a mark of no script.
+_KIND = np.zeros(0x110000, dtype=np.uint8)
+for _low, _high in _UNSPACED:
+    _KIND[_low:_high] = 1
+    if _high <= 0xFFFF:
+        _KIND[_low:_high] += np.array([unicodedata.category(chr(c))[0] == "M" for c in range(_low, _high)], dtype=np.uint8)
+_KIND[0xFE00:0xFE10] = _KIND[0xE0100:0xE01F0] = 3
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values."""
@@ -56,8 +67,28 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def _hash_piece(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Like ``word_starts``, but each character of a script without spaces is a word, together with its marks."""
     starts = word_starts(data, offsets)
+    lead = np.flatnonzero(data >= 0xE0)
+    if not len(lead):
+        return starts
+    byte = [data[np.minimum(lead + k, len(data) - 1)].astype(np.int32) & 63 for k in range(4)]
+    long = data[lead] >= 0xF0
+    kind = _KIND[np.where(long, (byte[0] & 7) << 18 | byte[1] << 12 | byte[2] << 6 | byte[3], (byte[0] & 15) << 12 | byte[1] << 6 | byte[2])]
+    unspaced = (kind == 1) | (kind == 2)
+    if not unspaced.any():
+        return starts
+    first = np.zeros(len(data) + 1, dtype=bool)
+    first[(lead + 3 + long)[unspaced]] = True  # what follows such a character is a new word
+    first[:-1] &= ~_SPACE[data]
+    first[lead[kind > 1]] = False
+    first[lead[kind == 1]] = first[starts] = True
+    return np.flatnonzero(first[:-1])
+
+
+def _hash_piece(data: np.ndarray, offsets: np.ndarray, find: Callable) -> tuple[np.ndarray, np.ndarray]:
+    starts = find(data, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     letters = np.flatnonzero(~_SPACE[data])
@@ -71,19 +102,19 @@ def _hash_piece(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(np.add.reduceat(values, first)), np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word, and for each text the range of its words.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, find: Callable = word_starts) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word, and for each text the range of its words; ``find`` says where words start.
 
     A text longer than PIECE_BYTES is hashed in pieces cut at white space.
     """
     if len(data) <= PIECE_BYTES or len(offsets) > 2:
-        return _hash_piece(data, offsets)
+        return _hash_piece(data, offsets, find)
     parts, at = [], 0
     while at < len(data):
         stop = min(at + PIECE_BYTES, len(data))
         while stop < len(data) and not _SPACE[data[stop]]:
             stop += 1
-        parts.append(_hash_piece(data[at:stop], np.array([0, stop - at]))[0])
+        parts.append(_hash_piece(data[at:stop], np.array([0, stop - at]), find)[0])
         at = stop
     words = np.concatenate(parts)
     return words, np.array([0, len(words)])

@@ -159,6 +159,15 @@ def test_repeated_passages_may_begin_and_end_anywhere(spark):
     assert got == dict(enumerate(want)) and got[30] == ["ha"] * 30
 
 
+def test_repeated_passages_in_scripts_without_spaces(spark):
+    rng = random.Random(9)
+    chinese, other = ("".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(40)) for _ in range(2))
+    thai = "".join(chr(rng.randrange(0x0E01, 0x0E2F)) + rng.choice(["", "\u0e31", "\u0e34\u0e48"]) for _ in range(50))
+    texts = [other + "。" + chinese, "abc" + chinese + "def，" + other[:20], "x " + thai, thai + "\u0e01 y"]
+    got = {r.doc_id: r.text for r in remove_repeated_spans(documents(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "abcdef，" + other[:20], 2: texts[2], 3: "\u0e01 y"}
+
+
 def test_rows_that_share_a_doc_id_keep_one_copy(spark):
     rng = random.Random(8)
     a, b, c = (" ".join(words(rng, n)) for n in (60, 50, 70))
