@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -28,14 +28,58 @@ SAMPLE_PAGES = 8
 LEAST_PAGES = 4
 
 SIDE_TAGS = UNSEEN | frozenset("nav footer aside form button select textarea dialog menu".split())
-SIDE_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|footer|masthead|comments?|replies|disqus|cookies?|consent|gdpr|notices?|alert"
+_MARKS = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|footer|masthead|comments?|replies|disqus|cookies?|consent|gdpr|notices?|alert"
     r"|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|pagination|pager|complementary|contentinfo|search)(?:$|[\s_-])"
 )
+SIDE_MARKS = re.compile(r"(?:^|[\s_-])" + _MARKS)
+#: Names that begin with a mark, such as related-posts, but not no-sidebar.
+SIDE_NAMES = re.compile(r"(?:^|\s)" + _MARKS)
+#: Elements that are never left out for a class, id or role, which on them tells of the page's layout or topic.
+FRAME_TAGS = frozenset("html body main article".split())
+#: Discussions, which may well be longer than the article.
+DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|replies|disqus)(?:$|\s|[_-](?:list|section|area|thread|wrapper|container)(?:$|\s))")
 
 
 def article(root: Node, template: set[int]) -> list[str]:
-    """Blocks of article text below ``root``, without the text nodes in ``template`` (by ``id``)."""
+    """Blocks of article text below ``root``, without the text nodes in ``template`` (by ``id``).
+
+    Forms and elements marked as something else are left out, unless they hold
+    the main element or most of the page's text. One that holds an article
+    element is left out only if its name begins with a mark and the page has
+    another article, or more text, without it.
+    """
+    frames: dict[int, set[str]] = {}
+    sizes: dict[int, int] = {}
+
+    def measure(node: Node) -> tuple[int, set[str]]:
+        size, inner = len(node.text), set()
+        for child in node.children:
+            if child.tag == "form" or child.tag not in SIDE_TAGS:
+                more, tags = measure(child)
+                size, inner = size + more, inner | tags
+        sizes[id(node)], frames[id(node)] = size, inner
+        return size, inner | {node.tag} & {"main", "article"}
+
+    total, tags = measure(root)
+
+    def beside(node: Node, teasers: bool) -> bool:
+        if node.tag in FRAME_TAGS or node.tag != "form" and not SIDE_MARKS.search(node.marks) or "main" in frames[id(node)]:
+            return False
+        if "article" in frames[id(node)]:
+            return not teasers and SIDE_NAMES.search(node.marks) is not None
+        return 2 * sizes[id(node)] <= total or DISCUSSION.search(node.marks) is not None
+
+    blocks, marked = _blocks(root, template, lambda node: beside(node, False))
+    if "article" in tags and not marked:
+        others, marked = _blocks(root, template, lambda node: beside(node, True))
+        if marked and sum(map(len, others)) > sum(map(len, blocks)):
+            return others
+    return blocks
+
+
+def _blocks(root: Node, template: set[int], beside: Callable[[Node], bool]) -> tuple[list[str], bool]:
+    """Blocks of text outside elements that are ``beside`` the article, and whether an element marks it."""
     blocks: list[str] = []
     mains: list[list[str]] = []
 
@@ -44,7 +88,7 @@ def article(root: Node, template: set[int]) -> list[str]:
             if child.tag == "#text":
                 if inside or id(child) not in template:
                     blocks.append(child.text)
-            elif child.tag in SIDE_TAGS or child.marks and SIDE_MARKS.search(child.marks) or child.tag == "header" and not inside:
+            elif child.tag in SIDE_TAGS and child.tag != "form" or beside(child) or child.tag == "header" and not inside:
                 continue
             elif child.tag in ("article", "main") and not inside:
                 start = len(blocks)
@@ -54,7 +98,7 @@ def article(root: Node, template: set[int]) -> list[str]:
                 walk(child, inside)
 
     walk(root, False)
-    return [b for main in mains for b in main] if any(mains) else blocks
+    return ([b for main in mains for b in main], True) if any(mains) else (blocks, False)
 
 
 def induce(pages: list[str]) -> str | None:

@@ -15,7 +15,7 @@ from chatkeep.llm.bpe import decode, encode
 from chatkeep.llm.language_id import fit_languages, identify_languages
 from chatkeep.llm.licenses import scan_licenses
 from chatkeep.llm.packing import pack_pieces, token_pieces
-from chatkeep.llm.page_text import extract_pages
+from chatkeep.llm.page_text import extract_pages, main_text
 from chatkeep.llm.repeated_spans import remove_repeated_spans
 from chatkeep.llm.sharding import best_fit_decreasing, even_shards, shard_documents
 from chatkeep.llm.shingle_join import shingle_components
@@ -194,6 +194,20 @@ def test_page_text(spark):
     assert got == {i: f"T{i} & x\n\nOne {i} two\n\nThree" for i in range(6)} | {6: "", 7: "", 8: "Cut of", 9: ""} | {i: f"Story {i}" for i in range(10, 15)}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><div id='sidebar'>Side</div><article>{}</article></body>",
+    "<body><div class='content no-sidebar'><h1>{}</h1></div><div class='sidebar'>Side</div></body>",
+    "<body><article class='post category-social'>{}</article><section class='related'><article>Other</article></section></body>",
+    "<body><form action='/'><nav>Menu</nav><div>{}</div></form></body>",
+    "<body><div class='promo'><main>{}</main></div><div>" + "Long list. " * 90 + "</div></body>",
+    "<body><div class='no-sidebar'><article>{}</article></div><div class='sidebar'>" + "Long list. " * 90 + "</div></body>",
+    "<body><div>{}</div><div class='related'><article>Other</article></div><div id='comments'>" + "Nice! " * 90 + "</div></body>",
+])
+def test_marks_of_the_layout_keep_the_article(page):
+    text = "The story of the day is told in this line."
+    assert main_text(page.format(text)) == text
+
+
 def test_language_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     found = identify_languages(docs.where("doc_id % 3 = 1"), fit_languages(docs.where("doc_id % 3 != 1"))).collect()
