@@ -135,15 +135,16 @@ def main_text(html: str | None, wrapper: str | None = None) -> str:
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Return page_id, url and text for every row of ``pages`` (page_id, url, html).
 
-    A wrapper is learned from at most SAMPLE_PAGES pages of a host, chosen by a
-    hash, and applied to all of them; a host with fewer than LEAST_PAGES
+    A wrapper is learned from SAMPLE_PAGES different pages of a host, chosen by
+    a hash, or all if it has fewer, and applied to all of them; a host with fewer than LEAST_PAGES
     different ones, or a row without url, has none. White space within a
     block becomes one space. NULL, empty and text-free pages give ''.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    some = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "url"), "page_id")
-    sample = pages.where("host != '' and html is not null").select("page_id", "url", "host").withColumn("place", F.row_number().over(some)).where(F.col("place") <= SAMPLE_PAGES)
+    page = F.struct(F.xxhash64("page_id", "url").alias("order"), "page_id", "url")
+    different = pages.where("host != '' and html is not null").groupBy("host", F.xxhash64("html").alias("copies")).agg(F.min(page).alias("page"))
+    sample = different.withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy("page"))).where(F.col("place") <= SAMPLE_PAGES).select("host", "page.*")
     sample = pages.join(sample.select("page_id", "url", "host"), ["page_id", "url", "host"], "left_semi")
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:

@@ -208,6 +208,13 @@ def test_marks_of_the_layout_keep_the_article(page):
     assert main_text(page.format(text)) == text
 
 
+def test_wrapper_is_learned_from_different_pages(spark):
+    plain = "<div>Welcome to our site</div><div>Story {0}</div>"
+    rows = [(i, f"http://a.example/{i}", plain.format(max(i, 95))) for i in range(100)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {max(i, 95)}" for i in range(100)}
+
+
 def test_language_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
     found = identify_languages(docs.where("doc_id % 3 = 1"), fit_languages(docs.where("doc_id % 3 != 1"))).collect()
