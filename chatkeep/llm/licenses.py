@@ -13,6 +13,22 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+
+def _gnu_notices() -> list[tuple[str, list[str]]]:
+    """The notices of the GNU licences, which may be one sentence or be cut by a semicolon."""
+    rules = []
+    for name, title, version in (
+        ("AGPL-3.0", "Affero General", "3"), ("LGPL-3.0", "Lesser General", "3"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.0", "Lesser General", "2"),
+        ("GPL-3.0", "General", "3"), ("GPL-2.0", "General", "2"), ("GPL-1.0", "General", "1"),
+    ):
+        terms = f"you can redistribute it and/or modify it under the terms of the GNU {title} Public License"
+        for which in (f"either version {version} of the License, or (at your option) any later version", f"either version {version} of the License, or any later version", f"version {version} of the License"):
+            rules += [(name, [f"{terms} as published by the Free Software Foundation, {which}"]), (name, [f"{terms} as published by the Free Software Foundation", which])]
+        rules += [(name, [f"{terms}{comma} version {version}{rest}"]) for comma in ("", ",") for rest in ("", " as published by the Free Software Foundation", ", as published by the Free Software Foundation")]
+    return rules
+
+
 #: Rules by order: licence and the sentences, one after the other, that state it.
 RULES: list[tuple[str, list[str]]] = [
     ("MIT", [
@@ -32,6 +48,12 @@ RULES: list[tuple[str, list[str]]] = [
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     ]),
+    ("BSD-3-Clause", [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+        "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission",
+    ]),
     ("BSD-2-Clause", [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
@@ -40,6 +62,15 @@ RULES: list[tuple[str, list[str]]] = [
     ("MPL-2.0", [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ]),
+    ("ISC", [
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ]),
+    *_gnu_notices(),
+    ("Unlicense", ["This is free and unencumbered software released into the public domain"]),
+    ("CC0-1.0", ["To the extent possible under law, the author has waived all copyright and related or neighboring rights"]),
+    ("CC0-1.0", ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"]),
+    ("CC0-1.0", ["CC0 1.0 Universal"]),
+    ("CC0-1.0", ["Licensed under CC0 1.0"]),
     ("GPL-3.0", ["This work is licensed under the GNU General Public License, version 3"]),
     ("GPL-2.0", ["This work is licensed under the GNU General Public License, version 2"]),
     ("Apache-2.0", ["Licensed under the Apache License, Version 2.0"]),
@@ -51,6 +82,20 @@ RULES: list[tuple[str, list[str]]] = [
     ("all-rights-reserved", ["All rights reserved"]),
 ]
 
+#: Identifiers that an SPDX line may name; those of the GNU licences without -only, -or-later or +.
+SPDX = (
+    "0BSD AFL-3.0 AGPL-1.0 AGPL-3.0 Apache-1.1 Apache-2.0 Artistic-1.0 Artistic-2.0 BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause BSD-2-Clause-Patent BSD-3-Clause BSD-3-Clause-Clear BSD-4-Clause BSL-1.0 BUSL-1.1"
+    " CC-BY-3.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-NC-SA-4.0 CC-BY-NC-ND-4.0 CC-BY-ND-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 CDDL-1.1 CECILL-2.1 CPL-1.0 ECL-2.0 EPL-1.0 EPL-2.0 EUPL-1.1 EUPL-1.2"
+    " GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 HPND ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 LPPL-1.3c MIT MIT-0 MPL-1.1 MPL-2.0 MS-PL MS-RL MulanPSL-2.0 NCSA OFL-1.1 OpenSSL OSL-3.0 PHP-3.01 PostgreSQL"
+    " PSF-2.0 Python-2.0 Ruby SSPL-1.0 Unicode-3.0 Unicode-DFS-2016 Unlicense UPL-1.0 Vim W3C WTFPL X11 Zlib ZPL-2.1"
+).split()
+_GAP = "[^a-z0-9]+"
+#: Sentences that hold a name, and how the rules have them.
+NAMED = [
+    ("neither", rf"neither{_GAP}the{_GAP}names?\b(?s:.{{1,300}}?)\bnor{_GAP}(?:the{_GAP})?names?{_GAP}of{_GAP}(?:its|their|any|the|other|{_GAP})*contributors", "neither the name of the copyright holder nor the names of its contributors"),
+    ("waived", rf"to the extent possible under law\b(?s:.{{1,300}}?)\bwaived{_GAP}all{_GAP}copyright{_GAP}and{_GAP}related{_GAP}or{_GAP}neighboring{_GAP}rights", "\nto the extent possible under law the author has waived all copyright and related or neighboring rights\n"),
+]
+
 
 def normalised(sentence: str) -> str:
     """Lower-case words with one space between them, as the scan sees them."""
@@ -65,21 +110,39 @@ def _identifiers(text: Column, known: list[str]) -> Column:
     return F.array_join(F.transform(hits, lambda s: F.concat(F.lit(" "), F.array_position(F.array(*map(F.lit, known)), s).cast("string"), F.lit(" "))), "")
 
 
+def _spdx(text: Column) -> Column:
+    """Licences that the SPDX lines of a lower-case text name, in their order."""
+    lines = F.regexp_extract_all(text, F.lit(r"spdx-license-identifier:([^\n]*)"), F.lit(1))
+    words = F.split(F.regexp_replace(F.array_join(lines, " "), r"(?<=[0-9])(?:-only|-or-later|\+)(?![a-z0-9-])", ""), r"[^a-z0-9.+-]+")
+    names = F.create_map(*(F.lit(x) for name in SPDX for x in (name.lower(), name)))
+    found = F.array_compact(F.transform(words, lambda w: F.try_element_at(names, w)))
+    return F.when(text.contains("spdx-license-identifier:"), found).otherwise(F.array().cast("array<string>"))
+
+
+def _paragraphs(text: Column) -> Column:
+    """``text`` with its wrapped lines joined; a line without letters or digits, or with a copyright, ends a paragraph."""
+    parted = F.regexp_replace(text, r"\n[^\p{L}\p{N}\n]*(?=\n)", "\n")
+    parted = F.when(text.contains("copyright"), F.regexp_replace(parted, r"(copyright\s+(?:\(c\)|©|[0-9])[^\n]*\n)", "$1\n")).otherwise(parted)
+    return F.regexp_replace(parted, r"(?<!\n)\n(?!\n)", " ")
+
+
 def scan_licenses(docs: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """Licences stated in every whole text of ``docs`` (doc_id, text).
 
-    Returns doc_id, license (that of the first rule that matches, else NULL),
-    licenses (those of all matching rules, in the order of ``rules``) and
-    n_sentences (licence sentences found). A rule matches when its sentences
+    Returns doc_id, license (the first of licenses, else NULL), licenses (those
+    that SPDX lines name, then those of all matching rules in the order of
+    ``rules``) and n_sentences (licence sentences and SPDX names found). A rule matches when its sentences
     follow one another with no other licence sentence between. Sentences may
     end with the line or run over it. NULL and empty texts state nothing.
     """
     known = list(dict.fromkeys(normalised(s) for _, sentences in rules for s in sentences))
     patterns = [(name, "".join(f" {known.index(normalised(s)) + 1} " for s in sentences)) for name, sentences in rules]
     text = F.lower(F.coalesce("text", F.lit("")))
+    for word, pattern, known_as in NAMED:
+        text = F.when(text.contains(word), F.regexp_replace(text, pattern, known_as)).otherwise(text)
     # a notice stands on lines of its own, or is wrapped over several
-    found = docs.select("doc_id", _identifiers(text, known).alias("lines"), _identifiers(F.regexp_replace(text, r"(?<!\n)\n(?!\n)", " "), known).alias("wrapped"))
+    found = docs.select("doc_id", _spdx(text).alias("spdx"), _identifiers(text, known).alias("lines"), _identifiers(_paragraphs(text), known).alias("wrapped"))
     stated = [F.when(F.col("lines").contains(p) | F.col("wrapped").contains(p), F.lit(name)) for name, p in patterns]
-    sentences = F.greatest(*(F.size(F.split(F.trim(c), " +")) - F.when(F.length(c) == 0, 1).otherwise(0) for c in ("lines", "wrapped")))
-    found = found.select("doc_id", F.array_distinct(F.array_compact(F.array(*stated))).alias("licenses"), sentences.alias("n_sentences"))
+    sentences = F.greatest(*(F.size(F.split(F.trim(c), " +")) - F.when(F.length(c) == 0, 1).otherwise(0) for c in ("lines", "wrapped"))) + F.size("spdx")
+    found = found.select("doc_id", F.array_distinct(F.concat("spdx", F.array_compact(F.array(*stated)))).alias("licenses"), sentences.alias("n_sentences"))
     return found.select("doc_id", F.get("licenses", F.lit(0)).alias("license"), "licenses", "n_sentences")

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from chatkeep.llm.bpe import decode, encode
 from chatkeep.llm.language_id import fit_languages, identify_languages
-from chatkeep.llm.licenses import scan_licenses
+from chatkeep.llm.licenses import RULES, scan_licenses
 from chatkeep.llm.packing import pack_pieces, token_pieces
 from chatkeep.llm.page_text import extract_pages, main_text
 from chatkeep.llm.repeated_spans import remove_repeated_spans
@@ -185,6 +186,21 @@ def test_licenses(spark):
     assert got == {0: ["MIT"], 1: ["Apache-2.0"], 2: [], 3: [], 4: []}
 
 
+def test_standard_licence_notices(spark):
+    rules = {name: ". ".join(sentences) + "." for name, sentences in reversed(RULES[:6])}
+    gnu = "This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version."
+    comment = lambda text, end="\n": end.join(["/*", " * Copyright (c) 2020 Example", " *", *(" * " + line for line in textwrap.wrap(text, 60)), " */"])
+    cases = [
+        (gnu.format(":", "General", ",", 3), "GPL-3.0"), (gnu.format(";", "General", ";", 2), "GPL-2.0"), (gnu.format(":", "Affero General", ",", 3), "AGPL-3.0"), (gnu.format(";", "Lesser General", ";", 2.1), "LGPL-2.1"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", "GPL-2.0"), ("/* SPDX-License-Identifier: (Zlib OR MIT) */", "Zlib"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"), ("To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to\nthis work.", "CC0-1.0"),
+        (comment(rules["BSD-3-Clause"].replace("the copyright holder", "Example Inc.")), "BSD-3-Clause"), (comment(rules["BSD-2-Clause"]), "BSD-2-Clause"),
+        (comment(rules["MIT"]), "MIT"), (comment(rules["ISC"], "\r\n"), "ISC"), ("Copyright 2020 Example\r\n\r\n" + "\r\n".join(textwrap.wrap(rules["MIT"], 60)), "MIT"),
+    ]
+    got = {r.doc_id: r.license for r in scan_licenses(documents(spark, [text for text, _ in cases])).collect()}
+    assert got == {i: name for i, (_, name) in enumerate(cases)}
+
+
 def test_page_text(spark):
     page = "<html><body><nav><a>Menu</a></nav><div class='cookie-notice'>Accept</div><article><h1>T{0} &amp; x</h1><p>One\n {0}<br>two<p><b>Three</b></article><section id='comments'><p>Nice</p></section><p>Own line</p></body>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(6)] + [(6, None, None), (7, "x", ""), (8, "http://b.example", "<p>Cut <i>of"), (9, "http://b.example", "<script>var a='<p>no</p>'</script>")]
