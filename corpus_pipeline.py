@@ -17,8 +17,14 @@ from chatkeep.llm.shingle_join import shingle_components
 from chatkeep.llm.tables import materialize, small_side, with_row_ids
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; NULL, empty and letterless texts go."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Keep documents whose language can be told; NULL, empty and letterless texts go.
+
+    If no text with letters has a language to learn from, all texts with letters stay.
+    """
+    model = fit_languages(docs)
+    if model.families is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

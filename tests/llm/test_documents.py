@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chatkeep.llm.bpe import decode, encode
@@ -20,7 +21,7 @@ from chatkeep.llm.page_text import extract_pages, main_text
 from chatkeep.llm.repeated_spans import remove_repeated_spans
 from chatkeep.llm.sharding import best_fit_decreasing, even_shards, shard_documents
 from chatkeep.llm.shingle_join import shingle_components
-from corpus_pipeline import distinct_documents
+from corpus_pipeline import distinct_documents, known_language
 
 from ..conftest import data_dir
 
@@ -240,6 +241,13 @@ def test_language_of_held_out_documents(spark):
     assert identify_languages(documents(spark, ["the"]), fit_languages(docs.limit(0))).first().lang_pred == "und"
 
 
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_texts_stay_without_languages_to_learn_from(spark, lang):
+    texts = ["A text.", None, "", "12 %", "Слово"]
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("text") == "12 %", lang))
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [0, 4]
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
