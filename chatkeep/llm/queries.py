@@ -21,6 +21,7 @@ from chatkeep.llm.page_text import extract_pages
 from chatkeep.llm.repeated_spans import remove_repeated_spans
 from chatkeep.llm.sharding import shard_documents
 from chatkeep.llm.shingle_join import shingle_components
+from chatkeep.llm.token_counts import count_tokens
 from chatkeep.llm.vector_duplicates import near_duplicate_vectors
 from chatkeep.llm.vector_search import nearest_vectors
 
@@ -93,3 +94,9 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near-equal bytes, equal texts in the same shard."""
     sharded = shard_documents(_table(spark, folder, "documents"), 16)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    return count_tokens(docs, vocabulary("byte_bpe_50k.json")).withColumn("over_limit", F.col("n_tokens") > 512)
