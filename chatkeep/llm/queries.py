@@ -21,7 +21,9 @@ from chatkeep.llm.page_text import extract_pages
 from chatkeep.llm.repeated_spans import remove_repeated_spans
 from chatkeep.llm.sharding import shard_documents
 from chatkeep.llm.shingle_join import shingle_components
+from chatkeep.llm.tables import materialize
 from chatkeep.llm.token_counts import count_tokens
+from chatkeep.llm.vector_codes import codebooks_digest, encode_vectors
 from chatkeep.llm.vector_duplicates import near_duplicate_vectors
 from chatkeep.llm.vector_search import nearest_vectors
 
@@ -100,3 +102,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
     docs = _table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
     return count_tokens(docs, vocabulary("byte_bpe_50k.json")).withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, the squared error that this costs, and the error of all with its label."""
+    codes, books = encode_vectors(_table(spark, folder, "embeddings"), parts=4, entries=256, rounds=4)
+    codes = materialize(codes, "codes")
+    labels = materialize(codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "labels")
+    code = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    found = codes.join(labels, F.col("label").eqNullSafe(F.col("_label")))
+    return found.select("vec_id", code.alias("code"), "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
