@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatkeep.llm.bpe import decode, encode
+from chatkeep.llm.filter_audit import filter_audit
 from chatkeep.llm.language_id import fit_languages, identify_languages
 from chatkeep.llm.licenses import scan_licenses
 from chatkeep.llm.packing import pack_pieces, token_pieces
@@ -112,3 +113,8 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     code = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
     found = codes.join(labels, F.col("label").eqNullSafe(F.col("_label")))
     return found.select("vec_id", code.alias("code"), "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order."""
+    return filter_audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -215,7 +215,7 @@ def _codes(trees: DataFrame, books: np.ndarray, df: DataFrame) -> DataFrame:
     parts = len(books)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = [EntryTree(book) for book in books]
+        entries = [EntryTree(book) for book in books if len(book)]
         for batch in batches:
             for row, (block, places) in enumerate(zip(_points(batch, "points", parts), _points(batch, "places", parts))):
                 codes, errors = np.zeros((block.shape[1], parts), dtype=np.int32), np.zeros(block.shape[1], dtype=np.int64)
