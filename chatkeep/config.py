@@ -43,6 +43,7 @@ GENERAL_TIERS: tuple[int, ...] = (1000, 500, 200, 100, 50, 10, 1)
 class Site:
     as_of: int = to_ms("2025-07-01T00:00:00")
     cutoff: int = to_ms("2024-10-01T00:00:00")
+    opened: int = to_ms("2020-02-15T00:00:00")  # the server's start, for histories
     # Reports.
     team_suffix: str = "-study"
     min_posts: int = 2
@@ -79,12 +80,12 @@ class Site:
 def read_site(path: str) -> Site:
     """A site's settings from a JSON file with the fields of :class:`Site`.
 
-    ``as_of`` and ``cutoff`` are times such as ``2025-07-01T00:00:00`` (UTC).
+    ``as_of``, ``cutoff`` and ``opened`` are times such as ``2025-07-01T00:00:00`` (UTC).
     An unknown field is an error.
     """
     with open(path, encoding="utf-8") as file:
         given = json.load(file)
-    for name in ("as_of", "cutoff"):
+    for name in ("as_of", "cutoff", "opened"):
         if isinstance(given.get(name), str):
             given[name] = to_ms(given[name])
     given = {k: tuple(v) if isinstance(v, list) else v for k, v in given.items()}

@@ -69,6 +69,11 @@ def user_activity_matrix(spark: SparkSession, snapshot_dir: str, site: Site = SA
     return reports.activity_matrix(s, site)
 
 
+def activity_history(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    s = load(spark, snapshot_dir, "posts", "channels")
+    return activity.activity_history(s["posts"], s["channels"], site.as_of, site.opened)
+
+
 def posting_summary(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
     s = load(spark, snapshot_dir, "posts")
     return activity.posting_summary(s["posts"], site.as_of, site.cutoff)
@@ -232,6 +237,14 @@ def file_reconciliation(spark: SparkSession, snapshot_dir: str, site: Site = SAM
     )
 
 
+def storage_usage(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    s = load(spark, snapshot_dir, "storagefiles", "fileinfo", "teams", "users", "emoji")
+    return files.storage_usage(
+        s["storagefiles"], _referenced(s), files.attachment_paths(s["fileinfo"]),
+        min_files=site.min_files, protected=site.protected_prefixes,
+    )
+
+
 # -------------------------------------------------------------------- upkeep
 
 

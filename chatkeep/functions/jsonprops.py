@@ -66,11 +66,28 @@ def is_string(doc: Column, key: str, value: str) -> Column:
     return F.when(doc.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(hit, F.lit(False)))
 
 
-def without_key(doc: Column, key: str) -> Column:
-    """The object ``doc`` without top-level ``key``, as JSON text.
+def _quoted(text: Column) -> Column:
+    """``text`` as a JSON string."""
+    listed = F.to_json(F.array(text))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
 
-    Other members keep their values and types. NULL when ``doc`` is not an
-    object.
+
+def without_key(text: Column | str, key: str) -> Column:
+    """The JSON object ``text`` without top-level ``key``, as JSON text.
+
+    Other members keep their values and types: numbers are carried as they are
+    written, so integers of any length and ``1.0`` stay what they are. A
+    repeated key keeps its last value. NULL when ``text`` is not an object.
     """
-    as_map = doc.try_cast("map<string,variant>")
-    return F.to_json(F.map_filter(as_map, lambda k, v: k != F.lit(key)))
+    text = F.col(text) if isinstance(text, str) else text
+    members = F.map_entries(F.from_json(text, "map<string,string>"))  # strings without their quotes, the rest as written
+    typed = parse(text).try_cast("map<string,variant>")
+    names = F.reverse(F.transform(members, lambda m: m["key"]))
+    kept = F.filter(members, lambda m, i: (m["key"] != key) & (i == F.size(names) - F.array_position(names, m["key"])))
+
+    def written(m: Column) -> Column:
+        is_text = F.schema_of_variant(F.element_at(typed, m["key"])) == "STRING"
+        value = F.when(is_text, _quoted(m["value"])).otherwise(F.coalesce(m["value"], F.lit("null")))
+        return F.concat(_quoted(m["key"]), F.lit(":"), value)
+
+    return F.when(typed.isNotNull(), F.concat(F.lit("{"), F.array_join(F.transform(kept, written), ","), F.lit("}")))

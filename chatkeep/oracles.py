@@ -37,6 +37,7 @@ def parameters(site: Site) -> dict[str, object]:
         "as_of": a,
         "as_of_sec": floor_second(a),
         "cutoff": site.cutoff,
+        "opened": site.opened,
         "ago_day": ago(a, days=1),
         "ago_week": ago(a, days=7),
         "ago_month": ago(a, months=1),

@@ -7,10 +7,10 @@ Counts are 0, never NULL, when nothing qualifies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatkeep.functions.timewin import ago
+from chatkeep.functions.timewin import DAY_MS, ago, from_ms
 
 WINDOWS = ("day", "week", "month", "cutoff")
 
@@ -153,6 +153,51 @@ def user_activity_matrix(
     return online.unionByName(posted)
 
 
+def activity_history(posts: DataFrame, channels: DataFrame, as_of: int, opened: int) -> DataFrame:
+    """The four posting counts of the activity matrix for every day from ``opened`` to ``as_of``.
+
+    Both are taken as whole days (UTC). A row states how many users had posted
+    by 00:00 of its day: in the day, week and calendar month before, and since
+    ``opened``. Days without posts have rows, too. Channel types are today's.
+
+    A post counts on a range of days. Posts are first reduced to the days on
+    which each user posted in each kind of channel. In a user's order, each
+    day's range is cut off where the next begins, so the ranges cover each day
+    at most once; adding up their starts and ends then gives the numbers of
+    users without matching posts and days.
+    """
+    first, last = (F.lit(from_ms(t).date()) for t in (opened, as_of))
+    wanted = (F.col("createat") > ago(opened - opened % DAY_MS, months=1)) & (F.col("createat") <= as_of - as_of % DAY_MS)
+    day = F.date_from_unix_date(F.ceil(F.col("createat") / DAY_MS).cast("int"))  # the first 00:00 that it is before, or at
+    days = posts.where(wanted & F.col("userid").isNotNull()).select("userid", "channelid", day.alias("start")).distinct()
+    kind = F.when(F.col("type") == "O", "public").when(F.col("type") == "P", "private").when(F.col("type").isNotNull(), "direct")
+    kinds = channels.select(F.col("id").alias("channelid"), kind.alias("_kind"))
+    both = F.explode(F.array_compact(F.array(F.lit("any"), "_kind"))).alias("kind")
+    days = days.join(kinds, "channelid", "left").select("userid", "start", both).distinct()
+
+    of_user = Window.partitionBy("userid", "kind").orderBy("start")
+    month = F.add_months("start", 1)  # a day that the next month lacks counts until that month is over
+    ends = {
+        "day": F.date_add("start", 1),
+        "week": F.date_add("start", 7),
+        "month": F.when(F.dayofmonth(month) == F.dayofmonth("start"), month).otherwise(F.date_add(month, 1)),
+    }
+    days = days.withColumn("next", F.lead("start").over(of_user)).withColumn("before", F.lag("start").over(of_user))
+    changes = []
+    for w, end in ends.items():
+        changes += [(w, F.greatest("start", first), 1), (w, F.greatest(F.least(end, "next"), first), -1)]
+    new = (F.col("start") > first) & (F.col("before").isNull() | (F.col("before") <= first))
+    changes.append(("cutoff", F.when(new, F.col("start")), 1))
+    steps = F.array(*(F.struct(F.lit(w).alias("window"), at.alias("at"), F.lit(n).alias("n")) for w, at, n in changes))
+    sums = days.select("kind", F.inline(steps)).groupBy("kind", "at").agg(*(F.sum(F.when(F.col("window") == w, F.col("n"))).alias(w) for w in WINDOWS))
+
+    metrics = F.array(*(F.struct(F.lit(m).alias("metric"), F.lit(k).alias("kind")) for m, k in MATRIX_METRICS[1:]))
+    calendar = posts.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("at"), metrics.alias("m")).select("at", F.inline("m"))
+    so_far = Window.partitionBy("metric").orderBy("at")
+    counts = (F.coalesce(F.sum(w).over(so_far), F.lit(0)).alias(f"cnt_{w}") for w in WINDOWS)
+    return calendar.join(sums, ["kind", "at"], "left").select(F.col("at").alias("day"), "metric", *counts)
+
+
 SUMMARY_PERIODS = (("24 hours", "day"), ("7 days", "week"), ("since cutoff", "cutoff"))
 
 

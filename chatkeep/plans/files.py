@@ -2,15 +2,17 @@
 
 The result is a manifest; nothing is deleted. Paths of the inventory are
 normalized (no leading ``./``, no trailing ``/``) and then compared
-exactly with the referenced paths, which are taken as stored.
+exactly with the referenced paths, which are taken as stored. Listing and
+references meet once, in :func:`path_flags`; all jobs here read its flags.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatkeep.functions.paths import depth, normalize, proper_ancestors
+from chatkeep.session import store
 
 
 class InventoryGuardError(RuntimeError):
@@ -66,16 +68,40 @@ def referenced_paths(fileinfo: DataFrame, teams: DataFrame, users: DataFrame, em
     return referenced_union(fileinfo, teams, users, emoji).distinct()
 
 
-def normalized_inventory(storagefiles: DataFrame) -> DataFrame:
-    """Inventory rows with normalized paths (path, is_dir)."""
-    return storagefiles.select(normalize(F.col("path")).alias("path"), "is_dir")
+def path_flags(storagefiles: DataFrame, referenced: DataFrame, attachments: DataFrame | None = None) -> DataFrame:
+    """What is known of every path: one row per path of the listing or of a table row.
+
+    Columns: path, ``file`` and ``directory`` (listed as such), ``size`` (the
+    largest listed for the file), ``referenced``, and ``attachment`` (one of
+    ``attachments``). All sides are combined map-side and meet in one shuffle.
+    """
+    no = F.lit(False)
+    listed = storagefiles.select(
+        normalize(F.col("path")).alias("path"), (~F.col("is_dir")).alias("file"), F.col("is_dir").alias("directory"),
+        F.when(~F.col("is_dir"), F.col("size")).alias("size"), no.alias("referenced"), no.alias("attachment"),
+    )
+    rows = listed
+    for paths, attachment in ((referenced, False), (attachments, True)):
+        if paths is not None:
+            size = F.lit(None).cast("long").alias("size")
+            rows = rows.unionByName(paths.select("path", no.alias("file"), no.alias("directory"), size, F.lit(True).alias("referenced"), F.lit(attachment).alias("attachment")))
+    flags = [F.bool_or(c).alias(c) for c in ("file", "directory", "referenced", "attachment")]
+    return rows.groupBy("path").agg(*flags, F.max("size").alias("size"))
+
+
+def is_orphan(protected: tuple[str, ...]) -> Column:
+    """Whether a row of :func:`path_flags` is a file that nothing refers to, outside the protected folders."""
+    found = F.col("file") & ~F.col("referenced")
+    for prefix in protected:
+        found &= ~F.col("path").startswith(prefix)
+    return found
 
 
 # Rows of the listing looked at before counting all distinct paths.
 GUARD_SAMPLE_ROWS = 100_000
 
 
-def check_guard(files: DataFrame, referenced: DataFrame, min_files: int) -> None:
+def check_guard(storagefiles: DataFrame, referenced: DataFrame, min_files: int) -> None:
     """Fail when the listing holds fewer than ``min_files`` distinct file paths
     or when nothing is referenced: a near-empty listing usually means the
     store is not mounted, and an empty reference set means the tables are.
@@ -83,7 +109,7 @@ def check_guard(files: DataFrame, referenced: DataFrame, min_files: int) -> None
     The first ``GUARD_SAMPLE_ROWS`` rows usually settle the count; only a
     listing whose prefix is nearly all repeats is counted in full.
     """
-    paths = files.select("path")
+    paths = storagefiles.where(~F.col("is_dir")).select(normalize(F.col("path")).alias("path"))
     n = paths.limit(max(GUARD_SAMPLE_ROWS, min_files)).distinct().count()
     if n < min_files:
         n = paths.distinct().limit(min_files).count()
@@ -93,28 +119,34 @@ def check_guard(files: DataFrame, referenced: DataFrame, min_files: int) -> None
         raise InventoryGuardError("no table row refers to any stored path")
 
 
-def _orphans(files: DataFrame, referenced: DataFrame, protected: tuple[str, ...]) -> DataFrame:
-    candidates = files.select("path").distinct().join(referenced, "path", "left_anti")
-    for prefix in protected:
-        candidates = candidates.where(~F.col("path").startswith(prefix))
-    return candidates
-
-
 def orphan_files(
     storagefiles: DataFrame,
     referenced: DataFrame,
     *,
     min_files: int = 3,
     protected: tuple[str, ...] = ("brand/", "plugins/"),
-    guard: bool = True,
 ) -> DataFrame:
     """Distinct inventory files (not directories) that nothing refers to,
     outside the protected folders."""
-    inv = normalized_inventory(storagefiles)
-    files = inv.where(~F.col("is_dir"))
-    if guard:
-        check_guard(files, referenced, min_files)
-    return _orphans(files, referenced, protected)
+    check_guard(storagefiles, referenced, min_files)
+    return path_flags(storagefiles, referenced).where(is_orphan(protected)).select("path")
+
+
+def _left_empty(flags: DataFrame, protected: tuple[str, ...]) -> DataFrame:
+    """Directories (path, depth) with no surviving file below them.
+
+    Directories are every proper ancestor of a listed path plus rows listed
+    as directories; the root is not one. Each path tells its ancestors
+    whether it survives as a file, and one aggregation with a map-side
+    combine settles them all, so a directory holding most files costs one row
+    per partition.
+    """
+    listed = flags.where(F.col("file") | F.col("directory"))
+    survives = F.col("file") & ~is_orphan(protected)
+    told = listed.select(F.explode(proper_ancestors(F.col("path"))).alias("path"), survives.alias("occupied"))
+    own = listed.where("directory").select("path", F.lit(False).alias("occupied"))
+    dirs = told.unionByName(own).where(F.col("path") != "").groupBy("path").agg(F.bool_or("occupied").alias("occupied"))
+    return dirs.where(~F.col("occupied")).select("path", depth(F.col("path")).alias("depth"))
 
 
 def empty_directories(
@@ -123,31 +155,10 @@ def empty_directories(
     *,
     min_files: int = 3,
     protected: tuple[str, ...] = ("brand/", "plugins/"),
-    guard: bool = True,
 ) -> DataFrame:
-    """Directories with no surviving file below them, deepest first.
-
-    Directories are every proper ancestor of an inventory path plus rows
-    marked as directories; the root is not one. Surviving files are files
-    that are not orphans. Each surviving file marks all its ancestors as
-    occupied; the ancestor sets are deduplicated with a map-side combine,
-    so a directory holding most files costs one row per partition.
-    """
-    inv = normalized_inventory(storagefiles)
-    files = inv.where(~F.col("is_dir"))
-    if guard:
-        check_guard(files, referenced, min_files)
-    orphans = _orphans(files, referenced, protected)
-    dirs = (
-        inv.select(F.explode(proper_ancestors(F.col("path"))).alias("path"))
-        .unionByName(inv.where(F.col("is_dir")).select("path"))
-        .where(F.col("path") != "")
-        .distinct()
-    )
-    surviving = files.select("path").distinct().join(orphans, "path", "left_anti")
-    occupied = surviving.select(F.explode(proper_ancestors(F.col("path"))).alias("path")).distinct()
-    empty = dirs.join(occupied, "path", "left_anti")
-    return empty.select("path", depth(F.col("path")).alias("depth")).orderBy(F.desc("depth"), "path")
+    """Directories that removing the orphan files leaves empty, deepest first."""
+    check_guard(storagefiles, referenced, min_files)
+    return _left_empty(path_flags(storagefiles, referenced), protected).orderBy(F.desc("depth"), "path")
 
 
 def file_reconciliation(
@@ -158,13 +169,41 @@ def file_reconciliation(
     protected: tuple[str, ...] = ("brand/", "plugins/"),
 ) -> DataFrame:
     """The cleanup manifest: orphan files (kind 'file') and the directories
-    they leave empty (kind 'dir'), after the guard."""
-    inv = normalized_inventory(storagefiles)
-    check_guard(inv.where(~F.col("is_dir")), referenced, min_files)
-    files = orphan_files(storagefiles, referenced, min_files=min_files, protected=protected, guard=False)
-    dirs = empty_directories(storagefiles, referenced, min_files=min_files, protected=protected, guard=False)
-    return (
-        files.select("path", F.lit("file").alias("kind"), depth(F.col("path")).alias("depth"))
-        .unionByName(dirs.select("path", F.lit("dir").alias("kind"), "depth"))
-        .orderBy(F.desc("depth"), "kind", "path")
+    they leave empty (kind 'dir'), after the guard. The flags are stored once
+    and read for both."""
+    check_guard(storagefiles, referenced, min_files)
+    flags = store(path_flags(storagefiles, referenced), "path-flags")
+    files = flags.where(is_orphan(protected)).select("path", F.lit("file").alias("kind"), depth(F.col("path")).alias("depth"))
+    dirs = _left_empty(flags, protected).select("path", F.lit("dir").alias("kind"), "depth")
+    return files.unionByName(dirs).orderBy(F.desc("depth"), "kind", "path")
+
+
+def storage_usage(
+    storagefiles: DataFrame,
+    referenced: DataFrame,
+    attachments: DataFrame,
+    *,
+    min_files: int = 3,
+    protected: tuple[str, ...] = ("brand/", "plugins/"),
+) -> DataFrame:
+    """Per top folder: files and bytes stored, what the cleanup can free, and attachments that are lost.
+
+    ``folder`` is the part of a path before its first ``/``, '' for names in
+    the root. ``missing_files`` are ``attachments`` that the listing lacks.
+    """
+    check_guard(storagefiles, referenced, min_files)
+    flags = path_flags(storagefiles, referenced, attachments)
+    folder = F.when(F.col("path").contains("/"), F.substring_index("path", "/", 1)).otherwise("")
+    missing, orphan = F.col("attachment") & ~F.col("file"), is_orphan(protected)
+    held = flags.where(F.col("file") | missing).select(folder.alias("folder"), "file", "size", missing.alias("missing"), orphan.alias("orphan"))
+
+    def size(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("size"))), F.lit(0))
+
+    return held.groupBy("folder").agg(
+        F.count_if("file").alias("files"),
+        size(F.col("file")).alias("bytes"),
+        F.count_if("orphan").alias("orphan_files"),
+        size(F.col("orphan")).alias("orphan_bytes"),
+        F.count_if("missing").alias("missing_files"),
     )

@@ -400,7 +400,7 @@ def _strip_prop(t: DataFrame, s: Snapshot, site: Site) -> DataFrame:
     return t.withColumns(
         {
             "_hit": present,
-            "_new_props": F.when(present, jsonprops.without_key(doc, STRIPPED_PROP)).otherwise(F.col("props")),
+            "_new_props": F.when(present, jsonprops.without_key("props", STRIPPED_PROP)).otherwise(F.col("props")),
         }
     )
 

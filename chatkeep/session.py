@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chatkeep.functions.jsonprops import DUPLICATE_KEYS_CONF
 
@@ -62,3 +62,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below :func:`checkpoint_root`."""
     return f"{checkpoint_root(spark)}/chatkeep/{job}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder and read it back, for tables that a job reads several times."""
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
