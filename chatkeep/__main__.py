@@ -70,6 +70,13 @@ def main(argv: list[str] | None = None) -> int:
         status = run_reports(snap, site, args.output, weekly=args.weekly)
         print(status)
         return 0 if all(v == "ok" for v in status.values()) else 1
+    if args.job == "messages":
+        from chatkeep.plans.messages import write_messages
+
+        if not args.output:
+            p.error("messages needs --output")
+        write_messages(entrypoints.configured_reports(spark, args.snapshot_dir, site), args.output)
+        return 0
     if args.job == "badges":
         from chatkeep.plans.badges import run_badges
 

@@ -10,7 +10,7 @@ command line and the tests run on.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 
 from chatkeep.functions.timewin import to_ms
 
@@ -49,6 +49,9 @@ class Site:
     min_posts: int = 2
     base_url: str = "https://chat.example.org"
     top_k: int = 30
+    daily_reports: tuple[str, ...] = ("channel_activity", "user_activity_matrix", "posting_summary")
+    weekly_reports: tuple[str, ...] = ("top_reacted_posts",)
+    week: bool = True  # whether the weekly reports are due
     # Badges and the posters' club.
     banned: tuple[str, ...] = ()
     ignored: tuple[str, ...] = ()
@@ -85,6 +88,9 @@ def read_site(path: str) -> Site:
     """
     with open(path, encoding="utf-8") as file:
         given = json.load(file)
+    unknown = sorted(set(given) - {f.name for f in fields(Site)})
+    if unknown:
+        raise ValueError(f"unknown settings in {path}: {', '.join(unknown)}")
     for name in ("as_of", "cutoff", "opened"):
         if isinstance(given.get(name), str):
             given[name] = to_ms(given[name])
@@ -96,6 +102,7 @@ def read_site(path: str) -> Site:
 
 # Settings of the deployment the sample snapshots were exported from.
 SAMPLE_SITE = Site(
+    bot_ids=("tbq7tazhi9qei8yft5i4f48x7o", "89srb477cyqwgtues6whubh94n", "ksxu33dkx1ybmkau16ht4atsnb", "qzk7pdcxp5ubqpxm9hkjxn95mb"),
     banned=("89srb477cyqwgtues6whubh94n",),
     ignored=("n7b89ecoyq8cnd3kypdtked6qa",),
     sentinel="iixcobrpogo6grdcaqz74yidcb",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chatkeep.config import SAMPLE_SITE, Site
 from chatkeep.functions.timewin import ago
 from chatkeep.operators.dangling import clear_facts
-from chatkeep.plans import activity, badges, channels, files, reports
+from chatkeep.plans import activity, badges, channels, files, messages, reports
 from chatkeep.plans.maintenance import rules as rulebook
 from chatkeep.plans.maintenance.nightly import cascade_orphans, run_nightly
 from chatkeep.plans.maintenance.validate import dangling_reference_counts as _dangling_counts
@@ -70,6 +70,7 @@ def user_activity_matrix(spark: SparkSession, snapshot_dir: str, site: Site = SA
 
 
 def activity_history(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """How many people had posted by each day since the server's start: in a day, week, month and in all."""
     s = load(spark, snapshot_dir, "posts", "channels")
     return activity.activity_history(s["posts"], s["channels"], site.as_of, site.opened)
 
@@ -109,14 +110,23 @@ def top_reacted_posts(spark: SparkSession, snapshot_dir: str, site: Site = SAMPL
     return reports.top_posts(s, site)
 
 
+def _report_snapshot(spark: SparkSession, snapshot_dir: str) -> Snapshot:
+    """The tables that reports read, as far as the folder has them: a report that lacks one fails alone."""
+    prepare(spark)
+    return read_snapshot(spark, snapshot_dir, (), optional=("users", "userstatus", "sessions", "posts", "channels", "teams", "reactions"))
+
+
 def daily_stats_reports(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
-    s = load(spark, snapshot_dir, "users", "userstatus", "sessions", "posts", "channels", "teams")
-    return reports.report_rows(s, site, weekly=False)
+    return reports.report_rows(_report_snapshot(spark, snapshot_dir), site, weekly=False)
 
 
 def weekly_stats_reports(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
-    s = load(spark, snapshot_dir, "users", "userstatus", "sessions", "posts", "channels", "teams", "reactions")
-    return reports.report_rows(s, site, weekly=True)
+    return reports.report_rows(_report_snapshot(spark, snapshot_dir), site, weekly=True)
+
+
+def configured_reports(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """The reports that the site's settings list, each as a message with the marker that lets it expire."""
+    return messages.configured_reports(spark, _report_snapshot(spark, snapshot_dir), site)
 
 
 def report_lines(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
@@ -176,6 +186,11 @@ def membership_badges(spark: SparkSession, snapshot_dir: str, site: Site = SAMPL
     return badges.membership_badges(s["channelmembers"], site.membership_rules)
 
 
+def static_badges(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """The badges that settings alone give: bots and fixed lists, with the holders' names."""
+    return badges.static_badges(load(spark, snapshot_dir, "users")["users"], site)
+
+
 def badge_assignments(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
     s = load(spark, snapshot_dir, "posts", "users", "channelmembers")
     m = badges.author_measures(s["posts"], s["users"], site.as_of)
@@ -238,6 +253,7 @@ def file_reconciliation(spark: SparkSession, snapshot_dir: str, site: Site = SAM
 
 
 def storage_usage(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """Files, orphans and lost attachments per top folder of the file store."""
     s = load(spark, snapshot_dir, "storagefiles", "fileinfo", "teams", "users", "emoji")
     return files.storage_usage(
         s["storagefiles"], _referenced(s), files.attachment_paths(s["fileinfo"]),

@@ -19,6 +19,7 @@ from chatkeep.config import Site
 from chatkeep.functions.timewin import from_ms
 from chatkeep.plans import activity, channels
 from chatkeep.plans.maintenance.rules import marker
+from chatkeep.session import store
 from chatkeep.sources.snapshot import Snapshot
 
 DAILY_MARKER = marker("AUTODELETE-WEEK")
@@ -85,14 +86,24 @@ WEEKLY_MODULES: dict[str, Callable[[Snapshot, Site], DataFrame]] = {
 }
 
 
+def failure(exc: Exception) -> str:
+    """What went wrong in a report, in one line."""
+    return f"{type(exc).__name__}: {exc}".split("\n", 1)[0]
+
+
 def report_rows(snap: Snapshot, site: Site, weekly: bool = False) -> DataFrame:
-    """All numbers of the daily (and with ``weekly`` the weekly) reports."""
-    modules = dict(DAILY_MODULES)
-    if weekly:
-        modules.update(WEEKLY_MODULES)
+    """All numbers of the daily (and with ``weekly`` the weekly) reports.
+
+    Each module runs on its own. One that fails leaves a row with the label
+    ERROR, the reason as its measure and no value.
+    """
+    modules = DAILY_MODULES | (WEEKLY_MODULES if weekly else {})
     out = None
-    for build in modules.values():
-        part = build(snap, site)
+    for name, build in modules.items():
+        try:
+            part = store(build(snap, site), "report")
+        except Exception as exc:  # a broken module must not stop the others
+            part = snap.spark.createDataFrame([(name, "ERROR", failure(exc), None)], "report string, label string, measure string, value long")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -212,7 +223,7 @@ def run_reports(snap: Snapshot, site: Site, out_dir: str, weekly: bool = False)
             write_report(LINE_MODULES[name](snap, site), path, prefix)
             status[name] = "ok"
         except Exception as exc:  # a broken module must not stop the others
-            text = f"{ERROR_MARKER} The report {name} could not be made\n```\n{type(exc).__name__}: {exc}\n```"
+            text = f"{ERROR_MARKER} The report {name} could not be made\n```\n{failure(exc)}\n```"
             spark.createDataFrame([(text,)], "line string").write.mode("errorifexists").text(f"{path}-error")
             status[name] = "error"
     return status

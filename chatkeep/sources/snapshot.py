@@ -72,7 +72,7 @@ def read_snapshot(
     others must exist.
     """
     snap = Snapshot()
-    for name in tables or CHAT_TABLES:
+    for name in CHAT_TABLES if tables is None else tables:
         snap[name] = read_table(spark, root, name)
     for name in optional:
         if name in snap or name not in TABLE_DDL:
