@@ -67,6 +67,7 @@ class Site:
     sentinel: str = ""
     bot_user: str = ""
     managed_team: str = ""
+    archive_dir: str = ""  # where posts are kept that the upkeep deletes for good
     dry_run: bool = True
     enforce_policy: bool = False
     expire_system: bool = False

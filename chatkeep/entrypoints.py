@@ -22,6 +22,7 @@ from chatkeep.plans.maintenance.nightly import cascade_orphans, run_nightly
 from chatkeep.plans.maintenance.validate import dangling_reference_counts as _dangling_counts
 from chatkeep.schema import CHAT_TABLES, TABLE_DDL
 from chatkeep.session import new_work_dir, prepare
+from chatkeep.sources.publish import publish, published_folder
 from chatkeep.sources.snapshot import Snapshot, read_snapshot, table_path
 
 
@@ -485,9 +486,12 @@ def nightly_maintenance(
 ) -> DataFrame:
     """Run all upkeep rules in order; per-table row statistics.
 
-    With ``site.dry_run`` false the maintained tables are written to
+    With ``site.dry_run`` false the maintained tables are published in
     ``site.extra['output_dir']`` (which must differ from ``snapshot_dir``),
-    together with ``maintenance_audit.parquet`` and ``removed_rows.parquet``.
+    together with ``maintenance_audit.parquet`` and ``removed_rows.parquet``:
+    readers of that folder see all of them or the snapshot before. Posts that
+    go for good are first added to the archive in ``site.archive_dir`` (default:
+    ``deleted_posts`` in the output folder).
     ``every_table`` maintains all tables that the folder holds, not only the
     core ones. A stopped run resumes when it is called with the same
     ``state_dir``, which must be on shared storage.
@@ -499,12 +503,22 @@ def nightly_maintenance(
     more = tuple(t for t in TABLE_DDL if t not in (*CHAT_TABLES, "storagefiles")) if every_table else ()
     run = _nightly(spark, snapshot_dir, site, preview_policy=apply, more=more, state_dir=state_dir)
     if apply:
-        run.write(out)
-        run.audit().write.mode("errorifexists").parquet(f"{out.rstrip('/')}/maintenance_audit.parquet")
-        run.removed_rows().write.mode("errorifexists").parquet(f"{out.rstrip('/')}/removed_rows.parquet")
+        run.archive_deleted_posts(site.archive_dir or f"{out.rstrip('/')}/deleted_posts")
+
+        def write(folder: str) -> None:
+            run.write(folder)
+            run.audit().write.parquet(f"{folder}/maintenance_audit.parquet")
+            run.removed_rows().write.parquet(f"{folder}/removed_rows.parquet")
+
+        publish(spark, out, write)
     return run.statistics()
 
 
+def deleted_posts_archive(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """Every post that the nightly upkeep removes for good, with the rule and the names of author, channel and team."""
+    return _nightly(spark, snapshot_dir, site, preview_policy=False).deleted_posts()
+
+
 def maintained_snapshot(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
     run = _nightly(spark, snapshot_dir, site, preview_policy=False)
     parts = [
@@ -543,9 +557,9 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {"
 # ---------------------------------------------------------------- streaming
 
 
-def _one_table(snapshot_dir: str, table: str) -> str:
+def _one_table(spark: SparkSession, snapshot_dir: str, table: str) -> str:
     """A pattern that names one table, be it a file or a folder of part files; a stream takes no plain file."""
-    return table_path(snapshot_dir, table).removesuffix("t") + "[t]"
+    return table_path(published_folder(spark, snapshot_dir), table).removesuffix("t") + "[t]"
 
 
 def stream_channel_window_counts(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE, *, state_dir: str | None = None) -> DataFrame:
@@ -558,7 +572,7 @@ def stream_channel_window_counts(spark: SparkSession, snapshot_dir: str, site: S
     s = load(spark, snapshot_dir, "channels", "teams")
     work = state_dir or new_work_dir(spark, "stream-channel-counts")
     query = channel_counts.start(
-        spark, _one_table(snapshot_dir, "posts"), s["channels"], s["teams"], site.as_of, site.cutoff,
+        spark, _one_table(spark, snapshot_dir, "posts"), s["channels"], s["teams"], site.as_of, site.cutoff,
         checkpoint=f"{work}/checkpoint", output=f"{work}/out",
     )
     query.awaitTermination()
@@ -575,7 +589,7 @@ def stream_top_reacted_posts(spark: SparkSession, snapshot_dir: str, site: Site
     s = load(spark, snapshot_dir, "posts", "channels", "teams")
     work = state_dir or new_work_dir(spark, "stream-top-reacted")
     query = top_reacted.start(
-        spark, _one_table(snapshot_dir, "reactions"), s["posts"], s["channels"], s["teams"],
+        spark, _one_table(spark, snapshot_dir, "reactions"), s["posts"], s["channels"], s["teams"],
         site.as_of, site.base_url, site.top_k, checkpoint=f"{work}/checkpoint", output=f"{work}/out",
     )
     query.awaitTermination()

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from chatkeep.config import Site
 from chatkeep.operators import differs, truth
 from chatkeep.operators.dangling import clear_facts
+from chatkeep.operators.keysets import rows_with, with_changes
 from chatkeep.plans.maintenance.rules import (
     RULES,
     D,
@@ -39,6 +40,7 @@ from chatkeep.plans.maintenance.rules import (
     changed_condition,
     row_json,
 )
+from chatkeep.session import store
 from chatkeep.sources.snapshot import Snapshot
 
 REMOVED_BY = "_removed_by"
@@ -55,9 +57,10 @@ PHASES: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 # Free-text columns that no rule changes, kept aside during a run as
-# (key, columns) per table: the run carries the table without them, joins
-# them back by key only for a rule that reads them, and once at the end.
-# Every materialization then rewrites only the narrow columns.
+# (key, columns) per table: the run carries the table without them and joins
+# them back by key only for a rule that reads them. Every materialization then
+# rewrites only the narrow columns; at the end, the changes are applied to the
+# input rows.
 SET_ASIDE: dict[str, tuple[str, tuple[str, ...]]] = {"posts": ("id", ("message", "hashtags"))}
 
 # Rules whose removed rows are kept as full copies for review.
@@ -71,6 +74,11 @@ REVIEWED_RULES = (
 )
 
 
+ARCHIVE_COLUMNS = (
+    "postid", "rule", "userid", "username", "channelid", "channel", "team", "rootid", "createat", "deleteat", "message",
+)
+
+
 class SentinelLostError(RuntimeError):
     """The account that inherits content would be removed by the policy."""
 
@@ -224,11 +232,43 @@ class NightlyRun:
         """The maintained snapshot without audit columns."""
         out = Snapshot()
         for name, v in self.final.items():
-            alive = v.where(F.col(REMOVED_BY).isNull())
-            columns = self.inputs[name].columns if name in self.inputs else data_columns(v)
-            out[name] = rejoin(alive, name, self.aside, columns)
+            if name in self.aside:
+                # Few rows change, so they are applied to the untouched input; its free text isn't shuffled.
+                key, values = self.aside[name][0], [c for c in updatable(name) if c in v.columns]
+                removed = F.col(REMOVED_BY).isNotNull()
+                touched = v.where(removed | (F.size(CHANGED_BY) > 0))
+                changes = touched.select(F.col(key).alias("_key"), removed.alias("_removed"), F.struct(*values).alias("_new"))
+                out[name] = with_changes(self.inputs[name], key, changes)
+            else:
+                columns = self.inputs[name].columns if name in self.inputs else data_columns(v)
+                out[name] = v.where(F.col(REMOVED_BY).isNull()).select(*[c for c in columns if c in v.columns])
         return out
 
+    def deleted_posts(self) -> DataFrame:
+        """Every post that the run removes, as it was in the input, with the names of its author, channel and team."""
+        removed = self.final["posts"].where(F.col(REMOVED_BY).isNotNull())
+        keys = store(removed.select(F.col("id").alias("postid"), F.col(REMOVED_BY).alias("rule")).dropDuplicates(["postid"]), "deleted-posts")
+        posts = self.inputs["posts"].select("id", "userid", "channelid", "rootid", "createat", "deleteat", "message")
+        posts = rows_with(posts, "id", keys)
+        users = self.inputs["users"].select(F.col("id").alias("userid"), "username")
+        teams = self.inputs["teams"].select(F.col("id").alias("teamid"), F.col("name").alias("team"))
+        channels = self.inputs["channels"].select(F.col("id").alias("channelid"), F.col("name").alias("channel"), "teamid")
+        channels = channels.join(teams, "teamid", "left").drop("teamid")
+        return posts.join(users, "userid", "left").join(channels, "channelid", "left").select(*ARCHIVE_COLUMNS)
+
+    def archive_deleted_posts(self, folder: str) -> None:
+        """Add :meth:`deleted_posts` to the archive in ``folder``; posts that it holds already aren't added again.
+
+        So a repeated run, or one that goes on after a stop, leaves each post there once.
+        """
+        new = self.deleted_posts()
+        try:
+            held = new.sparkSession.read.schema(new.schema).parquet(folder)
+            new = new.join(held.select("postid"), "postid", "left_anti").select(*ARCHIVE_COLUMNS)
+        except AnalysisException:  # the first posts to be archived
+            pass
+        new.write.mode("append").parquet(folder)
+
     def _rule_counts(self) -> DataFrame:
         sources = [self.final] + ([] if self.site.enforce_policy else [self.policy])
         parts = []

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatkeep.schema import CHAT_TABLES, TABLE_DDL, schema_of
+from chatkeep.sources.publish import published_folder
 
 
 class Snapshot(dict):
@@ -55,8 +56,12 @@ def table_path(root: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one snapshot table stored as ``<root>/<table>.parquet``."""
-    return conform(spark.read.parquet(table_path(root, table)), table)
+    """Read one snapshot table stored as ``<root>/<table>.parquet``, or in the snapshot last published in ``root``."""
+    return _read(spark, published_folder(spark, root), table)
+
+
+def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return conform(spark.read.parquet(table_path(folder, table)), table)
 
 
 def read_snapshot(
@@ -69,16 +74,17 @@ def read_snapshot(
     """Read the named tables (default: the chat tables) from ``root``.
 
     ``optional`` tables are read when present and skipped when absent; the
-    others must exist.
+    others must exist. If snapshots are published in ``root``, all tables come
+    from the latest.
     """
-    snap = Snapshot()
+    snap, root = Snapshot(), published_folder(spark, root)
     for name in CHAT_TABLES if tables is None else tables:
-        snap[name] = read_table(spark, root, name)
+        snap[name] = _read(spark, root, name)
     for name in optional:
         if name in snap or name not in TABLE_DDL:
             continue
         try:
-            snap[name] = read_table(spark, root, name)
+            snap[name] = _read(spark, root, name)
         except AnalysisException:
             continue
     return snap
