@@ -481,6 +481,20 @@ def settings_maintenance(spark: SparkSession, snapshot_dir: str, site: Site = SA
     return run.statistics().where(F.col("table").isin(*SETTINGS_TABLES))
 
 
+def _settings_rules(spark: SparkSession, snapshot_dir: str, site: Site, names: list[str]) -> DataFrame:
+    return rulebook.effects(load(spark, snapshot_dir, "users", "channels", "posts", "teams", *SETTINGS_TABLES), site, names)
+
+
+def orphan_preferences(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """Preferences of vanished users, or that name a vanished user, channel or post, as (rule, table, action, row_json)."""
+    return _settings_rules(spark, snapshot_dir, site, rulebook.PREFERENCE_RULES)
+
+
+def reset_sidebar_order(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """Sidebar sections whose sorting is reset and manual channel orders that are dropped, as (rule, table, action, row_json)."""
+    return _settings_rules(spark, snapshot_dir, site, rulebook.SIDEBAR_RULES)
+
+
 def nightly_maintenance(
     spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE, *, every_table: bool = False, state_dir: str | None = None
 ) -> DataFrame:

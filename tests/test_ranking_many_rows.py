@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from chatkeep.functions import jsonprops
 from chatkeep.operators import with_position
-from chatkeep.sources.inventory import relative_path
 
 
 def test_every_rank_equals_row_number(spark):
@@ -20,8 +19,3 @@ def test_escaped_keys_pass_the_cheap_test(spark):
     # the texts are made up for the test
     df = spark.createDataFrame([(r'{"from_webhook":"true"}',), ('{"from_webhook":"true"}',), ('{"a":1}',)], "props string")
     assert [r[0] for r in df.select(jsonprops.may_have(F.col("props"), "from_webhook")).collect()] == [True, True, False]
-
-
-def test_store_root_is_removed_only_in_front(spark):
-    df = spark.createDataFrame([("file:/data/x/data/y",), ("hdfs://host:1/data/z",)], "path string")
-    assert [r[0] for r in df.select(relative_path(F.col("path"), "/data/")).collect()] == ["x/data/y", "z"]

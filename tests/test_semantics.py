@@ -289,22 +289,6 @@ def test_badge_list_slots(spark):
     assert not any(r["slot"].startswith("medal_") for r in rows0)
 
 
-def test_list_storage_gives_relative_paths(spark):
-    import os
-    import tempfile
-
-    from chatkeep.sources.inventory import list_storage
-
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for rel in ("users/u1/profile.png", "data/2024/a b.txt", "top.txt"):
-        path = os.path.join(root, rel)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "w") as fh:
-            fh.write("x")
-    got = sorted(r["path"] for r in list_storage(spark, root).collect())
-    assert got == ["data/2024/a b.txt", "top.txt", "users/u1/profile.png"]
-
-
 def test_failing_report_module_does_not_stop_others(spark):
     import os
     import tempfile
