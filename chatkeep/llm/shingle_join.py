@@ -8,8 +8,10 @@ blocks of that product that can hold a link are computed:
    Others are left out of the search already in the batch where they are read.
 2. The shingles are cut into so many column blocks that two rows as similar
    as asked for must be equal in at least one of them, because they differ in
-   fewer shingles than there are blocks. Rows that share an equal block are
-   tied together into clusters. How common a single shingle is plays no part.
+   fewer shingles than there are blocks. Rows with an equal block are looked at
+   together, but two rows may share a common phrase and nothing else. So each
+   row has a sketch, the smallest shingle in each of 128 ranges of hashes, and
+   only rows that agree in enough ranges are tied together into clusters.
 3. Within a cluster and a band of similar sizes, the product is taken block by block of rows and of
    columns. Overlaps add up over the column blocks, and rows drop out once no
    pair of theirs can reach the overlap that their sizes call for.
@@ -22,21 +24,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatkeep.llm.components import connected_components, spanning_links
 from chatkeep.llm.tables import materialize, small_side
 from chatkeep.llm.wordhash import mix, shingle_sets, utf8_batches
+from chatkeep.operators.keysets import rows_with
 
-#: Shingles in a block of rows of the product, and columns taken at a time.
+#: Shingles and rows in a block of rows of the product at most, and columns taken at a time.
 BLOCK_SHINGLES = 1 << 18
+BLOCK_ROWS = 1024
 BLOCK_COLUMNS = 2048
 #: For rows of many shingles, some of the blocks are enough. A hash deals the
 #: shingles out, so with ``ratio`` differing shingles to a block, each block is
 #: equal with a chance of exp(-ratio), and none of so many with one below 1e-12.
 #: Larger blocks tie fewer unlike rows together. As (ratio, blocks looked at):
 SAMPLED_BLOCKS = ((2.0, 192), (1.5, 112), (1.0, 64))
+#: Ranges of a sketch. Rows are unlike if they agree in less than half the share asked for; a
+#: pair that links falls below that with a chance under 1e-12.
+RANGES = 128
+#: Rows with an equal block that one task compares at a time.
+TIED_ROWS = 2048
 
 
 def shingle_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -49,35 +58,87 @@ def shingle_components(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
     shingles and links with nothing; a row without doc_id has no component.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = materialize(docs.mapInArrow(_summaries(size, percent), "doc_id long, n_shingles long, sum long, parity long, keys array<long>"), "shingles")
+    rows = materialize(docs.mapInArrow(_summaries(size, percent), "doc_id long, n_shingles long, sum long, parity long, keys array<long>, sketch binary"), "shingles")
     kind = ["n_shingles", "sum", "parity"]
     firsts = materialize(rows.where("n_shingles > 0").groupBy(*kind).agg(F.min("doc_id").alias("first")).where("first is not null"), "sets")
-    clusters = materialize(_clusters(rows), "clusters")
+    clusters = materialize(_clusters(rows, percent), "clusters")
     links = _product(docs, clusters, size, percent)
     found = connected_components(links)
     firsts = firsts.join(found, F.col("first") == F.col("node"), "left").select(*kind, F.coalesce("component", "first").alias("_component"))
-    return rows.drop("keys").join(firsts, kind, "left").select("doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id"))
+    return rows.drop("keys", "sketch").join(firsts, kind, "left").select("doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id"))
 
 
-def _clusters(rows: DataFrame) -> DataFrame:
-    """doc_id, cluster and n_shingles of the rows that share a key with others."""
+def _clusters(rows: DataFrame, percent: int) -> DataFrame:
+    """doc_id, cluster and n_shingles of the rows that others resemble."""
     keys = rows.select("doc_id", F.explode("keys").alias("key"))
-    so_far = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ties = keys.select("doc_id", F.first("doc_id").over(so_far).alias("low")).where("low < doc_id")
-    nodes = connected_components(ties)
+    who = [F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"who{k}") for k in (0, 1)]
+    groups = keys.groupBy("key").agg(F.count("*").alias("rows"), *who).where("rows > 1")
+    groups = groups.groupBy("rows", "who0", "who1").agg(F.min("key").alias("shared"))  # near copies share many blocks; one will do
+    groups = materialize(groups.select("shared", F.ceil(F.col("rows") / TIED_ROWS).cast("int").alias("parts")), "shared-blocks")
+    tied = rows_with(keys, "key", groups).select("doc_id", "key", "parts")
+    tied = tied.join(rows.where("size(keys) > 0").select("doc_id", "sketch"), "doc_id")
+    # Small groups are bundled; of a large one, each task compares two parts.
+    bundle = F.when(F.col("parts") == 1, F.pmod("key", F.lit(max(64, groups.count() // 2000)))).otherwise(F.col("key"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    ties = _in_pairs(tied.select("doc_id", "key", "sketch", bundle.alias("bundle"), own.alias("own"), "parts"), "parts")
+
+    def compare(group: pa.Table) -> pa.Table:
+        order = np.argsort(group["key"].to_numpy(), kind="stable")
+        ids, keys, own = (group[c].to_numpy()[order] for c in ("doc_id", "key", "own"))
+        sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, RANGES)[order]
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        first = own == group["i"][0].as_py()
+        within = group["i"][0].as_py() == group["j"][0].as_py()
+        links = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            left = np.flatnonzero(first[a:b]) + a
+            right = left if within else np.flatnonzero(~first[a:b]) + a
+            links += spanning_links(ids[left], ids[right], alike(sketches[left], sketches[right], percent))
+        return _link_table(links)
+
+    links = ties.groupBy("bundle", "i", "j").applyInArrow(compare, "a long, b long")
+    nodes = connected_components(links)
     return nodes.join(rows.select("doc_id", "n_shingles"), nodes["node"] == rows["doc_id"]).select("doc_id", F.col("component").alias("cluster"), "n_shingles")
 
 
+def _in_pairs(rows: DataFrame, parts: str) -> DataFrame:
+    """Each row, which lies in part ``own`` of its group, for every pair (i, j) of parts that it belongs to."""
+    other = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(parts) - 1)))
+    return other.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", parts)
+
+
+def _link_table(links: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A byte of the smallest shingle in each range of hashes; 0 for an empty range."""
+    found = np.zeros(RANGES, dtype=np.uint8)
+    place = (shingles >> np.uint64(57)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, place[1:] != place[:-1])[: len(place)])
+    found[place[first]] = shingles[first] % np.uint64(255) + np.uint64(1)
+    return found
+
+
+def alike(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Boolean matrix: which sketches agree well enough for their rows to be compared."""
+    out = np.zeros((len(left), len(right)), dtype=bool)
+    for k, one in enumerate(left):
+        filled = ((right | one) > 0).sum(axis=1)
+        equal = ((right == one) & (one > 0)).sum(axis=1)
+        out[k] = (200 * equal >= percent * filled) | (filled - equal < 2)
+    return out
+
+
 def _product(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that join each component of every cluster."""
     level = F.floor(F.log(F.col("n_shingles").cast("double")) / -math.log(percent / 100) + 1e-9)
     bands = clusters.select("doc_id", "cluster", "n_shingles", F.explode(F.array(level, level + 1)).alias("band"))  # linked rows share one
-    blocks = bands.groupBy("cluster", "band").agg(F.count("*").alias("rows"), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = bands.groupBy("cluster", "band").agg(F.count("*").alias("rows"), F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_ROWS)).cast("int").alias("blocks"))
     members = bands.select("doc_id", "cluster", "band").join(blocks.where("rows > 1").drop("rows"), ["cluster", "band"])
     rows = docs.join(small_side(materialize(members, "members")), "doc_id").mapInArrow(_sets(size), "doc_id long, cluster long, band long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("doc_id", "cluster", "band", "shingles", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    rows = _in_pairs(rows.withColumn("own", own), "blocks")
 
     def multiply(group: pa.Table) -> pa.Table:
         i, j = group["i"][0].as_py(), group["j"][0].as_py()
@@ -86,7 +147,7 @@ def _product(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> D
         left = [x for x, own in zip(sets, first) if own]
         right = left if i == j else [x for x, own in zip(sets, first) if not own]
         links = spanning_links(ids[first], ids[first if i == j else ~first], linked_pairs(left, right, percent))
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        return _link_table(links)
 
     return rows.groupBy("cluster", "band", "i", "j").applyInArrow(multiply, "a long, b long")
 
@@ -176,7 +237,7 @@ def _sampled_keys(shingles: np.ndarray, blocks: int, keys: int, level: int) -> n
 def _summaries(size: int, percent: int):
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, sums, parities, keys = [], [], [], []
+            counts, sums, parities, keys, sketches = [], [], [], [], []
             ids, row_of = batch["doc_id"].to_pylist(), {}
             for _, data, offsets in utf8_batches(batch["text"]):
                 for x in shingle_sets(data, offsets, size):
@@ -185,18 +246,20 @@ def _summaries(size: int, percent: int):
                     sums.append(marks.sum(dtype=np.uint64))
                     parities.append(np.bitwise_xor.reduce(marks * marks, dtype=np.uint64))
                     keys.append(x[:0])
+                    sketches.append(b"")
                     row, kind = len(keys) - 1, (counts[-1], sums[-1], parities[-1])
                     if not len(x) or ids[row] is None:
                         continue
                     if kind not in row_of:
-                        row_of[kind], keys[row] = row, block_keys(x, percent)
+                        row_of[kind], keys[row], sketches[row] = row, block_keys(x, percent), sketch(x).tobytes()
                     elif ids[row] < ids[row_of[kind]]:  # equal sets have equal keys
                         keys[row], keys[row_of[kind]] = keys[row_of[kind]], x[:0]
+                        sketches[row], sketches[row_of[kind]] = sketches[row_of[kind]], b""
                         row_of[kind] = row
             if keys:
                 signed = [pa.array(np.array(x, dtype=np.uint64).view(np.int64)) for x in (sums, parities)]
                 lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum([len(x) for x in keys]))).astype(np.int32), np.concatenate(keys).view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), *signed, lists], ["doc_id", "n_shingles", "sum", "parity", "keys"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), *signed, lists, pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "sum", "parity", "keys", "sketch"])
 
     return summarize
 
