@@ -13,7 +13,6 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatkeep.llm.bpe import BytePairCoder, text_runs
-from chatkeep.llm.tables import materialize, number_rows
+from chatkeep.llm.tables import held_by_worker, materialize, number_rows
 
 #: Words, and parts of words, whose ids a worker remembers.
 REMEMBERED = 500_000
@@ -117,10 +116,9 @@ def _lower(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()  # sigma has one form wherever it stands
 
 
-@lru_cache(maxsize=4)
 def word_ids(path: str) -> WordIds:
-    """The encoder of a vocabulary file, kept for the life of a worker."""
-    return WordIds(path)
+    """The encoder of a vocabulary file, kept while a worker packs."""
+    return held_by_worker(f"word ids of {path}", lambda: WordIds(path))
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:

@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatkeep.llm.components import connected_components, spanning_links
-from chatkeep.llm.tables import materialize, small_side
+from chatkeep.llm.tables import held_by_worker, materialize, small_side
 from chatkeep.llm.wordhash import mix, shingle_sets, utf8_batches
 from chatkeep.operators.keysets import rows_with
 
 #: Shingles and rows in a block of rows of the product at most, and columns taken at a time.
 BLOCK_SHINGLES = 1 << 18
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
 BLOCK_COLUMNS = 2048
 #: For rows of many shingles, some of the blocks are enough. A hash deals the
 #: shingles out, so with ``ratio`` differing shingles to a block, each block is
@@ -154,7 +154,7 @@ def _product(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> D
 
 def linked_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Boolean matrix: which rows of ``left`` link with which of ``right`` (which may be ``left`` itself)."""
-    n, m = np.array([len(x) for x in left]), np.array([len(x) for x in right])
+    n, m = (np.array([len(x) for x in side], dtype=np.int64) for side in (left, right))
     overlap = np.zeros((len(n), len(m)), dtype=np.int64)
     if not len(n) or not len(m):
         return overlap > 0
@@ -235,7 +235,10 @@ def _sampled_keys(shingles: np.ndarray, blocks: int, keys: int, level: int) -> n
 
 
 def _summaries(size: int, percent: int):
+    none = np.zeros(0, dtype=np.uint64)
+
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_by_worker("shingles")
         for batch in batches:
             counts, sums, parities, keys, sketches = [], [], [], [], []
             ids, row_of = batch["doc_id"].to_pylist(), {}
@@ -245,7 +248,7 @@ def _summaries(size: int, percent: int):
                     counts.append(len(x))
                     sums.append(marks.sum(dtype=np.uint64))
                     parities.append(np.bitwise_xor.reduce(marks * marks, dtype=np.uint64))
-                    keys.append(x[:0])
+                    keys.append(none)
                     sketches.append(b"")
                     row, kind = len(keys) - 1, (counts[-1], sums[-1], parities[-1])
                     if not len(x) or ids[row] is None:
@@ -253,7 +256,7 @@ def _summaries(size: int, percent: int):
                     if kind not in row_of:
                         row_of[kind], keys[row], sketches[row] = row, block_keys(x, percent), sketch(x).tobytes()
                     elif ids[row] < ids[row_of[kind]]:  # equal sets have equal keys
-                        keys[row], keys[row_of[kind]] = keys[row_of[kind]], x[:0]
+                        keys[row], keys[row_of[kind]] = keys[row_of[kind]], none
                         sketches[row], sketches[row_of[kind]] = sketches[row_of[kind]], b""
                         row_of[kind] = row
             if keys:

@@ -1,13 +1,31 @@
-"""Intermediate tables and row numbers shared by the operators of this package."""
+"""Intermediate tables, row numbers and worker memory shared by the operators of this package."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatkeep.session import new_work_dir
 
 
+_held: dict[str, Any] = {}
+
+
+def held_by_worker(work: str, make: Callable[[], Any] = dict) -> Any:
+    """What ``make`` returned when this Python worker took up ``work``, such as a large cache.
+
+    Spark's workers live on from job to job. Taking up other work drops what
+    the worker held before, so caches of several operators never add up.
+    """
+    if work not in _held:
+        _held.clear()
+        _held[work] = make()
+    return _held[work]
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
