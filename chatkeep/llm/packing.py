@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = 2048, end_id: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, step = np.uint32(end_id).tobytes(), 4 * capacity
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):  # few texts as Python strings at a time
             rows, pieces, lengths, sums = [], [], [], []
             texts = batch["text"].to_pylist()
             coded = (ids + end for run in text_runs(texts) for ids in word_ids(path).encode(texts[run]))
