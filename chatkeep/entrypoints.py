@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chatkeep.config import SAMPLE_SITE, Site
 from chatkeep.functions.timewin import ago
 from chatkeep.operators.dangling import clear_facts
-from chatkeep.plans import activity, badges, channels, files, messages, reports
+from chatkeep.plans import activity, badges, channels, files, messages, reports, retention
 from chatkeep.plans.maintenance import rules as rulebook
 from chatkeep.plans.maintenance.nightly import cascade_orphans, run_nightly
 from chatkeep.plans.maintenance.validate import dangling_reference_counts as _dangling_counts
@@ -76,6 +76,18 @@ def activity_history(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE
     return activity.activity_history(s["posts"], s["channels"], site.as_of, site.opened)
 
 
+def member_retention(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """For each month of joining, how many of its users still wrote one, two and more months later."""
+    s = load(spark, snapshot_dir, "users", "posts")
+    return retention.member_retention(s["users"], s["posts"], site.as_of, site.opened)
+
+
+def removal_notices(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """Accounts that the retention policy removes within 30 days, with the day and the rule."""
+    s = load(spark, snapshot_dir, "users", "userstatus", "sessions", "posts")
+    return retention.removal_notices(s["users"], s["userstatus"], s["sessions"], s["posts"], site.as_of)
+
+
 def posting_summary(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
     s = load(spark, snapshot_dir, "posts")
     return activity.posting_summary(s["posts"], site.as_of, site.cutoff)
