@@ -29,6 +29,34 @@ def _gnu_notices() -> list[tuple[str, list[str]]]:
     return rules
 
 
+def _named_notices() -> list[tuple[str, list[str]]]:
+    """One-sentence notices that name the licence."""
+    rules = []
+    for licence, title in (
+        ("MIT", "MIT License"), ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache License, Version 2.0"), ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+        ("GPL-3.0", "GNU General Public License v3.0"), ("MPL-2.0", "Mozilla Public License 2.0"), ("ISC", "ISC License"),
+    ):
+        for rest in ("", " - see the LICENSE file for details", " - see the LICENSE.md file for details", " - see the [LICENSE](LICENSE) file for details", " - see the [LICENSE.md](LICENSE.md) file for details"):
+            rules.append((licence, [f"This project is licensed under the {title}{rest}"]))
+    for code, title in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ):
+        rules += [(f"CC-{code}-4.0", [f"This work is licensed under {the} Creative Commons {title} 4.0 International License"]) for the in ("a", "the")]
+    return rules
+
+
+_BSD = [
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+]
+_ADVERTISING = "All advertising materials mentioning features or use of this software must display the following acknowledgement"
+_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission",
+)
+
 #: Rules by order: licence and the sentences, one after the other, that state it.
 RULES: list[tuple[str, list[str]]] = [
     ("MIT", [
@@ -42,23 +70,10 @@ RULES: list[tuple[str, list[str]]] = [
     ("ISC", [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ]),
-    ("BSD-3-Clause", [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
-        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    ]),
-    ("BSD-3-Clause", [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
-        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-        "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission",
-    ]),
-    ("BSD-2-Clause", [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
-        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    ]),
+    *(("BSD-3-Clause", [*_BSD, clause]) for clause in _ENDORSEMENT),
+    ("BSD-2-Clause", _BSD),
+    *(("BSD-4-Clause", [*_BSD, _ADVERTISING, clause]) for clause in _ENDORSEMENT),
+    ("BSD-4-Clause", [*_BSD, _ADVERTISING]),
     ("MPL-2.0", [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ]),
@@ -66,6 +81,12 @@ RULES: list[tuple[str, list[str]]] = [
         "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ]),
     *_gnu_notices(),
+    *_named_notices(),
+    ("Zlib", ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions"]),
+    ("BSL-1.0", ["Distributed under the Boost Software License, Version 1.0"]),
+    ("EPL-2.0", ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0"]),
+    ("EPL-2.0", ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 which accompanies this distribution, and is available at https://www.eclipse.org/legal/epl-2.0"]),
+    ("EPL-1.0", ["This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"]),
     ("Unlicense", ["This is free and unencumbered software released into the public domain"]),
     ("CC0-1.0", ["To the extent possible under law, the author has waived all copyright and related or neighboring rights"]),
     ("CC0-1.0", ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"]),
@@ -106,8 +127,8 @@ def _identifiers(text: Column, known: list[str]) -> Column:
     """Identifiers of the known sentences of a text in their order, as `` 3  4 ``."""
     ended = F.regexp_replace(text, r"[.!?:;]+[^a-z0-9\s]*(?=\s|$)", "\n")
     sentences = F.split(F.regexp_replace(ended, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*")
-    hits = F.filter(F.transform(sentences, F.trim), lambda s: s.isin(known))
-    return F.array_join(F.transform(hits, lambda s: F.concat(F.lit(" "), F.array_position(F.array(*map(F.lit, known)), s).cast("string"), F.lit(" "))), "")
+    places = F.transform(sentences, lambda s: F.array_position(F.lit(known), F.trim(s)))
+    return F.array_join(F.transform(F.filter(places, lambda k: k > 0), lambda k: F.concat(F.lit(" "), k.cast("string"), F.lit(" "))), "")
 
 
 def _spdx(text: Column) -> Column:
@@ -132,7 +153,7 @@ def scan_licenses(docs: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -
     Returns doc_id, license (the first of licenses, else NULL), licenses (those
     that SPDX lines name, then those of all matching rules in the order of
     ``rules``) and n_sentences (licence sentences and SPDX names found). A rule matches when its sentences
-    follow one another with no other licence sentence between. Sentences may
+    follow one another with no other licence sentence between, and aren't part of a longer rule that matches. Sentences may
     end with the line or run over it. NULL and empty texts state nothing.
     """
     known = list(dict.fromkeys(normalised(s) for _, sentences in rules for s in sentences))
@@ -142,7 +163,15 @@ def scan_licenses(docs: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -
         text = F.when(text.contains(word), F.regexp_replace(text, pattern, known_as)).otherwise(text)
     # a notice stands on lines of its own, or is wrapped over several
     found = docs.select("doc_id", _spdx(text).alias("spdx"), _identifiers(text, known).alias("lines"), _identifiers(_paragraphs(text), known).alias("wrapped"))
-    stated = [F.when(F.col("lines").contains(p) | F.col("wrapped").contains(p), F.lit(name)) for name, p in patterns]
+
+    def holds(column: str, pattern: str) -> Column:
+        """Whether the sentences of a rule stand in a text other than as part of a longer rule."""
+        rest = F.col(column)
+        for longer in sorted({p for _, p in patterns if pattern in p and p != pattern}, key=len, reverse=True):
+            rest = F.replace(rest, F.lit(longer), F.lit("|"))
+        return rest.contains(pattern)
+
+    stated = [F.when(holds("lines", p) | holds("wrapped", p), F.lit(name)) for name, p in patterns]
     sentences = F.greatest(*(F.size(F.split(F.trim(c), " +")) - F.when(F.length(c) == 0, 1).otherwise(0) for c in ("lines", "wrapped"))) + F.size("spdx")
     found = found.select("doc_id", F.array_distinct(F.concat("spdx", F.array_compact(F.array(*stated)))).alias("licenses"), sentences.alias("n_sentences"))
     return found.select("doc_id", F.get("licenses", F.lit(0)).alias("license"), "licenses", "n_sentences")
