@@ -44,7 +44,10 @@ def near_duplicate_vectors(df: DataFrame, cosine: float = 0.93, miss: float = 1e
     are equal and their cosine is at least ``cosine``. Returns vec_id, n_links
     (other vectors linked directly), component_id (the smallest vec_id
     reachable by links) and kept (vec_id = component_id). Vectors without a
-    label or a direction, or of another length, link with nothing.
+    label or a direction, or of another length, link with nothing. Rows that
+    share a vec_id count as vectors of their own, and each has a result: the
+    most links and the smallest component of them. An empty table gives an
+    empty one.
     """
     df = df.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "label")
     rows = usable_vectors(df, "vec_id", "label").where("label is not null")
@@ -57,7 +60,7 @@ def near_duplicate_vectors(df: DataFrame, cosine: float = 0.93, miss: float = 1e
     component = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "first")
     firsts = firsts.join(counts, "first", "left").join(component, "first", "left")
     firsts = firsts.select(*same, (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"), F.coalesce("component", "first").alias("component"))
-    known = rows.join(firsts, same).select(F.col("vec_id").alias("known"), "links", "component")
+    known = rows.join(firsts, same).groupBy(F.col("vec_id").alias("known")).agg(F.max("links").alias("links"), F.min("component").alias("component"))
     component_id = F.coalesce("component", "vec_id")
     return df.select("vec_id").join(known, F.col("vec_id") == F.col("known"), "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component_id.alias("component_id"), (F.col("vec_id") == component_id).alias("kept")

@@ -32,6 +32,14 @@ def test_near_duplicates(spark):
         assert r.kept == (r.vec_id == r.component_id)
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, [0.0, 1.0], 0), (3, None, 0)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = sorted(tuple(r) for r in near_duplicate_vectors(df).collect())
+    assert got == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (3, 0, 3, True)]
+    assert near_duplicate_vectors(df.limit(0)).count() == 0
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((3000, 16)).astype(np.float32)
