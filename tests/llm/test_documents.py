@@ -17,7 +17,7 @@ from chatkeep.llm.bpe import decode, encode
 from chatkeep.llm.language_id import fit_languages, identify_languages
 from chatkeep.llm.licenses import RULES, scan_licenses
 from chatkeep.llm.packing import pack_pieces, token_pieces
-from chatkeep.llm.page_text import extract_pages, main_text
+from chatkeep.llm.page_text import extract_pages, induce, main_text
 from chatkeep.llm.repeated_spans import remove_repeated_spans
 from chatkeep.llm.sharding import best_fit_decreasing, even_shards, shard_documents
 from chatkeep.llm.shingle_join import shingle_components
@@ -225,6 +225,38 @@ def test_marks_of_the_layout_keep_the_article(page):
     assert main_text(page.format(text)) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div>" * 1500 + "{}" + "</div>" * 1500,
+    "<html><head><title>Site</title><body><p>{}",
+    "<head><meta charset='utf-8'><div>{}</div>",
+    "<title>Site</title><p>{}",
+    "<div hidden>Later</div><div style='display: none'>Never<p>seen</div><p>{}",
+    "<p><span class='ad'>Buy <span>now</span></span>{}</p>",
+    "<main><section class='search-engines'>{}</section><div class='share-buttons'>Share</div></main>",
+    "<main><section id='alert-levels'>{}</section></main>",
+    "<![if IE]><p>{}", "<![odd[x]]><p>{}", "<svg>" * 1500 + "x" + "</svg>" * 1500 + "<p>{}",
+])
+def test_odd_markup_keeps_the_article(page):
+    text = "The story of the day is told in this line."
+    assert main_text(page.replace("{}", text)) == text
+
+
+def test_no_markup_raises_an_error():
+    rng = random.Random(1)
+    bits = ["<", "</", ">", "<!", "<![", "]]>", "<!--", "-->", "&#x110000;", "&amp", "p", "li", "table", "span class=ad", "head", "article", "script", "'", " a=", "x y ", "\x00", "<?", "/>", "<div>", "</div>"]
+    for _ in range(5000):
+        assert isinstance(main_text("".join(rng.choice(bits) for _ in range(rng.randint(1, 40)))), str)
+
+
+def test_lines_that_all_articles_share_are_template():
+    page = "<article><p>{}</p><p>Read us daily.</p></article>"
+    own = [" ".join(words(random.Random(i), 60)) for i in range(5)]
+    wrapper = induce([page.format(text) for text in own])
+    assert [main_text(page.format(text), wrapper) for text in own] == own
+    versions = [page.format(own[0] + f"</p><p>{i}") for i in range(5)]  # of one article
+    assert main_text(versions[0], induce(versions)) == own[0] + "\n\n0\n\nRead us daily."
+
+
 def test_wrapper_is_learned_from_different_pages(spark):
     plain = "<div>Welcome to our site</div><div>Story {0}</div>"
     rows = [(i, f"http://a.example/{i}", plain.format(max(i, 95))) for i in range(100)]
