@@ -1,10 +1,13 @@
 """Vector operators against brute force, on made-up vectors."""
 
 import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from chatkeep.llm.vector_duplicates import near_duplicate_vectors
-from chatkeep.llm.vector_search import nearest_vectors
+from chatkeep.llm.vector_search import _Index, nearest_vectors
 
 from .test_documents import components
 
@@ -56,3 +59,32 @@ def test_nearest(spark):
         hits += len({r.vec_id for r in mine} & set(order))
     assert hits >= 0.9 * 150 * 20
     assert nearest_vectors(table(spark, vectors[:0], []).limit(0), F.col("vec_id") == 0).count() == 0
+
+
+@pytest.mark.parametrize("lengths", ["equal", "one twice as long", "one ten times as long", "mixed"])
+def test_recall_of_the_forest(spark, lengths):
+    rng = np.random.default_rng(7)
+    vectors = rng.standard_normal((12000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if lengths == "mixed":
+        vectors *= rng.lognormal(0, 0.5, (len(vectors), 1))
+    elif lengths != "equal":
+        vectors[5] *= 2 if "twice" in lengths else 10
+    vectors = vectors.astype(np.float32)
+    ids = range(0, 12000, 100)
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(table(spark, vectors, [0] * 12000), F.col("vec_id") % 100 == 0).collect()}
+    exact = vectors.astype(float)
+    scores = exact[::100] @ exact.T
+    scores[np.arange(len(ids)), ids] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert len(found) == len(ids) * 20
+    assert sum((q, v) in found for q, row in zip(ids, best.tolist()) for v in row) >= 0.9 * len(found)
+
+
+def test_clustered_vectors_need_few_leaves():
+    rng = np.random.default_rng(8)
+    vectors = np.repeat(rng.standard_normal((80, 32)), 100, axis=0) + 0.05 * rng.standard_normal((8000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    sample = pd.DataFrame({"vec_id": range(8000), "vector": list(vectors), "band": 0})
+    index = _Index.grow(sample, [Row(band=0, rows=8000, longest=1.0)], 4, 11)
+    assert index.share_for(0.95, 20) <= 0.2
