@@ -20,6 +20,7 @@ from chatkeep.plans import activity, badges, channels, files, messages, reports,
 from chatkeep.plans.maintenance import rules as rulebook
 from chatkeep.plans.maintenance.nightly import cascade_orphans, run_nightly
 from chatkeep.plans.maintenance.validate import dangling_reference_counts as _dangling_counts
+from chatkeep.plans.personal_data import export_personal_data
 from chatkeep.schema import CHAT_TABLES, TABLE_DDL
 from chatkeep.session import new_work_dir, prepare
 from chatkeep.sources.publish import publish, published_folder
@@ -88,6 +89,13 @@ def removal_notices(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_
     return retention.removal_notices(s["users"], s["userstatus"], s["sessions"], s["posts"], site.as_of)
 
 
+def personal_data_export(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
+    """Export all rows about each account to a new work folder; returns how many there are in each table."""
+    prepare(spark)
+    s = read_snapshot(spark, snapshot_dir, optional=TABLE_DDL)
+    return export_personal_data(s, new_work_dir(spark, "personal-data"))
+
+
 def posting_summary(spark: SparkSession, snapshot_dir: str, site: Site = SAMPLE_SITE) -> DataFrame:
     s = load(spark, snapshot_dir, "posts")
     return activity.posting_summary(s["posts"], site.as_of, site.cutoff)
