@@ -1,10 +1,12 @@
-"""A small document tree for real-world HTML, and the alignment of two trees."""
+"""A small document tree for real-world HTML, and the texts that two trees share at the same places."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Hashable
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -20,24 +22,18 @@ HEAD_TAGS = frozenset("title meta link base script style noscript template".spli
 INLINE_ADVERT = re.compile(r"(?:^|\s)(?:ads?|advert|advertisement|sponsored|promo)(?:$|\s)")
 #: An element nested deeper is no node of its own: its text belongs to the one around it.
 DEEPEST = 200
-#: Two lists of nodes are aligned as a whole if so many pairs can stand in and below them.
-MOST_PAIRS = 100_000
+#: So many rows of an alignment are held at once.
+ROWS_HELD = 512
 
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """An element, or a block of text (tag ``#text``) of its parent; ``size`` and ``key`` tell of it with the children it was made with."""
+    """An element, or a block of text (tag ``#text``) of its parent."""
 
     tag: str
     marks: str = ""
     text: str = ""
     children: list[Node] = field(default_factory=list)
-    size: int = 1
-    key: int = 0
-
-    def __post_init__(self) -> None:
-        self.size += sum([child.size for child in self.children])
-        self.key = hash((self.tag, self.marks, self.text, *[child.key for child in self.children]))
 
 
 def _hidden(tag: str, attrs: dict[str, str | None]) -> bool:
@@ -144,60 +140,70 @@ def with_texts(node: Node, texts: set[str]) -> Node | None:
     return Node(node.tag, node.marks, children=children) if children else None
 
 
-def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest order-preserving mapping of equal elements, and its weight.
+def same_texts(a: Node, b: Node) -> list[tuple[Node, Node]]:
+    """Blocks of text that ``a`` and ``b`` share: as many pairs as possible, in the order of both pages.
 
-    Roots must match; then the children are aligned like two sequences. Equal
-    texts weigh more, so that a constant text finds its counterpart. Takes
-    trees that ``with_texts`` made.
+    The two of a pair have equal texts and stand in equal elements, from the
+    root down. This holds for pages of any size.
     """
-    if a.tag != b.tag or a.marks != b.marks:
-        return 0, []
-    weight, mapping = _align_lists(a.children, b.children)
-    return weight + (2 if a.text and a.text == b.text else 1), [(a, b), *mapping]
+    places: dict[tuple[int, str, str], int] = {}
+
+    def placed(node: Node, parent: int = 0) -> list[tuple[int, Node]]:
+        place = places.setdefault((parent, node.tag, node.marks), len(places) + 1)
+        return [(place, node)] if node.tag == "#text" else [found for child in node.children for found in placed(child, place)]
 
+    left, right = placed(a), placed(b)
+    pairs = common_sequence([(place, node.text) for place, node in left], [(place, node.text) for place, node in right])
+    return [(left[i][1], right[j][1]) for i, j in pairs]
 
-def _same_pairs(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    found = [(a, b)]
-    for x, y in zip(a.children, b.children):
-        found += _same_pairs(x, y)
-    return found
 
+def common_sequence(a: list[Hashable], b: list[Hashable]) -> list[tuple[int, int]]:
+    """Positions (in ``a``, in ``b``) of a longest common subsequence.
 
-def _align_lists(a: list[Node], b: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
-    """The same for two lists of nodes. Of very large ones, each half is aligned with its like."""
-    ends = []  # equal nodes at both ends belong together in any best alignment
-    start, stop = 0, 0
-    while start < min(len(a), len(b)) and a[start].key == b[start].key:
-        ends += _same_pairs(a[start], b[start])
+    Each row of the usual table is one integer with a bit per item of ``b``:
+    zero where the length grows (Hyyrö's bit-parallel algorithm). The way back
+    needs the rows in reverse, so only some are kept and the others made again.
+    """
+    start = 0
+    while start < min(len(a), len(b)) and a[start] == b[start]:
         start += 1
-    while stop < min(len(a), len(b)) - start and a[-1 - stop].key == b[-1 - stop].key:
-        ends += _same_pairs(a[-1 - stop], b[-1 - stop])
-        stop += 1
-    if ends:
-        weight, mapping = _align_lists(a[start : len(a) - stop], b[start : len(b) - stop])
-        return weight + sum([2 if x.text else 1 for x, _ in ends]), ends + mapping
-    if len(a) > 1 and len(b) > 1 and sum(x.size for x in a) * sum(y.size for y in b) > MOST_PAIRS:
-        i, j = len(a) // 2, len(b) // 2
-        (left, first), (right, second) = _align_lists(a[:i], b[:j]), _align_lists(a[i:], b[j:])
-        return left + right, first + second
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    pairs = {}
-    for i, x in enumerate(a):
-        row, above = best[i + 1], best[i]
-        for j, y in enumerate(b):
-            if x.tag == y.tag and x.marks == y.marks:
-                pairs[i, j] = found = align(x, y)
-                row[j + 1] = max(above[j + 1], row[j], above[j] + found[0])
+    pairs = [(i, i) for i in range(start)]
+    a, b = a[start:], b[start:]
+    positions = defaultdict(list)
+    for j, item in enumerate(b):
+        positions[item].append(j)
+    width = len(b) // 8 + 1
+    every = (1 << len(b)) - 1
+
+    @lru_cache(ROWS_HELD)
+    def where(item: Hashable) -> int:
+        bits = bytearray(width)
+        for j in positions.get(item, ()):
+            bits[j >> 3] |= 1 << (j & 7)
+        return int.from_bytes(bits, "little")
+
+    def after(row: int, item: Hashable) -> int:
+        both = row & where(item)
+        return ((row + both) | (row - both)) & every
+
+    kept, row = [], every
+    for i, item in enumerate(a):
+        if i % ROWS_HELD == 0:
+            kept.append(row)
+        row = after(row, item)
+    found, j = [], len(b)
+    for block in reversed(range(len(kept))):
+        first, row, rows = block * ROWS_HELD, kept[block], []
+        for item in a[first : first + ROWS_HELD]:
+            row = after(row, item)
+            rows.append(row.to_bytes(width, "little"))
+        i = len(rows)
+        while i and j:
+            if a[first + i - 1] == b[j - 1]:
+                i, j = i - 1, j - 1
+                found.append((start + first + i, start + j))
+            elif rows[i - 1][(j - 1) >> 3] >> ((j - 1) & 7) & 1:  # the last item of b adds nothing
+                j -= 1
             else:
-                row[j + 1] = max(above[j + 1], row[j])
-    mapping, i, j = [], len(a), len(b)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            mapping += pairs[i, j][1]
-    return best[-1][-1], mapping
+                i -= 1
+    return pairs + found[::-1]

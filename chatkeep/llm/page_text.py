@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
-A few pages of each host are parsed and their trees aligned by simple tree
-matching. Text that stands at the same place in all of them is the site's
+A few pages of each host are parsed and their trees aligned, text by text and
+element by element. Text that stands at the same place in all of them is the site's
 template; places whose text varies are slots. Of the slots, those inside
 menus, footers, adverts, forms, comments and the like hold no article text,
 which their elements and class names tell. What remains, in page order, is the
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatkeep.llm.dom import UNSEEN, Node, align, parse, with_texts
+from chatkeep.llm.dom import UNSEEN, Node, parse, same_texts, with_texts
 from chatkeep.llm.tables import materialize
 
 #: Pages of a host that its wrapper is learned from, and the fewest that show what is constant.
@@ -130,10 +130,6 @@ def _texts(node: Node, inside: bool = True) -> list[Node]:
     return found
 
 
-def _same_texts(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    return [(x, y) for x, y in align(a, b)[1] if x.text and x.text == y.text]
-
-
 def induce(pages: list[str]) -> str | None:
     """The template of several pages of a host: a tree with only its constant texts, as JSON."""
     trees = list({"\n".join(article(tree, set())): tree for tree in map(parse, pages)}.values())  # copies of a page show nothing
@@ -143,7 +139,7 @@ def induce(pages: list[str]) -> str | None:
     first, *others = [with_texts(tree, common) for tree in trees]
     if not first:
         return None
-    constant = set.intersection(*({id(a) for a, _ in _same_texts(first, other)} for other in others))
+    constant = set.intersection(*({id(a) for a, _ in same_texts(first, other)} for other in others))
     within = [block for block in _texts(first, inside=False) if id(block) in constant]
     shortest = min(sum(len(block.text) for block in _texts(tree, inside=False)) for tree in trees)
     if sum(len(block.text) for block in within) >= TEMPLATE_SHARE * shortest:
@@ -167,7 +163,7 @@ def main_text(html: str | None, wrapper: str | None = None) -> str:
     if wrapper:
         known = _tree(json.loads(wrapper))
         alike = with_texts(root, {block.text for block in _texts(known)})
-        template = {id(b) for _, b in _same_texts(known, alike)} if alike else set()
+        template = {id(b) for _, b in same_texts(known, alike)} if alike else set()
     return "\n\n".join(article(root, template))
 
 

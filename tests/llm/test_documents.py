@@ -10,10 +10,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from chatkeep.llm import dom
 from chatkeep.llm.bpe import decode, encode
+from chatkeep.llm.dom import common_sequence, parse, same_texts
 from chatkeep.llm.language_id import fit_languages, identify_languages
 from chatkeep.llm.licenses import RULES, scan_licenses
 from chatkeep.llm.packing import pack_pieces, token_pieces
@@ -257,6 +261,26 @@ def test_lines_that_all_articles_share_are_template():
     assert main_text(versions[0], induce(versions)) == own[0] + "\n\n0\n\nRead us daily."
 
 
+def test_lines_shared_by_large_pages_are_found_as_in_small_ones():
+    for size in (10, 3000):
+        lines = "".join(f"<p>line {i}</p>" for i in range(size))
+        first, second = parse(f"<div>new</div>{lines}<p>end</p>"), parse(f"{lines}{'<p>more</p>' * size}<p>end</p>")
+        assert [a.text for a, b in same_texts(first, second) if a.text == b.text] == [f"line {i}" for i in range(size)] + ["end"]
+
+
+@given(st.lists(st.sampled_from("abc"), max_size=20), st.lists(st.sampled_from("abc"), max_size=20), st.sampled_from([1, 3, 512]))
+def test_common_sequence_is_longest(a, b, held):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(dom, "ROWS_HELD", held)
+        pairs = common_sequence(a, b)
+    assert all(a[i] == b[j] for i, j in pairs) and all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i, x in enumerate(a):
+        for j, y in enumerate(b):
+            best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+    assert len(pairs) == best[-1][-1]
+
+
 def test_wrapper_is_learned_from_different_pages(spark):
     plain = "<div>Welcome to our site</div><div>Story {0}</div>"
     rows = [(i, f"http://a.example/{i}", plain.format(max(i, 95))) for i in range(100)]
