@@ -5,8 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatkeep import entrypoints
+from chatkeep.config import SAMPLE_SITE
 from chatkeep.oracles import oracle_sql
 from chatkeep.operators import with_dangling, with_position
+from chatkeep.plans.maintenance.rules import RULES_BY_NAME
+from chatkeep.sources.snapshot import Snapshot
 
 from .compare import duckdb_rows, spark_rows
 from .test_plans import physical_plan
@@ -79,3 +82,13 @@ def test_hot_key_holding_a_third_of_rows(large_cluster_plans):
     top = ranked.where("r <= 3").orderBy("r").collect()
     assert [r["i"] for r in top] == [0, 3, 6]
     assert ranked.agg(F.max("r")).first()[0] == n
+
+
+def test_rows_stay_in_place_when_their_references_hold(large_cluster_plans):
+    number = F.col("id")
+    posts = large_cluster_plans.range(1000).select(
+        number.cast("string").alias("id"), F.when(number % 5 == 0, (number / 5).cast("int").cast("string")).otherwise("").alias("rootid")
+    )
+    marked = RULES_BY_NAME["orphan_replies"].mark(posts, Snapshot({"posts": posts}), SAMPLE_SITE)
+    assert marked.where("_hit").isEmpty()
+    assert "Exchange" not in physical_plan(marked)
