@@ -3,7 +3,7 @@
 Rows are not dropped when a rule deletes them; they are tagged with the
 deleting rule (``_removed_by``), and updated rows collect the names of the
 rules that changed them (``_changed_by``) next to their original values
-(``_orig``). Later rules see only untagged rows. The audit, the removed-row
+(``_orig``, NULL for all other rows). Later rules see only untagged rows. The audit, the removed-row
 copies and the before/after statistics are then plain aggregations over
 the final tagged tables, instead of one Spark action per rule.
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from chatkeep.config import Site
 from chatkeep.operators import differs, truth
 from chatkeep.operators.dangling import clear_facts
-from chatkeep.operators.keysets import rows_with, with_changes
+from chatkeep.operators.keysets import flag_keys, rows_with, with_changes
 from chatkeep.plans.maintenance.rules import (
     RULES,
     D,
@@ -101,14 +101,18 @@ def _original(c: str) -> Column:
     return F.sha2(F.col(c), 256) if c in DIGESTED else F.col(c)
 
 
+def _originals(cols: list[str]) -> Column:
+    return F.struct(*[_original(c).alias(c) for c in cols])
+
+
 def tag(df: DataFrame, table: str) -> DataFrame:
-    """Add empty audit tags and the original values rules may change."""
+    """Add empty audit tags; the original values are noted when a rule first changes a row."""
     cols = updatable(table)
     out = df.withColumns(
         {REMOVED_BY: F.lit(None).cast("string"), CHANGED_BY: F.array().cast("array<string>")}
     )
     if cols:
-        out = out.withColumn(ORIG, F.struct(*[_original(c).alias(c) for c in cols]))
+        out = out.withColumn(ORIG, F.when(F.lit(False), _originals(cols)))
     return out
 
 
@@ -162,14 +166,6 @@ def set_aside(snap: Snapshot) -> tuple[Snapshot, dict[str, tuple[str, DataFrame]
     return narrow, aside
 
 
-def rejoin(df: DataFrame, name: str, aside: dict[str, tuple[str, DataFrame]], columns: list[str]) -> DataFrame:
-    """``df`` with its set-aside columns joined back, in ``columns`` order."""
-    if name not in aside:
-        return df.select(*[c for c in columns if c in df.columns])
-    key, wide = aside[name]
-    return df.join(wide, key, "left").select(*columns)
-
-
 def apply_rule(tagged: Tagged, rule: Rule, site: Site, aside: dict | None = None) -> Tagged:
     """Apply one rule to the untagged rows of its table."""
     live = tagged.live()
@@ -193,8 +189,10 @@ def apply_rule(tagged: Tagged, rule: Rule, site: Site, aside: dict | None = None
         chg = F.col("_chg")
         out = out.withColumns(
             {c: F.when(chg, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in rule.assigns}
-        ).withColumn(
-            CHANGED_BY, F.when(chg, F.array_append(F.col(CHANGED_BY), F.lit(rule.name))).otherwise(F.col(CHANGED_BY))
+            | {
+                CHANGED_BY: F.when(chg, F.array_append(F.col(CHANGED_BY), F.lit(rule.name))).otherwise(F.col(CHANGED_BY)),
+                ORIG: F.when(chg & F.col(ORIG).isNull(), _originals(updatable(rule.table))).otherwise(F.col(ORIG)),
+            }
         )
     return Tagged(tagged.replace(**{rule.table: out.select(*cols)}))
 
@@ -355,7 +353,7 @@ class NightlyRun:
                 F.lit(name).alias("table"),
                 F.count(F.lit(1)).cast("long").alias("_all"),
                 F.count_if(alive).cast("long").alias("rows_after"),
-                F.count_if(alive & diff).cast("long").alias("_upd"),
+                F.count_if(alive & (F.size(CHANGED_BY) > 0) & diff).cast("long").alias("_upd"),
             )
             if name in replaced:
                 # A rebuilt table has no input rows to compare with.
@@ -458,7 +456,7 @@ def run_rules(
 ) -> Tagged:
     """Apply ``todo`` in order and materialize every changed table at the end.
 
-    Before a rule reads a table that two or more rules have rewritten since
+    Before a rule reads or changes a table that two or more rules have rewritten since
     it was last materialized, that table is written and read back. One
     pending level is left in place: recomputing it for a reader costs only
     the reader's key columns (Parquet column pruning), while writing it
@@ -467,7 +465,7 @@ def run_rules(
     """
     pending: dict[str, int] = {}
     for step, rule in enumerate(todo):
-        deep = {t for t in rule.reads if pending.get(t, 0) >= 2}
+        deep = {t for t in (rule.table, *rule.reads) if pending.get(t, 0) >= 2}
         if deep:
             tagged = state.save(k, phase, role, tagged, deep, step)
             for t in deep:
@@ -544,7 +542,7 @@ def cascade_orphans(snap: Snapshot, site: Site, state_dir: str) -> DataFrame:
     rules = [r for r in RULES if r.phase == "orphan" and applicable(r, snap)]
     state = _State(spark, state_dir, _fingerprint(site, list(snap), snap))
     narrow, aside = set_aside(snap)
-    tagged = Tagged({k: tag(v, k) for k, v in narrow.items()})
+    tagged = Tagged({k: v.withColumn(REMOVED_BY, F.lit(None).cast("string")) for k, v in narrow.items()})
     touched = sorted({r.table for r in rules})
     removed = {name: 0 for name in touched}
     changed: set[str] | None = None
@@ -565,7 +563,13 @@ def cascade_orphans(snap: Snapshot, site: Site, state_dir: str) -> DataFrame:
     parts = []
     for name in touched:
         cols = snap[name].columns
-        gone = rejoin(tagged[name].where(F.col(REMOVED_BY).isNotNull()), name, aside, cols)
+        gone = tagged[name].where(F.col(REMOVED_BY).isNotNull())
+        if name in aside:  # free text is shuffled for the removed rows only
+            key, wide = aside[name]
+            gone = store(gone, "removed")
+            may = flag_keys(wide, key, gone.select(key), "_may").where("_may").drop("_may")
+            gone = gone.join(may, key, "left")
+        gone = gone.select(*cols)
         parts.append(
             gone.select(F.lit(name).alias("table"), row_json(cols).alias("row_json"))
         )

@@ -52,6 +52,12 @@ def test_first_rules_match_standalone(run, snap):
     assert audit["orphan_posts"]["applied"]
 
 
+def test_original_values_are_kept_for_changed_rows_only(run):
+    for name in ("posts", "threads", "channels"):
+        changed = F.size("_changed_by") > 0
+        assert run.final[name].where(changed != F.col("_orig").isNotNull()).isEmpty(), name
+
+
 def test_dry_run_writes_nothing_and_real_run_writes(run, snap):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     target = os.path.join(out, "clean")
