@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from chatkeep.llm.bpe import BytePairCoder, text_runs
 from chatkeep.llm.tables import held_by_worker, materialize, number_rows
 
-#: Words, and parts of words, whose ids a worker remembers.
+#: Words and parts of words, taken together, whose ids a worker remembers.
 REMEMBERED = 500_000
 
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -46,6 +46,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = 2048, end_id: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, step = np.uint32(end_id).tobytes(), 4 * capacity
         for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):  # few texts as Python strings at a time
+            pa.default_memory_pool().release_unused()  # what earlier batches and other work took
             rows, pieces, lengths, sums = [], [], [], []
             texts = batch["text"].to_pylist()
             coded = (ids + end for run in text_runs(texts) for ids in word_ids(path).encode(texts[run]))
@@ -75,7 +76,6 @@ class WordIds:
         self._special = regex.compile("(" + "|".join(map(regex.escape, self._coder.special)) + ")") if self._coder.special else None
         self._tokens = {i: np.uint32(i).tobytes() for i in self._coder.special.values()}
         self._known: dict[str | int, bytes] = dict(self._tokens)
-        self._parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit little-endian numbers; none for NULL."""
@@ -98,16 +98,13 @@ class WordIds:
 
     def _learn(self, words: list[str]) -> None:
         parts = [(w,) if w.isalpha() else _SPLIT.findall(w) for w in words]
-        distinct = {p for x in parts for p in x}
-        new = distinct.difference(self._parts)
-        if len(self._parts) + len(new) > REMEMBERED:
-            self._parts = {p: self._parts[p] for p in distinct.intersection(self._parts)}
+        of = self._known  # a part has the same ids as a word of its own
+        new = {p for x in parts for p in x}.difference(of)
         if new:
             ids, ends = self._coder.merge([p.encode() for p in new])
             blob, ends = ids.astype(np.uint32).tobytes(), (4 * ends).tolist()
-            self._parts.update((p, blob[a:b]) for p, a, b in zip(new, [0, *ends], ends))
-        of = self._parts
-        self._known.update((w, of[x[0]] if len(x) == 1 else b"".join([of[p] for p in x])) for w, x in zip(words, parts))
+            of.update((p, blob[a:b]) for p, a, b in zip(new, [0, *ends], ends))
+        of.update((w, of[x[0]] if len(x) == 1 else b"".join([of[p] for p in x])) for w, x in zip(words, parts))
 
 
 def _lower(text: str) -> str:

@@ -45,8 +45,10 @@ def utf8_batches(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[i
     """Cut a string column into runs of rows of about ``limit`` bytes.
 
     Yields the first row's index, the rows' bytes and their n + 1 offsets.
-    NULL rows have no bytes; a longer text makes a run of its own.
+    NULL rows have no bytes; a longer text makes a run of its own. Memory that
+    earlier batches took goes back to the system first.
     """
+    pa.default_memory_pool().release_unused()
     column = column.fill_null("").cast(pa.large_binary())
     _, offsets, data = column.buffers()
     ends = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]

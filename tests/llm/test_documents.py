@@ -20,7 +20,7 @@ from chatkeep.llm.bpe import decode, encode
 from chatkeep.llm.dom import common_sequence, parse, same_texts
 from chatkeep.llm.language_id import fit_languages, identify_languages
 from chatkeep.llm.licenses import RULES, scan_licenses
-from chatkeep.llm.packing import pack_pieces, token_pieces
+from chatkeep.llm.packing import WordIds, pack_pieces, token_pieces
 from chatkeep.llm.page_text import extract_pages, induce, main_text
 from chatkeep.llm.repeated_spans import remove_repeated_spans
 from chatkeep.llm.sharding import best_fit_decreasing, even_shards, shard_documents
@@ -92,6 +92,18 @@ def test_bpe_round_trip_equals_library(spark, texts):
         assert r.text == (texts[r.doc_id] or "")
 
 
+def test_words_and_their_parts_are_remembered_once(monkeypatch):
+    monkeypatch.setattr("chatkeep.llm.packing.REMEMBERED", 1000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = WordIds(path)
+    letters = "abcdefghij"
+    made_up = ["".join(letters[int(d)] for d in f"{n:04d}") for n in range(2000)]
+    for at in range(0, 2000, 100):
+        words.encode([" ".join(made_up[at : at + 100])])
+    assert sum(len(x) for x in vars(words).values() if isinstance(x, dict)) <= 1100
+    assert words.encode([made_up[0] + ", x"]) == WordIds(path).encode([made_up[0] + ", x"])
+
+
 def test_packing(spark, texts):
     path, capacity = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 256
     library = Tokenizer.from_file(path)
