@@ -49,7 +49,8 @@ class BytePairCoder:
         self._pairs, self._ranks, self._merged = (left << 32 | right)[order], order.astype(np.int64), merged
         self._byte_ids = np.array([vocab[x] for x in letters], dtype=np.int64)
         suffix = spec["model"].get("end_of_word_suffix") or ""  # marks the last letter of a word
-        self._last_ids = np.array([vocab[x + suffix] for x in letters], dtype=np.int64)
+        self._byte_ids = np.append(self._byte_ids, [vocab[x + suffix] for x in letters])  # from 256 on: of last letters
+        self._byte_ranks = self._rank(self._byte_ids[:256, None], self._byte_ids)
         byte_of = {x: b for b, x in enumerate(letters)}
         tokens = {i: bytes(byte_of[x] for x in token) for token, i in vocab.items() if token not in self.special}
         tokens |= {i: token.encode() for token, i in self.special.items()}
@@ -96,34 +97,41 @@ class BytePairCoder:
         of |= {t: np.int32(i).tobytes() for t, i in self.special.items()}
         self._known.update((c, b"".join([of[w] for w in x])) for c, x in zip(chunks, words))
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of symbols; _NONE for those that don't merge."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pair, self._ranks[at], _NONE)
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words (none of them empty) in one array, and where each word ends in it."""
-        lengths = np.array([len(w) for w in words], dtype=np.int64)
-        symbols = self._byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        if not words:
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        letters = np.frombuffer(b"".join(words), dtype=np.uint8).astype(np.int64)
         last = np.cumsum(lengths) - 1
-        symbols[last] = self._last_ids[np.array([w[-1] for w in words], dtype=np.int64)]
-        word = np.repeat(np.arange(len(words)), lengths)
+        rank = np.full(len(letters), _NONE)  # of the pair that starts here
+        letters[last] += 256
+        rank[:-1] = self._byte_ranks[letters[:-1] & 255, letters[1:]]
+        rank[last] = _NONE
+        symbols, word = self._byte_ids[letters], np.repeat(np.arange(len(words)), lengths)
         done: list[tuple[np.ndarray, np.ndarray]] = []
-        while len(symbols) > 1:
-            pair = symbols[:-1] << 32 | symbols[1:]
-            at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
-            rank = np.append(np.where((self._pairs[at] == pair) & (word[:-1] == word[1:]), self._ranks[at], _NONE), _NONE)
+        while len(symbols):
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(word))))
             finished = lowest == _NONE
             done.append((word[finished], symbols[finished]))
-            hit = (rank == lowest) & ~finished
-            hits = np.flatnonzero(hit)
-            if not len(hits):
-                symbols, word = symbols[:0], word[:0]
-                break
-            run = np.flatnonzero(np.append(True, np.diff(hits) != 1))  # in a run such as aaa, every other pair merges
+            hits = np.flatnonzero((rank == lowest) & ~finished)
+            run = np.flatnonzero(np.append(True, np.diff(hits) != 1)[: len(hits)])  # in a run such as aaa, every other pair merges
             hits = hits[(np.arange(len(hits)) - np.repeat(run, np.diff(np.append(run, len(hits))))) % 2 == 0]
             symbols[hits] = self._merged[rank[hits]]
-            keep = ~finished
-            keep[hits + 1] = False
-            symbols, word = symbols[keep], word[keep]
-        done.append((word, symbols))
+            rank[hits] = _NONE
+            keep, new = ~finished, np.zeros(len(symbols), dtype=bool)
+            keep[hits + 1], new[hits] = False, True
+            symbols, word, rank, new = symbols[keep], word[keep], rank[keep], np.flatnonzero(new[keep])
+            for at in (new[new > 0] - 1, new[new < len(symbols) - 1]):  # only pairs with a new symbol have another rank
+                at = at[word[at] == word[at + 1]]
+                rank[at] = self._rank(symbols[at], symbols[at + 1])
         word, ids = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(word, kind="stable")
         return ids[order], np.cumsum(np.bincount(word, minlength=len(words)))

@@ -13,10 +13,12 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +26,10 @@ from pyspark.sql import functions as F
 from chatkeep.llm.bpe import BytePairCoder, text_runs
 from chatkeep.llm.tables import held_by_worker, materialize, number_rows
 
-#: Words and parts of words, taken together, whose ids a worker remembers.
-REMEMBERED = 500_000
+#: Words whose ids a worker remembers; with more, it keeps those of the latest texts.
+REMEMBERED = 250_000
 
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Control characters that Python's split(), but not Unicode, takes for white space.
-_CONTROL = "\x1c\x1d\x1e\x1f"
-_SPACE = regex.compile(r"\s+")
+_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
 
 def token_pieces(docs: DataFrame, path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -65,46 +64,96 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = 2048, end_id: int =
 
 
 class WordIds:
-    """Ids in a vocabulary of lower-case words, remembered for each run of non-space characters.
+    """Ids in a vocabulary of lower-case words.
 
     For BPE vocabulary files of the tokenizers library whose text is composed
-    (NFC), lower-cased and split by _SPLIT, with white space dropped.
+    (NFC), lower-cased and cut into runs of letters, single numbers, runs of
+    other characters and English endings such as 's, with white space dropped.
+    All words of a list of texts are cut, told apart and looked up at once, in
+    arrays; only those not met before are encoded.
     """
 
     def __init__(self, path: str):
         self._coder = BytePairCoder(path)
         self._special = regex.compile("(" + "|".join(map(regex.escape, self._coder.special)) + ")") if self._coder.special else None
-        self._tokens = {i: np.uint32(i).tobytes() for i in self._coder.special.values()}
-        self._known: dict[str | int, bytes] = dict(self._tokens)
+        self._words = pa.array([], pa.string())
+        self._ids, self._ends = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)  # of the words, one after the other
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit little-endian numbers; none for NULL."""
-        words = [self._words(t or "") for t in texts]
-        distinct = set().union(*words)
-        new = distinct.difference(self._known)
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known = self._tokens | {w: self._known[w] for w in distinct.intersection(self._known)}  # frequent words stay
-        self._learn(list(new))
-        known = self._known.__getitem__
-        return [b"".join(map(known, x)) for x in words]
-
-    def _words(self, text: str) -> list[str | int]:
-        """Lower-case words of a text; a special token in it stands as its id."""
-        if self._special and any(token in text for token in self._coder.special):
-            pieces = self._special.split(text)
-            return [w for k, piece in enumerate(pieces) for w in ([self._coder.special[piece]] if k % 2 else self._words(piece))]
-        text = _lower(text)
-        return _SPACE.split(text) if any(c in text for c in _CONTROL) else text.split()
-
-    def _learn(self, words: list[str]) -> None:
-        parts = [(w,) if w.isalpha() else _SPLIT.findall(w) for w in words]
-        of = self._known  # a part has the same ids as a word of its own
-        new = {p for x in parts for p in x}.difference(of)
-        if new:
-            ids, ends = self._coder.merge([p.encode() for p in new])
-            blob, ends = ids.astype(np.uint32).tobytes(), (4 * ends).tolist()
-            of.update((p, blob[a:b]) for p, a, b in zip(new, [0, *ends], ends))
-        of.update((w, of[x[0]] if len(x) == 1 else b"".join([of[p] for p in x])) for w, x in zip(words, parts))
+        parts = [self._parts(text or "") for text in texts]
+        coded = iter(self._encode([part for x in parts for part in x[::2]]))
+        special = self._coder.special
+        return [b"".join(np.uint32(special[part]).tobytes() if k % 2 else next(coded) for k, part in enumerate(x)) for x in parts]
+
+    def _parts(self, text: str) -> list[str]:
+        """The text, cut at special tokens; every other part is one."""
+        return self._special.split(text) if any(token in text for token in self._coder.special) else [text]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        texts = [_lower(text) for text in texts]
+        words, firsts = cut_words(texts)
+        words = words.dictionary_encode()
+        place = self._find(words.dictionary)[words.indices.to_numpy()]
+        ids, ends = _runs(self._ids, self._ends, place)
+        if len(self._words) > REMEMBERED:
+            place = np.unique(place)
+            self._words = self._words.take(pa.array(place))
+            self._ids, self._ends = _runs(self._ids, self._ends, place)
+        blob, ends = ids.tobytes(), (4 * ends[firsts]).tolist()
+        return [blob[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _find(self, words: pa.StringArray) -> np.ndarray:
+        """Places of distinct words among the remembered ones, which new words join."""
+        place = pc.index_in(words, value_set=self._words)
+        new, known = words.filter(place.is_null()), len(self._words)
+        place = place.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = np.arange(known, known + len(new))
+        ids, ends = self._coder.merge(new.cast(pa.binary()).to_pylist())
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids, self._ends = np.append(self._ids, ids.astype(np.uint32)), np.append(self._ends, self._ends[-1] + ends)
+        return place
+
+
+def _runs(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``chosen`` runs of ``values``, one after the other, and their ends. Run k goes from ends[k] to ends[k + 1]."""
+    starts, lengths = ends[chosen], ends[chosen + 1] - ends[chosen]
+    new = np.append(0, np.cumsum(lengths))
+    return values[np.repeat(starts - new[:-1], lengths) + np.arange(new[-1])], new
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """For each code point, whether it is white space, a letter, a number or another character."""
+    points = np.arange(0x110000, dtype=np.uint32)
+    points[0xD800:0xE000] = 0  # surrogates stand in no text
+    text, kinds = points.tobytes().decode("utf-32-le"), np.full(len(points), _OTHER, dtype=np.uint8)
+    for kind, pattern in ((_SPACE, r"\s+"), (_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+")):
+        for found in regex.finditer(pattern, text):
+            kinds[found.start() : found.end()] = kind
+    return kinds
+
+
+def cut_words(texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts, and the number of words before each text and after the last."""
+    points = np.frombuffer("\n".join([*texts, "  "]).encode("utf-32-le"), dtype=np.uint32)  # white space parts the texts
+    kinds = _kinds()[points]
+    start = (kinds != _SPACE) & ((kinds == _NUMBER) | (kinds != np.append(_SPACE, kinds[:-1])))
+    quote = np.flatnonzero((points == ord("'")) & start)
+    for ending in ("s", "t", "re", "ve", "m", "ll", "d"):
+        at = quote
+        for k, letter in enumerate(ending, 1):
+            at = at[points[at + k] == ord(letter)]
+        start[at + 1] = False
+        after = at + len(ending) + 1
+        start[after[kinds[after] == _LETTER]] = True
+    firsts = np.searchsorted(np.flatnonzero(start), np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    dense = kinds != _SPACE
+    points, start = points[dense], np.flatnonzero(start[dense])
+    widths = 1 + (points > 0x7F).astype(np.int32) + (points > 0x7FF) + (points > 0xFFFF)  # in UTF-8
+    offsets = np.append(0, np.cumsum(widths, dtype=np.int32))[np.append(start, len(points))].astype(np.int32)
+    data = points.tobytes().decode("utf-32-le").encode()
+    return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data)), firsts
 
 
 def _lower(text: str) -> str:

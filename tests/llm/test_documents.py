@@ -1,6 +1,7 @@
 """Operators on documents against plain versions, on small made-up rows."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -9,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -104,6 +106,26 @@ def test_words_and_their_parts_are_remembered_once(monkeypatch):
     assert words.encode([made_up[0] + ", x"]) == WordIds(path).encode([made_up[0] + ", x"])
 
 
+def test_words_are_remembered_without_punctuation_and_up_to_a_limit(monkeypatch):
+    words = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    held = lambda: sum(len(x) for x in vars(words).values() if isinstance(x, (dict, pa.StringArray)))
+    words.encode(["one, one. One! two", None, "TWO, one"])
+    assert held() == len({"one", "two", ",", ".", "!"})
+    monkeypatch.setattr("chatkeep.llm.packing.REMEMBERED", 4)
+    first = words.encode(["two three"])
+    assert held() == len({"two", "three"})
+    assert words.encode(["two three"]) == first
+
+
+def test_words_are_cut_as_by_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    # Made up for the test: what decides where words end, in any order.
+    texts = ["".join(x) for x in itertools.product(["'", "'s", "'re", "s", "\u00b2", " ", "\x1c", "E\u0301", ",", "<|endoftext|>"], repeat=4)]
+    want = [np.array(x.ids, dtype="<u4").tobytes() for x in library.encode_batch(texts, add_special_tokens=False)]
+    assert WordIds(path).encode(texts) == want
+
+
 def test_packing(spark, texts):
     path, capacity = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 256
     library = Tokenizer.from_file(path)
